@@ -7,8 +7,10 @@ Reading with ``select`` of only the needed columns lets Spark prune the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adpulse.schema import AD_LOG_COLUMNS
+from adpulse.schema import AD_LOG_COLUMNS, AD_LOG_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,17 +23,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
-    """The stored ad log at ``path`` with its columns in schema order.
-
-    A partitioned store (see ``sinks.parquet.write_partitioned``) reads back
-    its partition columns at the end and an empty partition value as NULL;
-    reordering restores the positional layout and ``restore_partition_blanks``
-    turns those NULLs back into ''.
-    """
+    """The stored ad log at ``path`` with its columns in schema order."""
     df = spark.read.parquet(path)
     present = [c for c in AD_LOG_COLUMNS if c in df.columns]
     return df.select(*present)
 
 
+def read_partitioned_log(
+    spark: SparkSession, path: str, keys: tuple[str, ...] = ("provincename", "cityname")
+) -> DataFrame:
+    """An ingested log stored with one directory per ``keys`` value.
+
+    The schema is given, so a partition value such as '007' stays text, and
+    an empty value (stored as the default partition, read as NULL) is turned
+    back into '' as ingest produced it; ingest never yields NULL text.
+    """
+    probe = spark.read.parquet(path)
+    extra = [f for f in probe.schema.fields if f.name not in AD_LOG_COLUMNS and f.name not in keys]
+    schema = T.StructType(list(AD_LOG_SCHEMA.fields) + extra)
+    df = spark.read.schema(schema).parquet(path)
+    restored = [F.coalesce(F.col(k), F.lit("")).alias(k) if k in keys else F.col(k) for k in AD_LOG_COLUMNS]
+    return df.select(*[f.name for f in extra], *restored)
+
+
 def ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ad_log(spark, table_path(data_dir, "ad_log"))
