@@ -34,6 +34,7 @@ DAILY_USER_PROFILES_SQL = sql.DAILY_USER_PROFILES_SQL
 FORMAT_PROFILES_SQL = sql.FORMAT_PROFILES_SQL
 TOP_TAGS_PER_USER_SQL = sql.TOP_TAGS_PER_USER_SQL
 KEYWORD_FREQUENCY_SQL = sql.KEYWORD_FREQUENCY_SQL
+KPI_BY_RESOLVED_APP_SQL = sql.KPI_BY_RESOLVED_APP_SQL
 TAG_AD_SLOT_TYPE_SQL = sql.family_tag_sql("slot_type")
 TAG_AD_SLOT_NAME_SQL = sql.family_tag_sql("slot_name")
 TAG_APP_SQL = sql.family_tag_sql("app")
@@ -160,6 +161,14 @@ def top_tags_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_tags(daily_user_profiles(spark, data_dir), 5)
 
 
+def kpi_by_resolved_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel and spend metrics per resolved app name (own, dictionary or app id)."""
+    from adpulse.operators.reports import METRIC_INPUTS, kpi_report
+
+    log = ad_log(spark, data_dir).select("appid", "appname", *METRIC_INPUTS)
+    return kpi_report(ops.resolve_app_names(log, app_dict(spark, data_dir)), ["app_name"])
+
+
 def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and rows per usable keyword across the whole log."""
     return ops.keyword_frequency(ad_log(spark, data_dir), stopwords(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from adpulse.functions.tags import CARRIER_OTHER, CARRIER_TAGS, NETWORK_OTHER, NETWORK_TAGS, OS_OTHER, OS_TAGS
 from adpulse.plans.geo_sql import CELL, LOCATED
+from adpulse.plans.kpi_sql import kpi_sql
 from adpulse.schema import ALL_IDS_ORDER, DEVICE_ID_COLUMNS, PRIMARY_ID_PRIORITY
 
 # A character that is not white space in Java's sense, as an RE2 class.
@@ -136,3 +137,8 @@ SELECT w AS keyword, count(*) AS occurrences, count(DISTINCT rn) AS rows FROM (
 WHERE length(w) BETWEEN 3 AND 8 AND w NOT IN (SELECT word FROM stopwords WHERE word IS NOT NULL)
 GROUP BY w
 """
+KPI_BY_RESOLVED_APP_SQL = kpi_sql("app_name", "app_name", source=f"""(
+  WITH {APP_DICT_CTE}
+  SELECT l.*, CASE WHEN l.appname IS NOT NULL AND l.appname <> '' THEN l.appname
+                   WHEN d.appid IS NOT NULL THEN d.appname ELSE l.appid END AS app_name
+  FROM ad_log l LEFT JOIN app_dict d ON l.appid = d.appid) AS src""")
