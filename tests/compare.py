@@ -49,3 +49,8 @@ def assert_same_rows(spark_df, data_dir: str, sql: str) -> int:
     for g, e in zip(got, exp):
         assert g == e, (g, e)
     return len(got)
+
+
+def normalized_rows(df) -> list[tuple]:
+    """A DataFrame's rows with floats rounded to 9 significant digits, sorted."""
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
