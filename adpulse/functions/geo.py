@@ -43,30 +43,25 @@ def _grid_index(value: Column, offset: float, span: float) -> Column:
     return F.least(idx, F.lit(_GRID - 1))
 
 
-def _spread_bits(v: Column) -> Column:
-    """Move bit i of a 20-bit integer to bit 2i."""
-    for shift, mask in (
-        (16, 0x0000FFFF0000FFFF),
-        (8, 0x00FF00FF00FF00FF),
-        (4, 0x0F0F0F0F0F0F0F0F),
-        (2, 0x3333333333333333),
-        (1, 0x5555555555555555),
-    ):
-        v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
-    return v
-
-
 def geohash(lat_value: Column, long_value: Column) -> Column:
-    """The 8-character geohash of numeric (lat, long); points on a border go to the upper cell."""
-    x = _spread_bits(_grid_index(long_value, 180.0, 360.0))
-    y = _spread_bits(_grid_index(lat_value, 90.0, 180.0))
-    code = F.shiftleft(x, 1).bitwiseOR(y)
-    digits = [
-        F.lit(GEOHASH_ALPHABET).substr(
-            F.shiftright(code, 35 - 5 * i).bitwiseAND(F.lit(31)).cast("int") + 1, F.lit(1)
-        )
-        for i in range(8)
-    ]
+    """The 8-character geohash of numeric (lat, long); points on a border go to the upper cell.
+
+    Bit ``p`` of the 40-bit code (39 = most significant) is longitude bit
+    ``(p - 1) / 2`` when ``p`` is odd and latitude bit ``p / 2`` when even;
+    each base-32 digit gathers its five bits directly, so the expression
+    stays linear in size and Spark evaluates each grid index once.
+    """
+    x = _grid_index(long_value, 180.0, 360.0)
+    y = _grid_index(lat_value, 90.0, 180.0)
+    digits = []
+    for i in range(8):
+        value = None
+        for j in range(5):
+            p = 39 - (5 * i + j)
+            src, bit = (x, (p - 1) // 2) if p % 2 else (y, p // 2)
+            term = F.shiftleft(F.shiftright(src, bit).bitwiseAND(F.lit(1)), 4 - j)
+            value = term if value is None else value.bitwiseOR(term)
+        digits.append(F.lit(GEOHASH_ALPHABET).substr(value.cast("int") + 1, F.lit(1)))
     return F.concat(*digits)
 
 

@@ -22,6 +22,9 @@ CLICK_FEATURES = [
     "devicetype", "networkmannername", "ispname", "provincename", "hour",
 ]
 HASH_FEATURES = 1 << 18
+# Tag sets are hashed into fewer buckets for clustering: k-means keeps dense
+# centres, whose size is this many doubles per segment.
+SEGMENT_FEATURES = 1 << 12
 
 
 def click_examples(log: DataFrame) -> DataFrame:
@@ -63,8 +66,8 @@ def score_clicks(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def audience_segments(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """``(user_id, segment)``: k-means over each user's L2-normalised hashed tag set."""
     sets = profiles.groupBy("user_id").agg(F.collect_set("tag").alias("tags"))
-    tf = HashingTF(inputCol="tags", outputCol="tf", numFeatures=HASH_FEATURES, binary=True)
+    tf = HashingTF(inputCol="tags", outputCol="tf", numFeatures=SEGMENT_FEATURES, binary=True)
     norm = Normalizer(inputCol="tf", outputCol="features", p=2.0)
-    km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30)
+    km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20)
     model = Pipeline(stages=[tf, norm, km]).fit(sets)
     return model.transform(sets).select("user_id", F.col("segment").cast("int"))

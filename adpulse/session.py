@@ -16,13 +16,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     writes reliably to this folder so a lost executor costs one round, not
     the whole history. The folder must be shared storage on a cluster.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder (HDFS, S3, ...)"
-        )
+        # Unset: fall back to a folder beside the session's warehouse, which a
+        # cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
