@@ -14,16 +14,17 @@ from adpulse.schema import ALL_IDS_ORDER, DEVICE_ID_COLUMNS, PRIMARY_ID_PRIORITY
 
 
 def has_device_id() -> Column:
-    """True when any of the 15 id columns is a non-empty string.
+    """True when any of the 15 id columns is a non-empty string (NULL, not True, otherwise).
 
-    Written as an OR of plain comparisons so Parquet can use it to skip row
-    groups; whitespace-only ids pass here and are caught by the id functions.
+    Written as an OR of plain comparisons so the Parquet reader receives it as
+    a pushed filter; whitespace-only ids pass here and are caught by the id
+    functions. Use it in ``where``, where NULL drops the row.
     """
     cond = None
     for c in DEVICE_ID_COLUMNS:
         term = F.col(c) != ""
         cond = term if cond is None else (cond | term)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def primary_user_id() -> Column:

@@ -51,11 +51,11 @@ def _large_star(e: DataFrame) -> DataFrame:
         both.join(mins, "node")
         .where(F.col("nbr") > F.col("node"))
         .select(F.col("nbr").alias("big"), F.col("m").alias("small"))
-        .distinct()
     )
 
 
 def _small_star(e: DataFrame) -> DataFrame:
+    """Small-star over possibly repeated edges; the result is de-duplicated."""
     mins = e.groupBy("big").agg(F.min("small").alias("m"))
     moved = (
         e.join(mins, "big")

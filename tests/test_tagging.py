@@ -76,7 +76,7 @@ def test_device_id_cases(spark):
     assert (got["c"]["has"], got["c"]["uid"], got["c"]["ids"]) == (True, None, [])
     assert (got["d"]["uid"], got["d"]["ids"]) == (None, [])
     assert (got["e"]["has"], got["e"]["uid"]) == (False, None)
-    assert got["f"]["has"] is False
+    assert not got["f"]["has"]
 
 
 def _tag_inputs(spark, stop_words, small_list=True):
