@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import exact_datetime_text
+from adpulse.session import checkpoint_root
 
 CLICK_FEATURES = [
     "adspacetype", "adspacetypename", "appid", "adplatformproviderid", "client",
@@ -66,8 +67,11 @@ def score_clicks(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def audience_segments(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """``(user_id, segment)``: k-means over each user's L2-normalised hashed tag set."""
     sets = profiles.groupBy("user_id").agg(F.collect_set("tag").alias("tags"))
+    # Fitting reads the sets once per pass; a checkpoint computes them once.
+    checkpoint_root(profiles.sparkSession)
+    sets = sets.checkpoint(eager=True)
     tf = HashingTF(inputCol="tags", outputCol="tf", numFeatures=SEGMENT_FEATURES, binary=True)
     norm = Normalizer(inputCol="tf", outputCol="features", p=2.0)
-    km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20)
+    km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=10)
     model = Pipeline(stages=[tf, norm, km]).fit(sets)
     return model.transform(sets).select("user_id", F.col("segment").cast("int"))
