@@ -21,6 +21,9 @@ BOX_LAT_MIN, BOX_LAT_MAX = 3.86, 53.55
 # Geohash base-32 digits.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
+# The wider box of the device-location filter, inclusive: longitude 73..136, latitude 3..54.
+WIDE_BOX = (73.0, 136.0, 3.0, 54.0)
+
 _GRID = 1 << 20
 
 
@@ -29,13 +32,14 @@ def parsed(col: Column) -> Column:
     return double_or_null(col)
 
 
-def in_box(long_col: Column, lat_col: Column) -> Column:
-    """True when both coordinates parse and lie inside the service box."""
+def in_box(
+    long_col: Column,
+    lat_col: Column,
+    box: tuple[float, float, float, float] = (BOX_LONG_MIN, BOX_LONG_MAX, BOX_LAT_MIN, BOX_LAT_MAX),
+) -> Column:
+    """True when both coordinates parse and lie inside ``box`` (long min, long max, lat min, lat max)."""
     lon, lat = parsed(long_col), parsed(lat_col)
-    return F.coalesce(
-        lon.between(BOX_LONG_MIN, BOX_LONG_MAX) & lat.between(BOX_LAT_MIN, BOX_LAT_MAX),
-        F.lit(False),
-    )
+    return F.coalesce(lon.between(box[0], box[1]) & lat.between(box[2], box[3]), F.lit(False))
 
 
 def _grid_index(value: Column, offset: float, span: float) -> Column:

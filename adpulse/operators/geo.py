@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.geo import geohash_of_text, in_box
+from adpulse.functions.devices import has_device_id
+from adpulse.functions.geo import WIDE_BOX, geohash_of_text, in_box
 from adpulse.functions.text import not_blank
 from adpulse.operators.reports import METRIC_INPUTS, kpi_report
 
@@ -29,6 +30,11 @@ def located(log: DataFrame) -> DataFrame:
     return log.where(in_box(F.col("long"), F.col("lat")))
 
 
+def filter_located_devices(log: DataFrame, box: tuple[float, float, float, float] = WIDE_BOX) -> DataFrame:
+    """Rows with some non-empty device id whose coordinates lie inside ``box`` (default: the wide box)."""
+    return log.where(has_device_id()).where(in_box(F.col("long"), F.col("lat"), box))
+
+
 def filter_geo_box(log: DataFrame) -> DataFrame:
     """The coordinate text of located rows, repeats kept."""
     return located(log.select("long", "lat"))

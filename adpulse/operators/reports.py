@@ -48,6 +48,16 @@ def kpi_report(log: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return agg.select(*names, *COUNT_METRICS, *MONEY_METRICS, *rate_columns())
 
 
+def sql_over_log(log: DataFrame, sql: str, view: str = "ad_log") -> DataFrame:
+    """Run a SQL statement over ``log`` registered as the temporary view ``view``.
+
+    Catalyst plans the statement exactly as the equivalent DataFrame calls,
+    with the same pruning and pushdown.
+    """
+    log.createOrReplaceTempView(view)
+    return log.sparkSession.sql(sql)
+
+
 def region_counts(log: DataFrame) -> DataFrame:
     """Row count per (provincename, cityname), repeats included."""
     return log.groupBy("provincename", "cityname").agg(F.count(F.lit(1)).alias("ct"))

@@ -78,3 +78,14 @@ def test_merge_keeps_untouched_cells(spark):
     new = spark.createDataFrame([("b", "z"), ("c", "w")], "geohash string, business string")
     got = sorted(tuple(r) for r in ops.merge_business_areas(old, new).collect())
     assert got == [("a", "x"), ("b", "z"), ("c", "w")]
+
+
+def test_located_devices_use_the_wide_box(spark):
+    from adpulse.schema import AD_LOG_SCHEMA
+    from tests.test_tagging import _log_row
+
+    rows = [_log_row(sessionid="in", imei="a", long="135.5", lat="53.8"),
+            _log_row(sessionid="noid", long="100", lat="30"),
+            _log_row(sessionid="out", imei="a", long="136.1", lat="30")]
+    df = spark.createDataFrame(rows, AD_LOG_SCHEMA)
+    assert [r["sessionid"] for r in ops.filter_located_devices(df).collect()] == ["in"]

@@ -66,3 +66,25 @@ def test_all_dimensions_totals_agree(spark, data_dir):
 def test_report_scan_is_pruned(spark, data_dir):
     plan = jobs.kpi_by_carrier(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "keywords" not in plan and "imei" not in plan
+
+
+def test_sql_over_log_matches_dataframe(spark, data_dir):
+    from adpulse.sources.tables import ad_log
+
+    log = ad_log(spark, data_dir)
+    via_sql = ops.sql_over_log(log, "SELECT provincename, cityname, count(*) AS ct FROM ad_log GROUP BY 1, 2")
+    assert via_sql.exceptAll(ops.region_counts(log)).count() == 0
+
+
+def test_region_report_json_round_trip(spark, small_dir, scratch_dir):
+    import json
+    import os
+
+    from adpulse.sinks.files import to_json_lines
+
+    out = os.path.join(scratch_dir, "json")
+    report = jobs.region_count_report(spark, small_dir, json_dir=out)
+    back = spark.read.schema(report.schema).json(out)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
+    one = json.loads(to_json_lines(report).first()["value"])
+    assert set(one) <= {"provincename", "cityname", "ct"} and "ct" in one
