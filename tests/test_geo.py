@@ -52,6 +52,7 @@ def test_box_edges_and_bad_text(spark):
 
 
 def test_answers_hand_worked(spark):
+    # Made-up geocoder answers for this test, including a deliberately cut-off body.
     bodies = [
         (200, 'renderReverse&&renderReverse({"status":0,"result":{"business":"a,b","pois":[]}})', "a;b", None),
         (200, '{"status":0,"result":{"business":"a,b"}}', "a;b", None),

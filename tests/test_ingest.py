@@ -41,6 +41,7 @@ def _good_fields():
 
 
 def test_keep_rules_and_coercion(spark):
+    # Made-up log lines for this test; some are deliberately malformed.
     good = _good_fields()
     last_empty = good[:-1] + [""]
     shifted = good + ["extra"]

@@ -26,6 +26,7 @@ def test_latest_matches_sql(spark, data_dir, odd_dir):
 
 
 def test_tag_string_parsing(spark):
+    # A made-up stored tag string with deliberately malformed pairs.
     store = spark.createDataFrame(
         [("u", D, "a:1,b c:2,a:3,x:y:4,bad,n:1.5,:7,z:+2,w:99999999999999999999,")],
         "user_id string, snapshot_date date, tags string",

@@ -49,6 +49,7 @@ def test_tagging_job_on_odd_rows(spark, odd_dir, job, sql):
 
 
 def _log_row(**values):
+    """A made-up ad-log row for tests: all ids '' unless given."""
     row = {f.name: None for f in AD_LOG_SCHEMA.fields}
     for c in ("imei", "mac", "idfa", "openudid", "androidid", "imeimd5", "macmd5", "idfamd5",
               "openudidmd5", "androididmd5", "imeisha1", "macsha1", "idfasha1", "openudidsha1",
@@ -59,6 +60,7 @@ def _log_row(**values):
 
 
 def test_device_id_cases(spark):
+    # Made-up device ids, including whitespace-only ones.
     rows = [
         _log_row(sessionid="a", imei="1", mac="m", idfasha1="s"),
         _log_row(sessionid="b", idfamd5="x", openudidmd5="y"),
