@@ -92,3 +92,13 @@ def geohash_sql(lat_expr: str, long_expr: str) -> str:
     digits = [f"substr('{GEOHASH_ALPHABET}', CAST(((({code}) >> {35 - 5 * i}) & 31) AS INTEGER) + 1, 1)"
               for i in range(8)]
     return "(" + " || ".join(digits) + ")"
+
+
+def spread_null_key(cell: Column, *row_cols: Column) -> Column:
+    """``cell``, or for NULL a key that matches no geohash and differs from row to row.
+
+    Left joins on the cell would otherwise shuffle every unlocated row to one
+    partition when the dictionary is too large to broadcast. Real cells are 8
+    base-32 characters, so a '~'-prefixed hash never matches one.
+    """
+    return F.coalesce(cell, F.concat(F.lit("~"), F.xxhash64(*row_cols).cast("string")))

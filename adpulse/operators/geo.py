@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.devices import has_device_id
-from adpulse.functions.geo import WIDE_BOX, geohash_of_text, in_box
+from adpulse.functions.geo import WIDE_BOX, geohash_of_text, in_box, spread_null_key
 from adpulse.functions.text import not_blank
 from adpulse.operators.reports import METRIC_INPUTS, kpi_report
 
@@ -172,7 +172,11 @@ def _cells(log: DataFrame, *extra: str) -> DataFrame:
 def business_area_coverage(log: DataFrame, areas: DataFrame) -> DataFrame:
     """Per province: rows, located rows, and located rows whose cell has area names."""
     named = areas.where(not_blank(F.col("business"))).select("geohash", F.lit(True).alias("named"))
-    rows = _cells(log, "provincename").join(named, "geohash", "left")
+    cells = _cells(log, "provincename", "sessionid", "requestdate", "long", "lat")
+    keyed = cells.withColumn(
+        "geohash", spread_null_key(F.col("geohash"), *[F.col(c) for c in ("sessionid", "requestdate", "long", "lat")])
+    )
+    rows = keyed.join(named, "geohash", "left")
     return rows.groupBy("provincename").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("located")).alias("located"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import tags as rules
 from adpulse.functions.devices import all_device_ids, has_device_id, primary_user_id
-from adpulse.functions.geo import geohash_of_text, in_box
+from adpulse.functions.geo import geohash_of_text, in_box, spread_null_key
 from adpulse.schema import DEVICE_ID_COLUMNS as _ID_COLUMNS
 
 STOPWORD_LITERAL_LIMIT = 10_000
@@ -83,7 +83,8 @@ def resolve_app_names(events: DataFrame, app_dict: DataFrame) -> DataFrame:
 def attach_business(events: DataFrame, areas: DataFrame) -> DataFrame:
     """Add ``business``: the area names of the event's cell when it is located, else NULL."""
     cell = F.when(in_box(F.col("long"), F.col("lat")), geohash_of_text(F.col("long"), F.col("lat")))
-    return events.withColumn("_cell", cell).join(
+    key = spread_null_key(cell, *[F.col(c) for c in events.columns])
+    return events.withColumn("_cell", key).join(
         areas.select(F.col("geohash").alias("_cell"), "business"), "_cell", "left"
     ).drop("_cell")
 
