@@ -9,9 +9,20 @@ from adpulse.operators import graph as ops
 from adpulse.operators import identity
 from adpulse.operators import tagging
 from adpulse.plans.tagging import app_dict, stopwords
+from adpulse.plans.tagging_sql import ALL_IDS, HAS_ID
 from adpulse.sources.tables import ad_log, read_table
 
 
+_ID_LISTS = f"SELECT ids FROM (SELECT {ALL_IDS} AS ids FROM ad_log WHERE {HAS_ID}) WHERE len(ids) > 0"
+IDENTITY_EDGES_SQL = f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({_ID_LISTS})"
+HUB_DEVICE_IDS_SQL = f"""
+WITH e AS ({IDENTITY_EDGES_SQL}),
+u AS (SELECT src AS id, dst AS other FROM e WHERE src <> dst
+      UNION SELECT dst AS id, src AS other FROM e WHERE src <> dst)
+SELECT id, count(*) AS degree FROM u GROUP BY id HAVING count(*) >= 50
+"""
+
+
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "graph_vertices"), read_table(spark, data_dir, "graph_edges")
 

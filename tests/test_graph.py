@@ -91,11 +91,23 @@ def _brute_identity(data_dir):
     return lists, edges
 
 
-def test_identity_components_match_union_find(spark, data_dir):
-    _, edges = _brute_identity(data_dir)
-    want = _union_find([], edges)
-    got = {r["id"]: r["component"] for r in jobs.identity_components(spark, data_dir).collect()}
-    assert got == want
+def test_identity_components_match_union_find(spark, data_dir, odd_dir):
+    for d in (data_dir, odd_dir):
+        _, edges = _brute_identity(d)
+        want = _union_find([], edges)
+        got = {r["id"]: r["component"] for r in jobs.identity_components(spark, d).collect()}
+        assert got == want
+
+
+def test_identity_edges_and_vertices_on_odd_rows(spark, odd_dir):
+    lists, edges = _brute_identity(odd_dir)
+    got = {(r["src"], r["dst"]) for r in jobs.identity_edges(spark, odd_dir).collect()}
+    assert got == set(edges)
+    vertices = jobs.identity_vertices(spark, odd_dir).collect()
+    assert sorted(r["id"] for r in vertices) == sorted({x for ids in lists for x in ids})
+    for r in vertices:
+        tags = [t["tag"] for t in r["tags"]]
+        assert tags == sorted(set(tags))
 
 
 def test_hubs_and_capped_components_match_brute_force(spark, data_dir):
@@ -137,3 +149,11 @@ def test_merged_weight_is_conserved(spark, data_dir):
     assert merged.select(F.sum("weight")).first()[0] == total
     sizes = jobs.component_size_histogram(spark, data_dir).select(F.sum(F.col("size") * F.col("components"))).first()[0]
     assert sizes == jobs.identity_components(spark, data_dir).count()
+
+
+def test_edges_and_hubs_match_sql(spark, data_dir, odd_dir):
+    from tests.compare import assert_same_rows
+
+    for d in (data_dir, odd_dir):
+        assert_same_rows(jobs.identity_edges(spark, d), d, jobs.IDENTITY_EDGES_SQL)
+        assert_same_rows(jobs.hub_device_ids(spark, d), d, jobs.HUB_DEVICE_IDS_SQL)
