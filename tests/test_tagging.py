@@ -127,3 +127,25 @@ def test_profiles_do_not_depend_on_partitioning(spark, data_dir):
     a = jobs.daily_user_profiles(spark, data_dir)
     b = a.repartition(3)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dictionaries_from_text_files(spark, scratch_dir):
+    import os
+
+    from adpulse.sources.dictionaries import read_app_dict_text, read_stopwords_text
+
+    # Made-up dictionary files: a header, a short line, a blank line and a re-listed app id.
+    folder = os.path.join(scratch_dir, "apps")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.tsv"), "w", encoding="utf-8") as fh:
+        fh.write("id\tappname\tcat\tver\tappid\turl\n")
+        fh.write("1\tFirst\tx\t1\tcom.a\tu\n")
+        fh.write("2\tshort\n\n")
+        fh.write("3\t\tx\t1\tcom.b\tu\n")
+        fh.write("4\tSecond \tx\t1\tcom.a\tu\textra\n")
+    got = {r["appid"]: r["appname"] for r in read_app_dict_text(spark, folder).collect()}
+    assert got == {"appid": "appname", "com.a": "Second ", "com.b": ""}
+    words = os.path.join(scratch_dir, "stop.txt")
+    with open(words, "w", encoding="utf-8") as fh:
+        fh.write("the\nThe\nthe\nthe \n\n")
+    assert sorted(r["word"] for r in read_stopwords_text(spark, words).collect()) == ["", "The", "the", "the "]
