@@ -22,8 +22,12 @@ DOUBLE_TEXT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def not_blank(col: Column) -> Column:
-    """True when ``col`` holds a character other than white space; False for NULL."""
-    return F.coalesce(col.rlike(NON_BLANK_PATTERN), F.lit(False))
+    """True when ``col`` holds a character other than white space; False for NULL.
+
+    The cheap ``!= ''`` test runs first, so the pattern is matched only for
+    non-empty values.
+    """
+    return F.coalesce((col != "") & col.rlike(NON_BLANK_PATTERN), F.lit(False))
 
 
 def exact_datetime_text(col: Column) -> Column:

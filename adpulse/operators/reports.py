@@ -68,6 +68,11 @@ def kpi_by_region_day(log: DataFrame) -> DataFrame:
     return kpi_report(log, [day_of(F.col("requestdate")).alias("day"), "provincename"])
 
 
+def kpi_by_app_day(log: DataFrame) -> DataFrame:
+    """Metrics per (event day, raw app name); rows without an exact timestamp have day NULL."""
+    return kpi_report(log, [day_of(F.col("requestdate")).alias("day"), "appname"])
+
+
 def kpi_by_hour(log: DataFrame) -> DataFrame:
     """Metrics per event hour ``yyyy-MM-dd HH:00:00``; NULL for rows without an exact time."""
     return kpi_report(log, [hour_of(F.col("requestdate")).alias("hour")])

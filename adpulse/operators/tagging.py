@@ -83,7 +83,8 @@ def resolve_app_names(events: DataFrame, app_dict: DataFrame) -> DataFrame:
 def attach_business(events: DataFrame, areas: DataFrame) -> DataFrame:
     """Add ``business``: the area names of the event's cell when it is located, else NULL."""
     cell = F.when(in_box(F.col("long"), F.col("lat")), geohash_of_text(F.col("long"), F.col("lat")))
-    key = spread_null_key(cell, *[F.col(c) for c in events.columns])
+    spread_by = [c for c in ("sessionid", "user_id", "ids", "long", "lat") if c in events.columns]
+    key = spread_null_key(cell, *[F.col(c) for c in spread_by])
     return events.withColumn("_cell", key).join(
         areas.select(F.col("geohash").alias("_cell"), "business"), "_cell", "left"
     ).drop("_cell")

@@ -33,6 +33,10 @@ KPI_BY_REGION_DAY_SQL = kpi_sql(
     f"CASE WHEN regexp_matches(requestdate, {_EXACT_TS}) THEN substr(requestdate, 1, 10) END AS day, provincename",
     "day, provincename",
 )
+KPI_BY_APP_DAY_SQL = kpi_sql(
+    f"CASE WHEN regexp_matches(requestdate, {_EXACT_TS}) THEN substr(requestdate, 1, 10) END AS day, appname",
+    "day, appname",
+)
 KPI_BY_HOUR_SQL = kpi_sql(
     f"CASE WHEN regexp_matches(requestdate, {_EXACT_TS}) THEN substr(requestdate, 1, 13) || ':00:00' END AS hour",
     "hour",
@@ -133,6 +137,11 @@ def kpi_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.kpi_by_region_day(ad_log(spark, data_dir))
 
 
+def kpi_by_app_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics per raw app name, for app-level pacing."""
+    return ops.kpi_by_app_day(ad_log(spark, data_dir))
+
+
 def kpi_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly metrics over the whole log."""
     return ops.kpi_by_hour(ad_log(spark, data_dir))

@@ -21,6 +21,7 @@ CASES = [
     (jobs.kpi_all_dimensions, jobs.KPI_ALL_DIMENSIONS_SQL),
     (jobs.kpi_by_region_day, jobs.KPI_BY_REGION_DAY_SQL),
     (jobs.kpi_by_hour, jobs.KPI_BY_HOUR_SQL),
+    (jobs.kpi_by_app_day, jobs.KPI_BY_APP_DAY_SQL),
     (jobs.top_apps_by_spend_per_province, jobs.TOP_APPS_BY_SPEND_PER_PROVINCE_SQL),
 ]
 
