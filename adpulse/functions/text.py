@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 # but not the no-break spaces.
 NON_BLANK_PATTERN = r"[^\p{javaWhitespace}]"
 
+# Patterns end in \z, not $: Java's $ also matches before a final line break.
+
 # A timestamp written exactly as yyyy-MM-dd HH:mm:ss in ASCII digits.
-EXACT_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EXACT_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Integer text accepted by ingest: optional sign and ASCII digits.
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INT_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Decimal text accepted by ingest: optional spaces, sign, digits with an
 # optional fraction and exponent, optional spaces.
-DOUBLE_TEXT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DOUBLE_TEXT_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def not_blank(col: Column) -> Column:

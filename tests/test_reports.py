@@ -89,3 +89,15 @@ def test_region_report_json_round_trip(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
     one = json.loads(to_json_lines(report).first()["value"])
     assert set(one) <= {"provincename", "cityname", "ct"} and "ct" in one
+
+
+def test_event_time_must_be_exact(spark):
+    from pyspark.sql import functions as F
+
+    from adpulse.functions.text import day_of, hour_of
+
+    rows = [("2026-06-01 07:59:59",), ("2026-06-01 07:59:59\n",), ("2026/06/01 07:59:59",), ("",), (None,),
+            ("2026-06-01 7:59:59",)]
+    got = spark.createDataFrame(rows, "t string").select(
+        day_of(F.col("t")).alias("d"), hour_of(F.col("t")).alias("h")).collect()
+    assert [tuple(r) for r in got] == [("2026-06-01", "2026-06-01 07:00:00")] + [(None, None)] * 5
