@@ -90,6 +90,16 @@ def attach_business(events: DataFrame, areas: DataFrame) -> DataFrame:
     ).drop("_cell")
 
 
+def remove_stopwords(words: DataFrame, stopwords: DataFrame, column: str = "word") -> DataFrame:
+    """Rows of ``words`` whose ``column`` equals no stop word exactly (case and spaces matter).
+
+    An anti-join: Spark broadcasts the stop list when it is small and
+    otherwise shuffles both sides on the word.
+    """
+    stop = stopwords.select(F.col("word").alias(column)).distinct()
+    return words.join(stop, column, "left_anti")
+
+
 def small_stopword_list(stopwords: DataFrame, limit: int = STOPWORD_LITERAL_LIMIT) -> list[str] | None:
     """The distinct stop words when there are at most ``limit``; else None.
 
@@ -109,7 +119,7 @@ def _keyword_tags_by_join(events: DataFrame, stopwords: DataFrame) -> DataFrame:
     """
     keyed = events.withColumn("_event", F.monotonically_increasing_id())
     pieces = keyed.select("_event", F.posexplode(rules.keyword_pieces()).alias("_pos", "word"))
-    kept = pieces.join(stopwords.select("word").distinct(), "word", "left_anti")
+    kept = remove_stopwords(pieces, stopwords)
     grouped = kept.groupBy("_event").agg(
         F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_kw")
     )
@@ -245,9 +255,7 @@ def keyword_frequency(log: DataFrame, stopwords: DataFrame) -> DataFrame:
         "p", F.posexplode("p").alias("pos", "word")
     )
     first = F.array_position(F.col("p"), F.col("word")) == F.col("pos") + 1
-    kept = pieces.select("word", first.alias("first")).join(
-        stopwords.select("word").distinct(), "word", "left_anti"
-    )
+    kept = remove_stopwords(pieces.select("word", first.alias("first")), stopwords)
     return kept.groupBy(F.col("word").alias("keyword")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("rows")
     )
