@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import profiles as ops
 from adpulse.plans.tagging import daily_user_profiles
-from adpulse.session import checkpoint_root
 from adpulse.sinks import profile_store
 from adpulse.sources.tables import read_table
 
@@ -60,7 +59,6 @@ def profile_snapshot_write(
     """
     profiles = daily_user_profiles(spark, data_dir)
     if store_path:
-        checkpoint_root(spark)
         profile_store.write_day(spark, store_path, profiles, day)
         return profile_store.read_store(spark, store_path)
     return ops.upsert_day(_store(spark, data_dir, None), profiles, day)

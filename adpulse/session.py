@@ -14,16 +14,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which
     writes reliably to this folder so a lost executor costs one round, not
-    the whole history. The folder must be shared storage on a cluster.
+    the whole history. The folder must be shared storage on a cluster. When
+    the setting is absent, a ``_checkpoints`` folder beside the session's
+    warehouse (shared storage on a cluster) is used.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
-        # Unset: fall back to a folder beside the session's warehouse, which a
-        # cluster keeps on shared storage.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
