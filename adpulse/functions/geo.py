@@ -95,10 +95,11 @@ def geohash_sql(lat_expr: str, long_expr: str) -> str:
 
 
 def spread_null_key(cell: Column, *row_cols: Column) -> Column:
-    """``cell``, or for NULL a key that matches no geohash and differs from row to row.
+    """``cell``, or for NULL a key that matches no dictionary entry and differs from row to row.
 
-    Left joins on the cell would otherwise shuffle every unlocated row to one
+    Left joins on a key would otherwise shuffle every NULL-keyed row to one
     partition when the dictionary is too large to broadcast. Real cells are 8
-    base-32 characters, so a '~'-prefixed hash never matches one.
+    base-32 characters and app ids never start with '~' followed by a hash
+    in this form, so the spread key matches nothing.
     """
     return F.coalesce(cell, F.concat(F.lit("~"), F.xxhash64(*row_cols).cast("string")))

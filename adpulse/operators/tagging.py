@@ -61,18 +61,28 @@ def identified_events(log: DataFrame, key: str = "user_id") -> DataFrame:
 
 
 def resolve_app_names(events: DataFrame, app_dict: DataFrame) -> DataFrame:
-    """Add ``app_name``: the own name unless NULL or '', else the dictionary's, else the app id."""
-    d = app_dict.select("appid", F.col("appname").alias("_dict_name"), F.lit(True).alias("_in_dict"))
-    joined = events.join(d, "appid", "left")
+    """Add ``app_name``: the own name unless NULL or '', else the dictionary's, else the app id.
+
+    Also adds ``app_source`` (own, dictionary or app_id). Rows without an app
+    id get a spread-out key that matches nothing, so they do not gather in one
+    partition when the dictionary is too large to broadcast.
+    """
+    d = app_dict.select(
+        F.col("appid").alias("_app_key"), F.col("appname").alias("_dict_name"), F.lit(True).alias("_in_dict")
+    )
+    spread_by = [c for c in ("sessionid", "user_id", "ids", "appname") if c in events.columns] or ["appname"]
+    key = spread_null_key(F.col("appid"), *[F.col(c) for c in spread_by])
+    joined = events.withColumn("_app_key", key).join(d, "_app_key", "left").drop("_app_key")
     own = F.col("appname")
+    in_dict = F.col("appid").isNotNull() & F.coalesce(F.col("_in_dict"), F.lit(False))
     name = (
         F.when(own.isNotNull() & (own != ""), own)
-        .when(F.col("_in_dict"), F.col("_dict_name"))
+        .when(in_dict, F.col("_dict_name"))
         .otherwise(F.col("appid"))
     )
     source = (
         F.when(own.isNotNull() & (own != ""), "own")
-        .when(F.col("_in_dict"), "dictionary")
+        .when(in_dict, "dictionary")
         .otherwise("app_id")
     )
     return joined.withColumn("app_name", name).withColumn("app_source", source).drop(
@@ -85,9 +95,10 @@ def attach_business(events: DataFrame, areas: DataFrame) -> DataFrame:
     cell = F.when(in_box(F.col("long"), F.col("lat")), geohash_of_text(F.col("long"), F.col("lat")))
     spread_by = [c for c in ("sessionid", "user_id", "ids", "long", "lat") if c in events.columns]
     key = spread_null_key(cell, *[F.col(c) for c in spread_by])
-    return events.withColumn("_cell", key).join(
+    joined = events.withColumn("_located", cell.isNotNull()).withColumn("_cell", key).join(
         areas.select(F.col("geohash").alias("_cell"), "business"), "_cell", "left"
-    ).drop("_cell")
+    )
+    return joined.withColumn("business", F.when(F.col("_located"), F.col("business"))).drop("_cell", "_located")
 
 
 def remove_stopwords(words: DataFrame, stopwords: DataFrame, column: str = "word") -> DataFrame:
