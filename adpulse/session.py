@@ -33,3 +33,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh sub-folder of the checkpoint root for one run's intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def large_input_settings(
+    input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20
+) -> dict[str, str]:
+    """Session settings sized for one run over ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and post-shuffle partitions aim at ``partition_bytes`` each,
+    so a task's data fits executor memory whatever the input size; AQE
+    coalesces small partitions, splits skewed join partitions and turns joins
+    into broadcasts when a side is measured small. Pass the result to
+    ``SparkSession.builder.config(map=...)``.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }

@@ -56,3 +56,13 @@ def test_geohash_matches_bisection(spark):
     df = spark.createDataFrame(pts, "lat double, long double")
     got = df.select("lat", "long", geohash(F.col("lat"), F.col("long")).alias("g")).collect()
     assert all(r["g"] == _bisect_geohash(r["lat"], r["long"]) for r in got)
+
+
+def test_large_input_settings_scale_with_input():
+    from adpulse.session import large_input_settings
+
+    small = large_input_settings(1 << 30, 8)
+    big = large_input_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
