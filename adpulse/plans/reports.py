@@ -95,7 +95,7 @@ def region_count_report(
     return _publish_once(report, sinks)
 
 
-def _kpi_job(keys, table_name: str | None = None):
+def _kpi_job(name: str, keys: list[str], table_name: str, doc: str):
     def job(
         spark: SparkSession,
         data_dir: str,
@@ -104,27 +104,22 @@ def _kpi_job(keys, table_name: str | None = None):
     ) -> DataFrame:
         report = ops.kpi_report(ad_log(spark, data_dir), keys)
         sinks = []
-        if jdbc_url and table_name:
+        if jdbc_url:
             sinks.append(lambda df: jdbc.replace_table(df, jdbc_url, table_name, jdbc_properties))
         return _publish_once(report, sinks)
 
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = f"{doc} With ``jdbc_url`` the report replaces database table ``{table_name}``."
     return job
 
 
-app_kpi_report = _kpi_job(["appname"], "appname")
-app_kpi_report.__doc__ = "Metrics per raw app name; optionally replaces database table ``appname``."
-channel_kpi_report = _kpi_job(["adplatformkey"], "adplatformkey")
-channel_kpi_report.__doc__ = "Metrics per channel key; optionally replaces table ``adplatformkey``."
-kpi_by_region = _kpi_job(["provincename", "cityname"], "area_dis")
-kpi_by_region.__doc__ = "Metrics per (province, city); optionally replaces table ``area_dis``."
-kpi_by_carrier = _kpi_job(["ispname"], "operation")
-kpi_by_carrier.__doc__ = "Metrics per carrier name; optionally replaces table ``operation``."
-kpi_by_network = _kpi_job(["networkmannername"], "network_name")
-kpi_by_network.__doc__ = "Metrics per network type name; optionally replaces table ``network_name``."
-kpi_by_device_type = _kpi_job(["devicetype"], "device_type")
-kpi_by_device_type.__doc__ = "Metrics per device type code; optionally replaces table ``device_type``."
-kpi_by_os = _kpi_job(["client"], "client_type")
-kpi_by_os.__doc__ = "Metrics per operating-system code; optionally replaces table ``client_type``."
+app_kpi_report = _kpi_job("app_kpi_report", ["appname"], "appname", "Metrics per raw app name.")
+channel_kpi_report = _kpi_job("channel_kpi_report", ["adplatformkey"], "adplatformkey", "Metrics per channel key.")
+kpi_by_region = _kpi_job("kpi_by_region", ["provincename", "cityname"], "area_dis", "Metrics per (province, city).")
+kpi_by_carrier = _kpi_job("kpi_by_carrier", ["ispname"], "operation", "Metrics per carrier name.")
+kpi_by_network = _kpi_job("kpi_by_network", ["networkmannername"], "network_name", "Metrics per network type name.")
+kpi_by_device_type = _kpi_job("kpi_by_device_type", ["devicetype"], "device_type", "Metrics per device type code.")
+kpi_by_os = _kpi_job("kpi_by_os", ["client"], "client_type", "Metrics per operating-system code.")
 
 
 def kpi_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def app_name_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.app_name_resolution_audit(ad_log(spark, data_dir), app_dict(spark, data_dir))
 
 
-def _family_job(family: str, doc: str):
+def _family_job(name: str, family: str, doc: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return ops.family_tag_rows(
             ad_log(spark, data_dir),
@@ -98,21 +98,21 @@ def _family_job(family: str, doc: str):
         )
 
     job.__doc__ = doc
-    job.__name__ = f"tag_{family}"
+    job.__name__ = job.__qualname__ = name
     return job
 
 
-tag_ad_slot_type = _family_job("slot_type", "(user_id, tag) for each event's ad slot type.")
-tag_ad_slot_name = _family_job("slot_name", "(user_id, tag) for each event's ad slot name.")
-tag_app = _family_job("app", "(user_id, tag) for each event's resolved app name.")
-tag_channel = _family_job("channel", "(user_id, tag) for each event's platform provider id.")
-tag_os = _family_job("os", "(user_id, tag) for each event's operating-system code.")
-tag_network = _family_job("network", "(user_id, tag) for each event's network type.")
-tag_carrier = _family_job("carrier", "(user_id, tag) for each event's carrier.")
-tag_keywords = _family_job("keywords", "(user_id, tag) for each usable keyword of an event.")
-tag_province = _family_job("province", "(user_id, tag) for each event's province, when present.")
-tag_city = _family_job("city", "(user_id, tag) for each event's city, when present.")
-tag_business_area = _family_job("business", "(user_id, tag) for each area name of an event's cell.")
+tag_ad_slot_type = _family_job("tag_ad_slot_type", "slot_type", "(user_id, tag) for each event's ad slot type.")
+tag_ad_slot_name = _family_job("tag_ad_slot_name", "slot_name", "(user_id, tag) for each event's ad slot name.")
+tag_app = _family_job("tag_app", "app", "(user_id, tag) for each event's resolved app name.")
+tag_channel = _family_job("tag_channel", "channel", "(user_id, tag) for each event's platform provider id.")
+tag_os = _family_job("tag_os", "os", "(user_id, tag) for each event's operating-system code.")
+tag_network = _family_job("tag_network", "network", "(user_id, tag) for each event's network type.")
+tag_carrier = _family_job("tag_carrier", "carrier", "(user_id, tag) for each event's carrier.")
+tag_keywords = _family_job("tag_keywords", "keywords", "(user_id, tag) for each usable keyword of an event.")
+tag_province = _family_job("tag_province", "province", "(user_id, tag) for each event's province, when present.")
+tag_city = _family_job("tag_city", "city", "(user_id, tag) for each event's city, when present.")
+tag_business_area = _family_job("tag_business_area", "business", "(user_id, tag) for each area name of an event's cell.")
 
 
 def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,9 @@ def test_stream_profile_upsert_matches_batch_write(spark, small_dir, scratch_dir
         result = jobs.stream_profile_upsert(spark, small_dir, log_path=src + "/*", store_path=store,
                                             checkpoint_location=ckpt)
     assert _rows(result) == _rows(profiles.profile_snapshot_write(spark, small_dir))
+
+
+def test_streams_on_odd_rows(spark, odd_dir):
+    assert_same_rows(jobs.stream_kpi_by_app(spark, odd_dir), odd_dir, reports.KPI_BY_APP_SQL)
+    assert_same_rows(jobs.stream_hourly_region_counts(spark, odd_dir), odd_dir, HOURLY_SQL)
+    assert_same_rows(jobs.stream_profile_upsert(spark, odd_dir), odd_dir, profiles.PROFILE_SNAPSHOT_WRITE_SQL)
