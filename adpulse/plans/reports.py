@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.operators import reports as ops
 from adpulse.plans.kpi_sql import kpi_sql

@@ -8,7 +8,6 @@ The side dictionaries are read from the folder's ``app_dict_lines`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adpulse.functions.devices import all_device_ids as all_ids_expr
 from adpulse.functions.devices import primary_user_id

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from adpulse.functions.devices import all_device_ids, has_device_id, primary_user_id
 from adpulse.operators import tagging as ops
