@@ -24,21 +24,25 @@ def id_lists(log: DataFrame) -> DataFrame:
     return identified_events(log.select(*DEVICE_ID_COLUMNS), "ids").select("ids")
 
 
+def star_links(id_lists_df: DataFrame) -> DataFrame:
+    """(src, dst) for each event and each of its ids, repeats kept: the input of the
+    graph steps, which de-duplicate once themselves."""
+    return id_lists_df.select(F.col("ids")[0].alias("src"), F.explode("ids").alias("dst"))
+
+
 def identity_edges(id_lists_df: DataFrame) -> DataFrame:
     """Distinct (src, dst): each event's first id to each of its ids, itself included."""
-    return id_lists_df.select(
-        F.col("ids")[0].alias("src"), F.explode("ids").alias("dst")
-    ).distinct()
+    return star_links(id_lists_df).distinct()
 
 
 def identity_components(id_lists_df: DataFrame) -> DataFrame:
     """``(id, component)`` for every id: the smallest id connected to it."""
-    return graph.connected_components(None, identity_edges(id_lists_df))
+    return graph.connected_components(None, star_links(id_lists_df))
 
 
 def id_degrees(id_lists_df: DataFrame) -> DataFrame:
     """``(id, degree)``: the number of distinct other ids each id is linked to."""
-    e = graph.canonical_edges(identity_edges(id_lists_df))
+    e = graph.canonical_edges(star_links(id_lists_df))
     both = e.select(F.col("big").alias("id")).unionByName(e.select(F.col("small").alias("id")))
     return both.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
