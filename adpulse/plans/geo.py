@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import geo as ops
 from adpulse.plans import geo_sql
+from adpulse.session import output_or_scratch
 from adpulse.sinks import files
 from adpulse.sources.tables import ad_log, read_ad_log, read_table
 
@@ -67,16 +68,16 @@ def build_business_area_dictionary(
     """Geocode the log's coordinates into cells and merge them into the area dictionary.
 
     ``log_path`` names the stored log to enrich (default: the folder's
-    ``ad_log``). With ``output_path`` the merged dictionary is written there
-    as the new current dictionary and read back from it.
+    ``ad_log``). The merged dictionary is written to ``output_path`` (default:
+    a new folder under the checkpoint root) as the new current dictionary and
+    read back from it; the input dictionary is never overwritten.
     """
     log = read_ad_log(spark, log_path) if log_path else ad_log(spark, data_dir)
     updates = ops.build_business_areas(log, read_table(spark, data_dir, "geocode_responses"))
     merged = ops.merge_business_areas(read_table(spark, data_dir, "business_areas"), updates)
-    if output_path:
-        files.write_parquet_compact(merged, output_path, files=max(1, spark.sparkContext.defaultParallelism))
-        return spark.read.parquet(output_path)
-    return merged
+    path = output_or_scratch(spark, output_path, "business_areas")
+    files.write_parquet_compact(merged, path, files=max(1, spark.sparkContext.defaultParallelism))
+    return spark.read.parquet(path)
 
 
 def geocode_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from adpulse.operators import identity
 from adpulse.operators import tagging
 from adpulse.plans.tagging import app_dict, stopwords
 from adpulse.plans.tagging_sql import ALL_IDS, HAS_ID
+from adpulse.session import output_or_scratch
 from adpulse.sources.tables import ad_log, read_table
 
 
@@ -83,13 +84,13 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_identity_profiles(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Tag weights summed per identity component; optionally stored as Parquet."""
+    """Tag weights summed per identity component, stored as Parquet at ``output_path``
+    (default: a new folder under the checkpoint root) and read back from there."""
     tagged = _tagged_all_ids(spark, data_dir)
     comps = identity.identity_components(tagged.select("ids"))
     merged = identity.merged_profiles(tagged, comps)
-    if output_path:
-        merged.write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return merged
+    path = output_or_scratch(spark, output_path, "merged_profiles")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 

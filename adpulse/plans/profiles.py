@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import profiles as ops
-from adpulse.plans.tagging import daily_user_profiles
+from adpulse.plans.tagging import user_profiles_of
+from adpulse.session import scratch_path
 from adpulse.sinks import profile_store
 from adpulse.sources.tables import read_table
 
@@ -52,21 +53,22 @@ def profile_snapshot_write(
 ) -> DataFrame:
     """Store today's profiles as day ``day`` and return the whole store after the write.
 
-    With ``store_path`` the store there is created if missing and only its
-    ``day`` partition is rewritten; without it the folder's
-    ``profile_snapshots`` table is the store and the result is computed
-    without writing.
+    The store at ``store_path`` is created if missing, and only its ``day``
+    partition is rewritten, so a rerun leaves it unchanged. Without
+    ``store_path`` a new store is started in the checkpoint folder from the
+    folder's ``profile_snapshots`` table.
     """
-    profiles = daily_user_profiles(spark, data_dir)
-    if store_path:
-        profile_store.write_day(spark, store_path, profiles, day)
-        return profile_store.read_store(spark, store_path)
-    return ops.upsert_day(_store(spark, data_dir, None), profiles, day)
+    profiles = user_profiles_of(spark, data_dir)
+    if store_path is None:
+        store_path = scratch_path(spark, "profile_store")
+        _store(spark, data_dir, None).write.partitionBy("snapshot_date").parquet(store_path)
+    profile_store.write_day(spark, store_path, profiles, day)
+    return profile_store.read_store(spark, store_path)
 
 
 def profile_daily_delta(spark: SparkSession, data_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
     """Tag weight changes between today's profiles and each user's last snapshot before ``day``."""
-    return ops.daily_delta(daily_user_profiles(spark, data_dir), _store(spark, data_dir, None), day)
+    return ops.daily_delta(user_profiles_of(spark, data_dir), _store(spark, data_dir, None), day)
 
 
 def _new_profiles_cte() -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators import reports as ops
 from adpulse.plans.kpi_sql import kpi_sql
 from adpulse.sinks import files, jdbc
+from adpulse.session import output_or_scratch
 from adpulse.sources.tables import ad_log
 
 REGION_COUNTS_SQL = (
@@ -83,12 +84,12 @@ def region_count_report(
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
 ) -> DataFrame:
-    """Event counts per (province, city); optionally published as JSON lines and
+    """Event counts per (province, city), published as JSON lines to ``json_dir``
+    (default: a new folder under the checkpoint root) and, with ``jdbc_url``,
     appended to the database table ``province_counts`` (a rerun appends again)."""
     report = ops.region_counts(ad_log(spark, data_dir))
-    sinks = []
-    if json_dir:
-        sinks.append(lambda df: files.write_json_lines(df, json_dir))
+    json_path = output_or_scratch(spark, json_dir, "region_counts_json")
+    sinks = [lambda df: files.write_json_lines(df, json_path)]
     if jdbc_url:
         sinks.append(lambda df: jdbc.append_table(df, jdbc_url, "province_counts", jdbc_properties))
     return _publish_once(report, sinks)

@@ -13,6 +13,7 @@ from adpulse.functions.devices import all_device_ids as all_ids_expr
 from adpulse.functions.devices import primary_user_id
 from adpulse.operators import tagging as ops
 from adpulse.plans import tagging_sql as sql
+from adpulse.session import output_or_scratch
 from adpulse.sinks import files
 from adpulse.sources.dictionaries import (
     app_dict_from_lines,
@@ -127,6 +128,20 @@ def event_tags_all_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.event_tags_all_ids(ad_log(spark, data_dir), app_dict(spark, data_dir), stopwords(spark, data_dir))
 
 
+def user_profiles_of(
+    spark: SparkSession,
+    data_dir: str,
+    app_dict_path: str | None = None,
+    stopwords_path: str | None = None,
+) -> DataFrame:
+    """Tag weights summed per (user_id, tag) over all identified events (no output written)."""
+    tagged = ops.event_tags(
+        ad_log(spark, data_dir), app_dict(spark, data_dir, app_dict_path),
+        stopwords(spark, data_dir, stopwords_path), read_table(spark, data_dir, "business_areas"),
+    )
+    return ops.user_profiles(tagged)
+
+
 def daily_user_profiles(
     spark: SparkSession,
     data_dir: str,
@@ -137,27 +152,23 @@ def daily_user_profiles(
     """Tag weights summed per (user_id, tag) over all identified events.
 
     With ``app_dict_path`` / ``stopwords_path`` the dictionaries are read from
-    their text files; with ``output_path`` one text line per user is written
-    (see ``format_profiles``).
+    their text files. One text line per user (see ``format_profiles``) is
+    written to ``output_path`` (default: a new folder under the checkpoint
+    root).
     """
-    tagged = ops.event_tags(
-        ad_log(spark, data_dir), app_dict(spark, data_dir, app_dict_path),
-        stopwords(spark, data_dir, stopwords_path), read_table(spark, data_dir, "business_areas"),
-    )
-    profiles = ops.user_profiles(tagged)
-    if output_path:
-        files.write_text(ops.format_profiles(profiles), output_path)
+    profiles = user_profiles_of(spark, data_dir, app_dict_path, stopwords_path)
+    files.write_text(ops.format_profiles(profiles), output_or_scratch(spark, output_path, "profile_text"))
     return profiles
 
 
 def format_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text line per user: user_id then tag:weight pairs sorted by tag."""
-    return ops.format_profiles(daily_user_profiles(spark, data_dir))
+    return ops.format_profiles(user_profiles_of(spark, data_dir))
 
 
 def top_tags_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five heaviest tags."""
-    return ops.top_tags(daily_user_profiles(spark, data_dir), 5)
+    return ops.top_tags(user_profiles_of(spark, data_dir), 5)
 
 
 def kpi_by_resolved_app(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_or_scratch(spark: SparkSession, path: str | None, label: str) -> str:
+    """``path`` when given, else a fresh folder under the checkpoint root for this run's output."""
+    return path or scratch_path(spark, label)
+
+
 def large_input_settings(
     input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20
 ) -> dict[str, str]:

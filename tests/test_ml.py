@@ -55,7 +55,7 @@ def test_click_model_quality(spark, scale, scratch_dir):
 
 def test_audience_segments(spark, data_dir):
     seg = jobs.audience_segments(spark, data_dir)
-    users = jobs.daily_user_profiles(spark, data_dir).select("user_id").distinct().count()
+    users = jobs.user_profiles_of(spark, data_dir).select("user_id").distinct().count()
     assert seg.count() == users == seg.select("user_id").distinct().count()
     sizes = [r["count"] for r in seg.groupBy("segment").count().collect()]
     assert 1 < len(sizes) <= 8

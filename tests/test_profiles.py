@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import profiles as ops
 from adpulse.plans import profiles as jobs
-from adpulse.plans.tagging import daily_user_profiles
+from adpulse.plans.tagging import user_profiles_of
 from tests.compare import assert_same_rows
 
 D = dt.date(2026, 6, 7)
@@ -52,7 +52,7 @@ def test_store_write_is_idempotent_and_partitioned(spark, small_dir, scratch_dir
     a = sorted(tuple(r) for r in first.collect())
     assert os.path.isdir(os.path.join(path, f"snapshot_date={D.isoformat()}"))
     b = sorted(tuple(r) for r in jobs.profile_snapshot_write(spark, small_dir, store_path=path).collect())
-    assert a == b and len(a) == daily_user_profiles(spark, small_dir).select("user_id").distinct().count()
+    assert a == b and len(a) == user_profiles_of(spark, small_dir).select("user_id").distinct().count()
 
 
 def test_write_keeps_other_days(spark, small_dir, scratch_dir):
@@ -68,7 +68,7 @@ def test_whole_store_result(spark, data_dir):
     out = jobs.profile_snapshot_write(spark, data_dir)
     assert out.groupBy("user_id", "snapshot_date").count().where("count > 1").count() == 0
     store = spark.read.parquet(os.path.join(data_dir, "profile_snapshots.parquet"))
-    users = daily_user_profiles(spark, data_dir).select("user_id").distinct()
+    users = user_profiles_of(spark, data_dir).select("user_id").distinct()
     untouched = store.join(users, "user_id", "left_anti")
     assert untouched.exceptAll(out).count() == 0
 

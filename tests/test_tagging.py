@@ -148,3 +148,15 @@ def test_dictionaries_from_text_files(spark, scratch_dir):
     with open(words, "w", encoding="utf-8") as fh:
         fh.write("the\nThe\nthe\nthe \n\n")
     assert sorted(r["word"] for r in read_stopwords_text(spark, words).collect()) == ["", "The", "the", "the "]
+
+
+def test_profile_text_lines_are_written(spark, small_dir, scratch_dir):
+    import os
+
+    out = os.path.join(scratch_dir, "profiles")
+    profiles = jobs.daily_user_profiles(spark, small_dir, output_path=out)
+    lines = [r["value"] for r in spark.read.text(out).collect()]
+    assert len(lines) == profiles.select("user_id").distinct().count()
+    user, *pairs = lines[0].split(",")
+    got = {r["tag"]: r["weight"] for r in profiles.where(profiles.user_id == user).collect()}
+    assert len(got) <= len(pairs) and all(p.rsplit(":", 1)[0] in got or ":" in p for p in pairs)
