@@ -24,6 +24,38 @@ SELECT id, count(*) AS degree FROM u GROUP BY id HAVING count(*) >= 50
 """
 
 
+# Components by reachability: a recursive CTE whose deduplicating UNION
+# stops on cycles; each vertex's label is the smallest vertex it reaches.
+_PEOPLE_COMPONENTS_CTE = """
+e AS (SELECT src AS a, dst AS b FROM graph_edges UNION SELECT dst, src FROM graph_edges),
+v AS (SELECT id FROM graph_vertices UNION SELECT a FROM e UNION SELECT b FROM e),
+reach(id, r) AS (SELECT id, id FROM v UNION SELECT reach.id, e.b FROM reach JOIN e ON reach.r = e.a),
+comp AS (SELECT id, min(r) AS component FROM reach GROUP BY id)
+"""
+CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {_PEOPLE_COMPONENTS_CTE} SELECT id, component FROM comp"
+JOIN_COMPONENT_ATTRIBUTES_SQL = (
+    f"WITH RECURSIVE {_PEOPLE_COMPONENTS_CTE} "
+    "SELECT c.component, g.id, g.name, g.age FROM graph_vertices g JOIN comp c ON g.id = c.id"
+)
+EXAMPLE_GRAPH_COMPONENTS_SQL = (
+    f"WITH RECURSIVE {_PEOPLE_COMPONENTS_CTE} "
+    "SELECT c.component, list({'id': g.id, 'name': g.name, 'age': g.age} ORDER BY g.id) AS members "
+    "FROM graph_vertices g JOIN comp c ON g.id = c.id GROUP BY c.component"
+)
+
+_ID_COMPONENTS_CTE = f"""
+links AS (SELECT DISTINCT ids[1] AS s, unnest(ids) AS d FROM ({_ID_LISTS})),
+e AS (SELECT s AS a, d AS b FROM links UNION SELECT d, s FROM links),
+reach(id, r) AS (SELECT DISTINCT a, a FROM e UNION SELECT reach.id, e.b FROM reach JOIN e ON reach.r = e.a),
+comp AS (SELECT id, min(r) AS component FROM reach GROUP BY id)
+"""
+IDENTITY_COMPONENTS_SQL = f"WITH RECURSIVE {_ID_COMPONENTS_CTE} SELECT id, component FROM comp"
+COMPONENT_SIZE_HISTOGRAM_SQL = (
+    f"WITH RECURSIVE {_ID_COMPONENTS_CTE} SELECT size, count(*) AS components FROM "
+    "(SELECT component, count(*) AS size FROM comp GROUP BY component) GROUP BY size"
+)
+
+
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "graph_vertices"), read_table(spark, data_dir, "graph_edges")
 

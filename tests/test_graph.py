@@ -157,3 +157,20 @@ def test_edges_and_hubs_match_sql(spark, data_dir, odd_dir):
     for d in (data_dir, odd_dir):
         assert_same_rows(jobs.identity_edges(spark, d), d, jobs.IDENTITY_EDGES_SQL)
         assert_same_rows(jobs.hub_device_ids(spark, d), d, jobs.HUB_DEVICE_IDS_SQL)
+
+
+GRAPH_CASES = [
+    (jobs.connected_components, jobs.CONNECTED_COMPONENTS_SQL),
+    (jobs.join_component_attributes, jobs.JOIN_COMPONENT_ATTRIBUTES_SQL),
+    (jobs.example_graph_components, jobs.EXAMPLE_GRAPH_COMPONENTS_SQL),
+    (jobs.identity_components, jobs.IDENTITY_COMPONENTS_SQL),
+    (jobs.component_size_histogram, jobs.COMPONENT_SIZE_HISTOGRAM_SQL),
+]
+
+
+def test_graph_jobs_match_recursive_sql(spark, data_dir, odd_dir):
+    from tests.compare import assert_same_rows
+
+    for job, sql in GRAPH_CASES:
+        for d in (data_dir, odd_dir):
+            assert assert_same_rows(job(spark, d), d, sql) > 0
