@@ -9,7 +9,7 @@ from adpulse.operators import graph as ops
 from adpulse.operators import identity
 from adpulse.operators import tagging
 from adpulse.plans.tagging import app_dict, stopwords
-from adpulse.plans.tagging_sql import ALL_IDS, HAS_ID
+from adpulse.plans.tagging_sql import ALL_IDS, EVENT_TAGS_ALL_IDS_SQL, HAS_ID
 from adpulse.session import output_or_scratch
 from adpulse.sources.tables import ad_log, read_table
 
@@ -56,6 +56,39 @@ COMPONENT_SIZE_HISTOGRAM_SQL = (
 )
 
 
+_REACH_FROM_LINKS = """
+e AS (SELECT s AS a, d AS b FROM links UNION SELECT d, s FROM links),
+reach(id, r) AS (SELECT DISTINCT a, a FROM e UNION SELECT reach.id, e.b FROM reach JOIN e ON reach.r = e.a),
+comp AS (SELECT id, min(r) AS component FROM reach GROUP BY id)
+"""
+_LEADER_TAGS = f"""
+lead AS (
+  SELECT ids[1] AS id, t.tag AS tag, CAST(sum(t.weight) AS BIGINT) AS weight
+  FROM (SELECT ids, unnest(tags) AS t FROM ({EVENT_TAGS_ALL_IDS_SQL})) GROUP BY 1, 2)
+"""
+IDENTITY_VERTICES_SQL = f"""
+WITH {_LEADER_TAGS},
+lists AS (SELECT id, list({{'tag': tag, 'weight': weight}} ORDER BY tag) AS tags FROM lead GROUP BY id),
+all_ids AS (SELECT DISTINCT unnest(ids) AS id FROM ({_ID_LISTS}))
+SELECT a.id, coalesce(l.tags, []) AS tags FROM all_ids a LEFT JOIN lists l ON a.id = l.id
+"""
+MERGED_IDENTITY_PROFILES_SQL = f"""
+WITH RECURSIVE {_ID_COMPONENTS_CTE}, {_LEADER_TAGS}
+SELECT c.component, l.tag, CAST(sum(l.weight) AS BIGINT) AS weight
+FROM lead l JOIN comp c ON l.id = c.id GROUP BY c.component, l.tag
+"""
+IDENTITY_COMPONENTS_CAPPED_HUBS_SQL = f"""
+WITH RECURSIVE hubs AS ({HUB_DEVICE_IDS_SQL}),
+ev AS (SELECT row_number() OVER () AS rn, ids FROM ({_ID_LISTS})),
+ex AS (SELECT rn, unnest(ids) AS x, generate_subscripts(ids, 1) AS pos FROM ev),
+kept AS (SELECT * FROM ex WHERE x NOT IN (SELECT id FROM hubs)),
+firsts AS (SELECT rn, arg_min(x, pos) AS f FROM kept GROUP BY rn),
+links AS (SELECT DISTINCT f AS s, x AS d FROM kept JOIN firsts USING (rn)),
+{_REACH_FROM_LINKS}
+SELECT id, component FROM comp
+"""
+
+
 def _graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "graph_vertices"), read_table(spark, data_dir, "graph_edges")
 

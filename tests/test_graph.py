@@ -165,6 +165,9 @@ GRAPH_CASES = [
     (jobs.example_graph_components, jobs.EXAMPLE_GRAPH_COMPONENTS_SQL),
     (jobs.identity_components, jobs.IDENTITY_COMPONENTS_SQL),
     (jobs.component_size_histogram, jobs.COMPONENT_SIZE_HISTOGRAM_SQL),
+    (jobs.identity_vertices, jobs.IDENTITY_VERTICES_SQL),
+    (jobs.merged_identity_profiles, jobs.MERGED_IDENTITY_PROFILES_SQL),
+    (jobs.identity_components_capped_hubs, jobs.IDENTITY_COMPONENTS_CAPPED_HUBS_SQL),
 ]
 
 
