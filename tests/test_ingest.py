@@ -100,3 +100,9 @@ def test_partitioned_store_keeps_text_keys(spark, scratch_dir):
     assert back.columns == ["line_id"] + AD_LOG_COLUMNS
     got = sorted((r["provincename"], r["cityname"]) for r in back.collect())
     assert got == [("", "c"), ("007", "")]
+
+
+def test_typed_log_matches_sql(spark, data_dir, odd_dir):
+    for d in (data_dir, odd_dir):
+        assert assert_same_rows(jobs.ingest_log_partitioned(spark, d), d, jobs.INGEST_LOG_PARTITIONED_SQL) > 0
+        assert assert_same_rows(jobs.ingest_log_compact(spark, d), d, jobs.INGEST_LOG_COMPACT_SQL) > 0
