@@ -86,8 +86,10 @@ def _materialize(df: DataFrame) -> DataFrame:
 def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(big, small) edges where small is the minimum vertex of big's component."""
     e = _materialize(edges)
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
+    for done in range(max_rounds):
+        # A star forest passes a round unchanged, so the first check can wait
+        # until one round has run.
+        if done and _is_star_forest(e):
             return e
         e = _materialize(_small_star(_large_star(e)))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
