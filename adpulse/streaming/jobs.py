@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from adpulse.functions.metrics import COUNT_METRICS, MONEY_METRICS, metric_aggregates, rate_columns
 from adpulse.functions.text import hour_of
@@ -34,6 +35,8 @@ from adpulse.sinks import profile_store
 from adpulse.sources.tables import read_table, table_path
 
 LATENESS = "3 days"
+# Micro-batches between compactions of the streaming profile totals.
+COMPACT_EVERY = 50
 
 STREAM_KPI_BY_APP_SQL = kpi_sql("appname", "appname")
 STREAM_HOURLY_REGION_COUNTS_SQL = """
@@ -143,11 +146,15 @@ def stream_profile_upsert(
     log_path: str | None = None,
     store_path: str | None = None,
     checkpoint_location: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Maintain day ``day`` of the profile store as ad events arrive; returns the store.
 
     Without ``store_path`` a new store is started from the folder's
-    ``profile_snapshots`` table in the checkpoint folder.
+    ``profile_snapshots`` table in the checkpoint folder. Every
+    ``compact_every`` batches the running totals are compacted into one
+    snapshot, so later batches read that snapshot and the few newer changes
+    instead of every earlier batch.
     """
     base = scratch_path(spark, "stream_profile_upsert")
     if store_path is None:
@@ -169,17 +176,44 @@ def stream_profile_upsert(
         .agg(F.count(F.lit(1)).alias("weight"))
     )
 
+    base_path = f"{checkpoint_location}/totals_base"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, totals_path, batch_id)
-        seen = spark.read.parquet(totals_path).where(F.col("batch_id") <= batch_id)
+        seen = _totals_so_far(spark, totals_path, base_path, batch_id)
         users = batch.select("user_id").distinct()
         current = latest_by_batch(seen.join(users, "user_id", "left_semi"), ["user_id", "tag"], ["weight"])
         profile_store.write_day(spark, store_path, current, day)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            snapshot = latest_by_batch(seen, ["user_id", "tag"], ["weight"])
+            (
+                snapshot.withColumn("upto", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("upto")
+                .parquet(base_path)
+            )
 
     _run(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint_location)
     return profile_store.read_store(spark, store_path)
 
 
+def _totals_so_far(spark: SparkSession, totals_path: str, base_path: str, batch_id: int) -> DataFrame:
+    """Per-batch totals up to ``batch_id``: the latest compacted snapshot plus newer changes."""
+    changes = spark.read.parquet(totals_path).where(F.col("batch_id") <= batch_id)
+    try:
+        bases = spark.read.parquet(base_path).where(F.col("upto") <= batch_id)
+    except AnalysisException:
+        return changes
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return changes
+    base = bases.where(F.col("upto") == upto).select(
+        "user_id", "tag", "weight", F.col("upto").alias("batch_id")
+    )
+    return changes.where(F.col("batch_id") > upto).unionByName(base)
+
+
 def tagging_dictionaries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The app dictionary, stop words and area dictionary of a data folder."""
     return {

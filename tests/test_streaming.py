@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from adpulse.plans import profiles, reports
@@ -54,7 +56,8 @@ def test_stream_hourly_counts(spark, small_dir, scratch_dir):
     assert_same_rows(result, small_dir, HOURLY_SQL)
 
 
-def test_stream_profile_upsert_matches_batch_write(spark, small_dir, scratch_dir):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_stream_profile_upsert_matches_batch_write(spark, small_dir, scratch_dir, compact_every):
     store = os.path.join(scratch_dir, "store")
     seed = spark.read.parquet(os.path.join(small_dir, "profile_snapshots.parquet"))
     seed.write.partitionBy("snapshot_date").parquet(store)
@@ -63,7 +66,7 @@ def test_stream_profile_upsert_matches_batch_write(spark, small_dir, scratch_dir
     for add in _split_log(spark, small_dir, src):
         add()
         result = jobs.stream_profile_upsert(spark, small_dir, log_path=src + "/*", store_path=store,
-                                            checkpoint_location=ckpt)
+                                            checkpoint_location=ckpt, compact_every=compact_every)
     assert _rows(result) == _rows(profiles.profile_snapshot_write(spark, small_dir))
 
 
