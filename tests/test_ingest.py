@@ -106,3 +106,16 @@ def test_typed_log_matches_sql(spark, data_dir, odd_dir):
     for d in (data_dir, odd_dir):
         assert assert_same_rows(jobs.ingest_log_partitioned(spark, d), d, jobs.INGEST_LOG_PARTITIONED_SQL) > 0
         assert assert_same_rows(jobs.ingest_log_compact(spark, d), d, jobs.INGEST_LOG_COMPACT_SQL) > 0
+
+
+def test_ingest_text_files_job(spark, scratch_dir):
+    good = _line(_good_fields())
+    raw = os.path.join(scratch_dir, "raw")
+    os.makedirs(raw)
+    # Made-up raw log files for this test, one compressed and one plain.
+    with bz2.open(os.path.join(raw, "a.log.bz2"), "wt", encoding="utf-8") as fh:
+        fh.write(good + "\n# comment\n")
+    with open(os.path.join(raw, "b.log"), "w", encoding="utf-8") as fh:
+        fh.write(good + "\n" + good + "\n")
+    out = jobs.ingest_text_files(spark, raw, os.path.join(scratch_dir, "log"), partitioned=False)
+    assert out.count() == 3 and out.select("source_file").distinct().count() == 2
