@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.scratch import stored
 from adpulse.llm.words import Rolling, join_texts, mix, small_batches, split_words, windows_within
 from adpulse.operators.graph import connected_components
-from adpulse.session import scratch_path
 
 SLICE_BYTES = 2 << 20
 TOKENS = 64
@@ -188,25 +188,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: i
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    stored = scratch_path(spark, "shingle-tokens")
-    docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_sum long, set_xor long, tokens binary").write.parquet(stored)
-    described = spark.read.parquet(stored)
+    described = stored(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_sum long, set_xor long, tokens binary"), "shingle-tokens")
     same = ["n_shingles", "set_sum", "set_xor"]
     linkable = described.where("doc_id is not null and n_shingles > 0")
     firsts = linkable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
     tokens = linkable.join(firsts, ["doc_id", *same], "left_semi").select("doc_id", "tokens").dropDuplicates(["doc_id"])
-    tokens = _stored(tokens, "distinct-tokens")
+    tokens = stored(tokens, "distinct-tokens")
 
     reached = tokens.mapInArrow(_branch(trees, depth), "leaf long, doc_id long")
     roots = reached.groupBy("leaf").agg(F.min("doc_id").alias("root"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = _stored(reached.join(roots, "leaf"), "leaf-members")
+    members = stored(reached.join(roots, "leaf"), "leaf-members")
     least = int(TOKENS * (percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / TOKENS) ** 0.5))
 
     stars = members.where("doc_id != root").select("root", "doc_id").distinct()
     stars = stars.join(tokens, "doc_id").join(tokens.select(F.col("doc_id").alias("root"), F.col("tokens").alias("root_tokens")), "root")
-    stars = _stored(stars.mapInArrow(_alike(least), "root long, doc_id long"), "star-pairs")
-    links = _stored(_confirm(docs, stars, width, percent), "star-links")
-    labels = _stored(connected_components(None, links, "root", "doc_id"), "first-components")
+    stars = stored(stars.mapInArrow(_alike(least), "root long, doc_id long"), "star-pairs")
+    links = stored(_confirm(docs, stars, width, percent), "star-links")
+    labels = stored(connected_components(None, links, "root", "doc_id"), "first-components")
 
     named = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = named.groupBy("leaf").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("leaf")
@@ -223,26 +221,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: i
         .distinct()
         .join(stars, ["root", "doc_id"], "left_anti")
     )
-    pairs = _stored(pairs, "cross-pairs")
+    pairs = stored(pairs, "cross-pairs")
     if not pairs.isEmpty():
-        links = _stored(links.unionByName(_confirm(docs, pairs, width, percent)), "all-links")
-        labels = _stored(connected_components(None, links, "root", "doc_id"), "components")
+        links = stored(links.unionByName(_confirm(docs, pairs, width, percent)), "all-links")
+        labels = stored(connected_components(None, links, "root", "doc_id"), "components")
 
     # Components by set, stored before the join, so that a set that very many documents share can be split over tasks.
     sets = firsts.join(labels, firsts["doc_id"] == labels["id"], "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
-    sets = _stored(sets, "set-components")
+    sets = stored(sets, "set-components")
     found = described.drop("tokens").join(sets, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _stored(frame: DataFrame, label: str) -> DataFrame:
-    """``frame`` written to shared scratch and read back, so that later steps neither repeat nor lose it."""
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` at 85 percent of five-word shingles; see ``near_duplicates``."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

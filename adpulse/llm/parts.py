@@ -14,6 +14,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def ordered(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """A part's rows in an order that any rerun repeats, and each row's rank by ``doc_id`` (equal ids share one)."""
     ids = table["doc_id"].fill_null(LAST_ID).to_numpy()
     if len(np.unique(ids)) < len(ids):
-        table = table.take(pa.compute.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
+        table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
     else:
         table = table.take(pa.array(np.argsort(ids)))
     ids = table["doc_id"].fill_null(LAST_ID).to_numpy()

@@ -1,0 +1,14 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from adpulse.session import scratch_path
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written to shared scratch and read back, so that later steps neither repeat nor lose it."""
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

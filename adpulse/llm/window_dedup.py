@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm.parts import BLOCKS, cut_into_parts, key_blocks, key_holders, ordered, read_holders
-from adpulse.llm.words import join_texts, split_words, text_slices, windows_within
+from adpulse.llm.words import covered, join_texts, split_words, text_slices, windows_within
 
 SLICE_BYTES = 2 << 20
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
@@ -28,14 +28,6 @@ def _windows(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.concatenate(keys), np.concatenate(at), np.concatenate(counts)
 
 
-def _covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
-    """Which of ``size`` items lie in a run of ``width`` that begins at one of ``starts``."""
-    edge = np.zeros(size + width + 1, np.int8)
-    edge[starts] += 1
-    edge[starts + width] -= 1
-    return np.cumsum(edge, dtype=np.int32)[:size] > 0
-
-
 def _kept_texts(column: pa.ChunkedArray, removed: np.ndarray) -> list[bytes]:
     """Each text's words that are not ``removed``, joined by one space."""
     out, before = [], 0
@@ -80,7 +72,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, part_bytes: int =
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         earlier, _ = read_holders(answers)
         again = earlier[which] | (owner[first][which] < owner) if len(at) else np.zeros(0, bool)
-        removed = _covered(int(counts.sum()), at[again], width)
+        removed = covered(int(counts.sum()), at[again], width)
         gone = np.bincount(np.repeat(np.arange(len(counts)), counts)[removed], minlength=len(counts))
         kept = _kept_texts(table["text"], removed)
         return pa.table(

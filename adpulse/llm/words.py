@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 _RADIX = 0x9E3779B97F4A7C15
@@ -134,13 +135,19 @@ def windows_within(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
     return mix(keys[at]), at
 
 
+def covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
+    """Which of ``size`` items lie in a run of ``width`` that begins at one of the distinct ``starts``."""
+    edge = np.zeros(size + width + 1, np.int8)
+    edge[starts] += 1
+    edge[starts + width] -= 1
+    return np.cumsum(edge, dtype=np.int32)[:size] > 0
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int) -> Iterator[tuple[int, int]]:
     """Row ranges that hold about ``most_bytes`` of text each; a longer text stands alone."""
     sizes = np.zeros(len(column), np.int64)
     at = 0
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
-        import pyarrow.compute as pc
-
         sizes[at : at + len(chunk)] = pc.fill_null(pc.binary_length(chunk), 0).to_numpy(zero_copy_only=False)
         at += len(chunk)
     total = np.cumsum(sizes)
