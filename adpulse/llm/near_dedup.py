@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.scratch import stored
-from adpulse.llm.words import Rolling, join_texts, mix, small_batches, split_words, windows_within
+from adpulse.llm.words import Rolling, distinct, join_texts, mix, small_batches, split_words, windows_within
 from adpulse.operators.graph import connected_components
 
 SLICE_BYTES = 2 << 20
@@ -137,7 +137,7 @@ def _confirm(docs: DataFrame, pairs: DataFrame, width: int, percent: int, at_onc
                 if member == root:
                     at, own = (root, group), keys
                 elif at == (root, group):
-                    common = len(own) + len(keys) - len(np.unique(np.concatenate([own, keys])))
+                    common = len(own) + len(keys) - len(distinct(np.concatenate([own, keys])))
                     if 100 * common >= percent * (len(own) + len(keys) - common):
                         found.append((root, member))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["root", "doc_id"])

@@ -58,7 +58,7 @@ def fit_votes(votes: np.ndarray, weights: np.ndarray, rounds: int = 100) -> tupl
     return chances, prior
 
 
-def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, least: float = 0.2) -> DataFrame:
     """Judge each text by the posterior probability that it is good, given the votes of ``RULES``.
 
     Returns (doc_id, the counts of ``text_stats``, base_failed, quality, kept), one row for each input row. Texts

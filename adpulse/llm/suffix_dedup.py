@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm.parts import BLOCKS, buckets_of, cut_into_parts, key_blocks, key_holders, ordered, read_holders
-from adpulse.llm.words import Rolling, join_texts, letter_values, mix, text_slices
+from adpulse.llm.words import Rolling, distinct, join_texts, letter_values, mix, text_slices
 
 SLICE_BYTES = 1 << 20
 GRAM = 16
@@ -162,8 +162,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, part_bytes: int = 12
     parts, n = cut_into_parts(docs, part_bytes)
 
     def send_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found = [np.unique(x[3]) for x in _anchors(table, width)]
-        return key_blocks(key[0].as_py(), np.unique(np.concatenate(found or [np.zeros(0, np.uint64)])), n)
+        found = [distinct(x[3]) for x in _anchors(table, width)]
+        return key_blocks(key[0].as_py(), distinct(np.concatenate(found or [np.zeros(0, np.uint64)])), n)
 
     def send_segments(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         part = key[0].as_py()

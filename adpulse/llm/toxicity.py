@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.words import join_texts, small_batches, split_words
+from adpulse.llm.words import distinct, join_texts, small_batches, split_words
 
 SLICE_BYTES = 2 << 20
 SPACE_BITS = 18
@@ -38,7 +38,7 @@ class FactorizationMachine:
     def score(self, terms: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
         """The probability of each of ``n`` texts, whose terms are given, to be toxic."""
         place = self.place[terms]
-        pair = np.unique(text[place >= 0].astype(np.int64) * max(len(self.terms), 1) + place[place >= 0])
+        pair = distinct(text[place >= 0].astype(np.int64) * max(len(self.terms), 1) + place[place >= 0])
         row, term = np.divmod(pair, max(len(self.terms), 1))
         total = self.bias + np.bincount(row, self.weights[term], n)
         for v in self.vectors.T:
@@ -46,7 +46,7 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit_machine(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 512, factors: int = 4, rounds: int = 400, seed: int = 5) -> FactorizationMachine:
+def fit_machine(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 512, factors: int = 4, rounds: int = 2000, seed: int = 5) -> FactorizationMachine:
     """Fit to texts given as arrays of distinct hashed terms.
 
     Only terms whose presence and label go together beyond chance take part (chi-squared
@@ -68,6 +68,9 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 5
     x = np.zeros((n, len(chosen)))
     at = place[flat]
     x[owner[at >= 0], at[at >= 0]] = 1
+    # Texts with the same chosen terms count as one row: their number, and how many of them are toxic.
+    x, which = np.unique(x, axis=0, return_inverse=True)
+    times, toxic = np.bincount(which.ravel()) / n, np.bincount(which.ravel(), labels) / n
     rng = np.random.default_rng(seed)
     values = [np.array([np.log(bad / (n - bad))]), np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), factors))]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
@@ -75,12 +78,12 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 5
         bias, w, v = values
         inner = x @ v
         total = bias + x @ w + 0.5 * (inner**2 - x @ v**2).sum(1)
-        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels) / n
-        slopes = [np.array([error.sum()]), x.T @ error + 1e-5 * w, x.T @ (error[:, None] * inner) - (x.T @ error)[:, None] * v + 1e-4 * v]
+        error = times / (1 + np.exp(-np.clip(total, -30, 30))) - toxic
+        slopes = [np.array([error.sum()]), x.T @ error + 1e-6 * w, x.T @ (error[:, None] * inner) - (x.T @ error)[:, None] * v + 1e-5 * v]
         for i, slope in enumerate(slopes):
             first[i] = 0.9 * first[i] + 0.1 * slope
             second[i] = 0.99 * second[i] + 0.01 * slope**2
-            values[i] = values[i] - 0.1 * (first[i] / (1 - 0.9**k)) / (np.sqrt(second[i] / (1 - 0.99**k)) + 1e-9)
+            values[i] = values[i] - 0.05 * (first[i] / (1 - 0.9**k)) / (np.sqrt(second[i] / (1 - 0.99**k)) + 1e-9)
     return FactorizationMachine(chosen, float(values[0][0]), values[1], values[2])
 
 
@@ -100,7 +103,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, SLICE_BYTES):
             terms, text = hashed_terms(batch.column("text"))
-            pairs = np.unique(text.astype(np.int64) << SPACE_BITS | terms)
+            pairs = distinct(text.astype(np.int64) << SPACE_BITS | terms)
             ends = np.searchsorted(pairs >> SPACE_BITS, np.arange(batch.num_rows + 1))
             terms = (pairs & ((1 << SPACE_BITS) - 1)).astype(np.int32)
             packed = [terms[a:b].tobytes() for a, b in zip(ends, ends[1:])]

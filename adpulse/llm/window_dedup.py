@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm.parts import BLOCKS, cut_into_parts, key_blocks, key_holders, ordered, read_holders
-from adpulse.llm.words import covered, join_texts, split_words, text_slices, windows_within
+from adpulse.llm.words import covered, distinct, join_texts, split_words, text_slices, windows_within
 
 SLICE_BYTES = 2 << 20
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
@@ -63,7 +63,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, part_bytes: int =
     parts, n = cut_into_parts(docs, part_bytes)
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return key_blocks(key[0].as_py(), np.unique(_windows(table, width)[0]), n)
+        return key_blocks(key[0].as_py(), distinct(_windows(table, width)[0]), n)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table, rank = ordered(table)

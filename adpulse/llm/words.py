@@ -44,6 +44,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(32))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The different values of ``x`` in order; by sorting, which is faster here than numpy's hashing."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])[: len(x)]]
+
+
 class Rolling:
     """Polynomial (Rabin-Karp) hashes of any stretch of a sequence of 64-bit values."""
 
