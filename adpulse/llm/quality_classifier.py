@@ -97,6 +97,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Col
     )
 
 
+def keep_accepted(docs: DataFrame, labels: DataFrame, site: Column, section: Column) -> DataFrame:
+    """``docs`` without the rows that ``score_quality`` rejects. All columns stay."""
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    scored = score_quality(docs.select("doc_id", key.alias("_key"), site.alias("_of_site"), section.alias("_of_section"), "text"), labels, F.col("_of_site"), F.col("_of_section"))
+    rejected = stored(scored.where("not accepted").select(F.col("doc_id").alias("_id"), "_key").distinct(), "rejected")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]) & (key == rejected["_key"]), "left_anti")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of ``documents``, with their source as the site and the language as its section; see ``score_quality``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
