@@ -138,7 +138,8 @@ def _anchors(table: pa.Table, width: int):
         at = np.arange(len(row)) + np.repeat(texts.first - np.cumsum(count) + count, count)
         keys = least[at]
         new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (row[1:] != row[:-1]))) if len(at) else at
-        yield texts, rolling, low, keys[new], at[new], at[np.append(new[1:], len(at))[: len(new)] - 1], row[new]
+        # Least hashes are small numbers; mixed again, they spread evenly over the buckets.
+        yield texts, rolling, low, mix(keys[new]), at[new], at[np.append(new[1:], len(at))[: len(new)] - 1], row[new]
 
 
 def _bytes(values: np.ndarray, kind: type) -> bytes:
