@@ -43,6 +43,8 @@ def _ends_inside(keys: np.ndarray) -> np.ndarray:
 def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``codes`` with their suffixes in order of at least ``depth`` letters, by two-stage sorting.
 
+    Positions with fewer than ``depth`` letters left in their segment are left out, unless others need them.
+
     ``codes`` are letters from 1 to 256 in segments that a 0 ends; order counts up to that 0. Suffixes
     smaller than their successors are sorted directly. Each other suffix is then placed by a scan of
     the buckets of first letters: its successor's place gives its own.
@@ -53,7 +55,15 @@ def suffix_order(codes: np.ndarray, depth: int) -> np.ndarray:
     smaller = codes[turn] < np.append(codes, 1 << 9)[turn + 1]
     keys = _keys(codes)
 
-    at = np.flatnonzero(smaller)
+    # A suffix is placed by its successor, so a segment's order ends with the first smaller one from its last whole window on.
+    direct_ones = np.flatnonzero(smaller)
+    ends = np.flatnonzero(codes == 0)
+    starts = np.append(0, ends[:-1] + 1)
+    stops = direct_ones[np.searchsorted(direct_ones, np.maximum(ends - depth, starts))]
+    wanted = np.zeros(n + 1, np.int8)
+    wanted[starts] += 1
+    np.add.at(wanted, stops + 1, -1)
+    at = np.flatnonzero(smaller & (np.cumsum(wanted, dtype=np.int8)[:-1] > 0))
     at = at[np.argsort(keys[at], kind="stable")]
     level = keys[at]
     fresh = np.append(True, level[1:] != level[:-1])
