@@ -174,7 +174,7 @@ def _across(least: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: int = 3, depth: int = 4, block: int = 256) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: int = 3, depth: int = 4, block: int = 1024) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns (doc_id, n_shingles, component_id, kept), one row for each input row: component_id is the smallest id

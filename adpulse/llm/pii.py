@@ -136,8 +136,8 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     spans = find_personal_data(docs).where("size(spans) > 0").select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_key"), "spans").dropDuplicates(["_id", "_key"])
     spans = stored(spans.withColumnRenamed("spans", "_spans"), "spans-to-redact")
     own = (F.coalesce(docs["doc_id"].cast("long"), F.lit(-1)) == spans["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == spans["_key"])
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_spans")))
-    return docs.join(spans, own, "left").withColumn("text", text).select(*docs.columns)
+    text = F.when(spans["_spans"].isNull(), docs["text"]).otherwise(redact(docs["text"], spans["_spans"]))
+    return docs.join(spans, own, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

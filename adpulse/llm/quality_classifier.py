@@ -51,23 +51,26 @@ def _strength(groups: DataFrame, mean: float) -> float:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Column, least: float = 0.5, most_labels: int = 50_000) -> DataFrame:
-    """The columns of ``docs`` but its text, with (text_quality, site_quality, section_quality, quality, accepted).
+    """(doc_id, text_key, site, section, text_quality, site_quality, section_quality, quality, accepted), one row for each input row.
+
+    text_key is a hash of the text. Other columns are ignored.
 
     ``labels`` has (doc_id, quality 0 or 1). The classifier is fitted on at most ``most_labels`` labelled documents, picked by
     hash; evidence for sites and sections comes from all documents. Null sites or sections form a group of their own. A
     null text counts as empty. Rows with a null or contradictory label are not learnt from; without two kinds of label every
     text gets the evidence 0.5.
     """
-    keep = [c for c in docs.columns if c != "text"]
-    clash = set(keep) & {"_site", "_section"}
-    if clash:
-        raise ValueError(f"columns with reserved names: {clash}")
-    stats = text_stats(docs.withColumns({"_site": F.coalesce(site.cast("string"), F.lit("")), "_section": F.coalesce(section.cast("string"), F.lit(""))}).select(F.struct(*keep).alias("row"), "_site", "_section", "text"), ["row", "_site", "_section"])
-    stats = stored(stats.select("row", "_site", "_section", F.array(*_features()).alias("features")), "quality-features")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    named = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
+        F.coalesce(site.cast("string"), F.lit("")).alias("site"), F.coalesce(section.cast("string"), F.lit("")).alias("section"), text.alias("text"),
+    )
+    row = ["doc_id", "text_key", "site", "section"]
+    stats = stored(text_stats(named, row).select(*row, F.array(*_features()).alias("features")), "quality-features")
 
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
-    sample = stats.select(F.col("row.doc_id").alias("doc_id"), "features").join(chosen, "doc_id").select("features", "label").toPandas()
+    sample = stats.select("doc_id", "features").join(chosen, "doc_id").select("features", "label").toPandas()
     if sample["label"].nunique() == 2:
         weights = fit_logistic(np.stack(sample["features"].to_list()), sample["label"].to_numpy(float))
         weights = [float(w) for w in weights]
@@ -76,33 +79,33 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Col
     odds = F.lit(weights[-1])
     for i, w in enumerate(weights[:-1]):
         odds = odds + F.col("features")[i] * w
-    scored = stats.select("row", "_site", "_section", (1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(12.0)), F.lit(-12.0))))).alias("text_quality"))
+    scored = stats.select(*row, (1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(12.0)), F.lit(-12.0))))).alias("text_quality"))
 
-    sections = stored(scored.groupBy("_site", "_section").agg(F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("good")), "section-evidence")
-    sites = stored(sections.groupBy("_site").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "site-evidence")
+    sections = stored(scored.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("good")), "section-evidence")
+    sites = stored(sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "site-evidence")
     total = sites.agg(F.sum("good") / F.sum("n")).first()[0]
     mean = 0.5 if total is None else min(max(float(total), 1e-6), 1 - 1e-6)
     of_site, of_section = _strength(sites, mean), _strength(sections, mean)
-    sites = sites.select("_site", ((F.col("good") + of_site * mean) / (F.col("n") + of_site)).alias("site_quality"))
-    priors = sections.join(sites, "_site").select("_site", "_section", "site_quality", ((F.col("good") + of_section * F.col("site_quality")) / (F.col("n") + of_section)).alias("section_quality"))
+    sites = sites.select("site", ((F.col("good") + of_site * mean) / (F.col("n") + of_site)).alias("site_quality"))
+    priors = sections.join(sites, "site").select("site", "section", "site_quality", ((F.col("good") + of_section * F.col("site_quality")) / (F.col("n") + of_section)).alias("section_quality"))
     # Stored before the join, so that a site with very many documents can be split over tasks.
     priors = stored(priors, "section-priors")
     log_odds = lambda p: F.log(p / (1 - p))
     inside = F.greatest(F.least(F.col("section_quality"), F.lit(1 - 1e-6)), F.lit(1e-6))
     evidence = log_odds(F.col("text_quality")) + log_odds(inside) - log_odds(F.lit(mean))
     return (
-        scored.join(priors, ["_site", "_section"])
-        .select("row.*", "text_quality", "site_quality", "section_quality", (1 / (1 + F.exp(-evidence))).alias("quality"))
+        scored.join(priors, ["site", "section"])
+        .select(*row, "text_quality", "site_quality", "section_quality", (1 / (1 + F.exp(-evidence))).alias("quality"))
         .withColumn("accepted", F.col("quality") >= least)
     )
 
 
 def keep_accepted(docs: DataFrame, labels: DataFrame, site: Column, section: Column) -> DataFrame:
     """``docs`` without the rows that ``score_quality`` rejects. All columns stay."""
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    scored = score_quality(docs.select("doc_id", key.alias("_key"), site.alias("_of_site"), section.alias("_of_section"), "text"), labels, F.col("_of_site"), F.col("_of_section"))
-    rejected = stored(scored.where("not accepted").select(F.col("doc_id").alias("_id"), "_key").distinct(), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]) & (key == rejected["_key"]), "left_anti")
+    scored = score_quality(docs, labels, site, section)
+    rejected = stored(scored.where("not accepted").select("doc_id", "text_key").distinct(), "rejected")
+    key = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    return docs.join(rejected, docs["doc_id"].cast("long").eqNullSafe(rejected["doc_id"]) & (key == rejected["text_key"]), "left_anti")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

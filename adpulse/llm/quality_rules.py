@@ -12,26 +12,23 @@ from adpulse.llm.scratch import stored
 from adpulse.llm.text_stats import text_stats
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-#: Each rule's share, the value up to which it votes good, and the value from which it votes bad. Between them it abstains.
+#: Each rule's share as two counts, the value up to which it votes good, and the value from which it votes bad. Between them it abstains.
 #: Where good is the larger value, a high share is good.
-RULES: dict[str, tuple[Column, float, float]] = {
-    "symbols": (_share("n_symbols", "n_words"), 0.05, 0.2),
-    "marked_words": (_share("n_marked_words", "n_words"), 0.03, 0.15),
-    "repeated_words": (_share("n_repeat_words", "n_words"), 0.05, 0.2),
-    "repeated_lines": (_share("n_dup_lines", "n_lines"), 0.1, 0.3),
-    "capitals": (_share("n_upper", "n_letters"), 0.08, 0.3),
-    "short_words": (_share("n_short_words", "n_words"), 0.2, 0.12),
-    "ended_lines": (_share("n_ended_lines", "n_lines"), 0.95, 0.7),
-    "distinct_words": (_share("n_distinct_words", "n_words"), 0.5, 0.25),
+RULES: dict[str, tuple[str, str, float, float]] = {
+    "symbols": ("n_symbols", "n_words", 0.05, 0.2),
+    "marked_words": ("n_marked_words", "n_words", 0.03, 0.15),
+    "repeated_words": ("n_repeat_words", "n_words", 0.05, 0.2),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.1, 0.3),
+    "capitals": ("n_upper", "n_letters", 0.08, 0.3),
+    "short_words": ("n_short_words", "n_words", 0.2, 0.12),
+    "ended_lines": ("n_ended_lines", "n_lines", 0.95, 0.7),
+    "distinct_words": ("n_distinct_words", "n_words", 0.5, 0.25),
 }
 
 
-def _vote(share: Column, good: float, bad: float) -> Column:
+def _vote(part: str, whole: str, good: float, bad: float) -> Column:
     """1 for good, 0 for bad, 2 for no vote."""
+    share = F.col(part) / F.greatest(F.col(whole), F.lit(1))
     is_good, is_bad = (share <= good, share >= bad) if good < bad else (share >= good, share <= bad)
     return F.when(is_good, 1).when(is_bad, 0).otherwise(2)
 
