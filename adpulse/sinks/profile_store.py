@@ -23,7 +23,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The store at ``path``, or an empty store when it does not exist yet."""
     try:
         return spark.read.schema(STORE_SCHEMA).parquet(path).select("user_id", "snapshot_date", "tags")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], STORE_SCHEMA)
 
 

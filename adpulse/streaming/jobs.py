@@ -1,16 +1,13 @@
 """Streaming versions of the app report, hourly regional counts and the profile store.
 
-Each job reads the ad log as a Parquet file stream, keeps its aggregates in
-Spark's state store and writes through ``foreachBatch`` with an idempotent
-sink, so a restart from the checkpoint location replays at most the last
-micro-batch and never counts a row twice:
+Each job reads the ad log as a Parquet file stream and writes through
+``foreachBatch`` with an idempotent sink, so a restart from the checkpoint
+location replays at most the last micro-batch and never counts a row twice:
 
 * the app report runs in complete mode and overwrites the (small) report;
-* hourly counts run in update mode with an event-time watermark; each batch's
-  changed rows are written under their batch id and the latest batch wins;
-* profiles run in update mode on (user_id, tag) totals; each batch's changed
-  totals are kept under their batch id, and the changed users' full tag
-  strings are upserted into the store's run day.
+* hourly counts and profile weights are aggregated for each micro-batch and
+  written under its batch id; readers sum those parts. No state grows
+  between batches and no row is too late to count.
 
 Calling a job processes everything available (``availableNow``) and returns
 the current result; call it again after new files arrive.
@@ -29,12 +26,12 @@ from adpulse.functions.text import hour_of
 from adpulse.operators import tagging
 from adpulse.plans.kpi_sql import kpi_sql
 from adpulse.plans.tagging import app_dict, stopwords
-from adpulse.schema import AD_LOG_SCHEMA
+from adpulse.schema import AD_LOG_SCHEMA, DEVICE_ID_COLUMNS
 from adpulse.session import scratch_path
 from adpulse.sinks import profile_store
 from adpulse.sources.tables import read_table, table_path
 
-LATENESS = "3 days"
+TOTALS = "user_id string, tag string, weight long, batch_id long"
 # Micro-batches between compactions of the streaming profile totals.
 COMPACT_EVERY = 50
 
@@ -95,12 +92,6 @@ def stream_kpi_by_app(
     return spark.read.parquet(output_path)
 
 
-def latest_by_batch(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key, the values written by the latest batch."""
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -117,26 +108,18 @@ def stream_hourly_region_counts(
     log_path: str | None = None,
     output_path: str | None = None,
     checkpoint_location: str | None = None,
-    lateness: str = LATENESS,
 ) -> DataFrame:
-    """Event-time hourly counts per province; rows up to ``lateness`` late still count."""
+    """Event-time hourly counts per province; every row counts, however late it comes."""
     output_path, checkpoint_location = _locations(spark, "stream_hourly_region_counts", output_path, checkpoint_location)
-    events = read_log_stream(spark, log_path or table_path(data_dir, "ad_log"))
-    hourly = (
-        events.select(hour_of(F.col("requestdate")).alias("hour"), "provincename")
-        .where(F.col("hour").isNotNull())
-        .withColumn("event_time", F.to_timestamp("hour"))
-        .withWatermark("event_time", lateness)
-        .groupBy("event_time", "hour", "provincename")
-        .agg(F.count(F.lit(1)).alias("ct"))
-        .select("hour", "provincename", "ct")
-    )
+    events = read_log_stream(spark, log_path or table_path(data_dir, "ad_log")).select("requestdate", "provincename")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output_path, batch_id)
+        hours = batch.select(hour_of(F.col("requestdate")).alias("hour"), "provincename").where(F.col("hour").isNotNull())
+        _write_batch(hours.groupBy("hour", "provincename").agg(F.count(F.lit(1)).alias("ct")), output_path, batch_id)
 
-    _run(hourly.writeStream.outputMode("update").foreachBatch(publish), checkpoint_location)
-    return latest_by_batch(spark.read.parquet(output_path), ["hour", "provincename"], ["ct"])
+    _run(events.writeStream.foreachBatch(publish), checkpoint_location)
+    parts = spark.read.schema("hour string, provincename string, ct long").parquet(output_path)
+    return parts.groupBy("hour", "provincename").agg(F.sum("ct").alias("ct"))
 
 
 def stream_profile_upsert(
@@ -165,27 +148,21 @@ def stream_profile_upsert(
     totals_path = f"{checkpoint_location}/totals"
 
     side = tagging_dictionaries(spark, data_dir)
-    if tagging.small_stopword_list(side["stopwords"]) is None:
-        raise ValueError("the stop-word list is too large to inline in a streaming job")
     log = read_log_stream(spark, log_path or table_path(data_dir, "ad_log"))
-    events = tagging.identified_events(log, "user_id")
-    tagged = tagging.with_tags(events, side["apps"], side["stopwords"], side["areas"])
-    totals = (
-        tagged.select("user_id", F.explode("tags").alias("tag"))
-        .groupBy("user_id", "tag")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+    log = log.select(*tagging.TAG_INPUTS, "long", "lat", *DEVICE_ID_COLUMNS)
 
     base_path = f"{checkpoint_location}/totals_base"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, totals_path, batch_id)
+        events = tagging.identified_events(batch, "user_id")
+        tagged = tagging.with_tags(events, side["apps"], side["stopwords"], side["areas"])
+        weights = tagged.select("user_id", F.explode("tags").alias("tag")).groupBy("user_id", "tag")
+        _write_batch(weights.agg(F.count(F.lit(1)).alias("weight")), totals_path, batch_id)
         seen = _totals_so_far(spark, totals_path, base_path, batch_id)
-        users = batch.select("user_id").distinct()
-        current = latest_by_batch(seen.join(users, "user_id", "left_semi"), ["user_id", "tag"], ["weight"])
-        profile_store.write_day(spark, store_path, current, day)
+        users = spark.read.schema(TOTALS).parquet(totals_path).where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        profile_store.write_day(spark, store_path, _summed(seen.join(users, "user_id", "left_semi")), day)
         if compact_every and batch_id % compact_every == compact_every - 1:
-            snapshot = latest_by_batch(seen, ["user_id", "tag"], ["weight"])
+            snapshot = _summed(seen)
             (
                 snapshot.withColumn("upto", F.lit(batch_id).cast("long"))
                 .write.mode("overwrite")
@@ -194,16 +171,22 @@ def stream_profile_upsert(
                 .parquet(base_path)
             )
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint_location)
+    _run(log.writeStream.foreachBatch(publish), checkpoint_location)
     return profile_store.read_store(spark, store_path)
 
 
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
+
+
 def _totals_so_far(spark: SparkSession, totals_path: str, base_path: str, batch_id: int) -> DataFrame:
     """Per-batch totals up to ``batch_id``: the latest compacted snapshot plus newer changes."""
-    changes = spark.read.parquet(totals_path).where(F.col("batch_id") <= batch_id)
+    changes = spark.read.schema(TOTALS).parquet(totals_path).where(F.col("batch_id") <= batch_id)
     try:
         bases = spark.read.parquet(base_path).where(F.col("upto") <= batch_id)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return changes
     upto = bases.agg(F.max("upto")).first()[0]
     if upto is None:

@@ -51,7 +51,7 @@ def test_stream_hourly_counts(spark, small_dir, scratch_dir):
     for add in _split_log(spark, small_dir, src):
         add()
         result = jobs.stream_hourly_region_counts(
-            spark, small_dir, log_path=src + "/*", output_path=out, checkpoint_location=ckpt, lateness="30 days"
+            spark, small_dir, log_path=src + "/*", output_path=out, checkpoint_location=ckpt
         )
     assert_same_rows(result, small_dir, HOURLY_SQL)
 
@@ -74,3 +74,16 @@ def test_streams_on_odd_rows(spark, odd_dir):
     assert_same_rows(jobs.stream_kpi_by_app(spark, odd_dir), odd_dir, reports.KPI_BY_APP_SQL)
     assert_same_rows(jobs.stream_hourly_region_counts(spark, odd_dir), odd_dir, HOURLY_SQL)
     assert_same_rows(jobs.stream_profile_upsert(spark, odd_dir), odd_dir, profiles.PROFILE_SNAPSHOT_WRITE_SQL)
+
+
+def test_very_late_rows_and_impossible_dates_count(spark, scratch_dir):
+    from adpulse.schema import AD_LOG_SCHEMA
+
+    src, out, ckpt = (os.path.join(scratch_dir, d) for d in ("late", "late-out", "late-ckpt"))
+    empty = {f.name: None for f in AD_LOG_SCHEMA.fields}
+    for times in (["2026-06-07 10:00:01"] * 3, ["2026-06-01 10:00:00", "2026-02-30 10:00:00", "2026-06-07 10:59:59", ""]):
+        rows = [tuple((empty | {"requestdate": t, "provincename": "p"}).values()) for t in times]
+        spark.createDataFrame(rows, AD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        result = jobs.stream_hourly_region_counts(spark, "", log_path=src + "/*", output_path=out, checkpoint_location=ckpt)
+    counts = {r["hour"]: r["ct"] for r in result.collect()}
+    assert counts == {"2026-06-07 10:00:00": 4, "2026-06-01 10:00:00": 1, "2026-02-30 10:00:00": 1}
