@@ -11,8 +11,8 @@ and rewires it towards each component's smallest vertex:
 
 Both steps are a ``groupBy().agg(min)`` per vertex joined back to the
 edges, so a hub vertex never has its neighbour list collected: its minimum
-is a partial aggregate and its edges are split across tasks by AQE's skew
-handling when the join shuffles. The process stops when the edges form a
+is a partial aggregate, and the few vertices with a large share of all edges
+are joined by broadcast, so their edges are never gathered in one task. The process stops when the edges form a
 star per component (every vertex points at its component's minimum); it
 needs O(log^2 n) rounds, against one round per hop for label propagation.
 Each round's edges are checkpointed to the session's checkpoint folder, so
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from adpulse.session import checkpoint_root
 
-MAX_ROUNDS = 200
+# A vertex with more than this share of all edge ends is joined by broadcast; there are at most 1 / share of them.
+HOT_SHARE = 0.001
 
 
 def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -40,25 +41,32 @@ def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     return e.select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_minimum(edges: DataFrame, minima: DataFrame, key: str, hot_degree: int) -> DataFrame:
+    """``edges`` joined with the minimum of their ``key`` vertex; edges of hot vertices stay where they are."""
+    hot = F.broadcast(minima.where(F.col("degree") > hot_degree))
+    rest = edges.join(hot.select(key), key, "left_anti").join(minima.where(F.col("degree") <= hot_degree), key)
+    return edges.join(hot, key).unionByName(rest)
+
+
+def _large_star(e: DataFrame, hot_degree: int) -> DataFrame:
     both = e.select(F.col("big").alias("node"), F.col("small").alias("nbr")).unionByName(
         e.select(F.col("small").alias("node"), F.col("big").alias("nbr"))
     )
-    mins = both.groupBy("node").agg(F.min("nbr").alias("m")).select(
-        "node", F.least("node", "m").alias("m")
+    mins = both.groupBy("node").agg(F.min("nbr").alias("m"), F.count(F.lit(1)).alias("degree")).select(
+        "node", F.least("node", "m").alias("m"), "degree"
     )
     return (
-        both.join(mins, "node")
+        _with_minimum(both, mins, "node", hot_degree)
         .where(F.col("nbr") > F.col("node"))
         .select(F.col("nbr").alias("big"), F.col("m").alias("small"))
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hot_degree: int) -> DataFrame:
     """Small-star over possibly repeated edges; the result is de-duplicated."""
-    mins = e.groupBy("big").agg(F.min("small").alias("m"))
+    mins = e.groupBy("big").agg(F.min("small").alias("m"), F.count(F.lit(1)).alias("degree"))
     moved = (
-        e.join(mins, "big")
+        _with_minimum(e, mins, "big", hot_degree)
         .where(F.col("small") != F.col("m"))
         .select(F.col("small").alias("big"), F.col("m").alias("small"))
     )
@@ -83,16 +91,16 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def star_edges(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def star_edges(edges: DataFrame) -> DataFrame:
     """(big, small) edges where small is the minimum vertex of big's component."""
     e = _materialize(edges)
-    for done in range(max_rounds):
-        # A star forest passes a round unchanged, so the first check can wait
-        # until one round has run.
-        if done and _is_star_forest(e):
+    hot_degree = max(1000, int(2 * e.count() * HOT_SHARE))
+    # A star forest passes a round unchanged, so the first check can wait
+    # until one round has run.
+    while True:
+        e = _materialize(_small_star(_large_star(e, hot_degree), hot_degree))
+        if _is_star_forest(e):
             return e
-        e = _materialize(_small_star(_large_star(e)))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(

@@ -34,14 +34,18 @@ def _components(spark, vertices, edges, kind="bigint"):
     return {r["id"]: r["component"] for r in graph.connected_components(v, e).collect()}
 
 
-def test_example_graph(spark):
-    # Made-up people linked to three phone lines.
-    links = {133: [1, 2, 6, 9], 138: [6, 16, 21, 44], 158: [5, 7]}
-    edges = [(p, line) for line, people in links.items() for p in people]
-    got = _components(spark, [1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158, 999], edges)
-    assert {k for k, c in got.items() if c == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, c in got.items() if c == 5} == {5, 7, 158}
-    assert got[999] == 999
+def test_shared_lines_join_households(spark):
+    # Made up for the test: a ring of three households over three lines, a pair, and a person alone.
+    edges = [(11, 901), (12, 901), (12, 902), (13, 902), (13, 903), (11, 903), (31, 950), (32, 950)]
+    got = _components(spark, [11, 12, 13, 31, 32, 77], edges)
+    assert {k for k, c in got.items() if c == 11} == {11, 12, 13, 901, 902, 903}
+    assert {k for k, c in got.items() if c == 31} == {31, 32, 950}
+    assert got[77] == 77
+
+
+def test_a_vertex_with_most_edges_is_joined_by_broadcast(spark):
+    edges = [(1, i) for i in range(2, 3000)] + [(i, i + 1) for i in range(5000, 5200)] + [(2999, 5000)]
+    assert _components(spark, [], edges) == {i: 1 for i in [*range(1, 3000), *range(5000, 5201)]}
 
 
 def test_empty_cycle_chain_and_hub(spark):
