@@ -22,7 +22,7 @@ from adpulse.operators.reports import METRIC_INPUTS, kpi_report
 JSONP_PREFIX = "renderReverse&&renderReverse("
 
 # The parts of a geocoder answer the jobs read.
-ANSWER_SCHEMA = "status bigint, result struct<business string, pois array<struct<tag string>>>"
+ANSWER_SCHEMA = "array<struct<status:bigint,result:struct<business:variant,pois:array<struct<tag:variant>>>>>"
 
 
 def located(log: DataFrame) -> DataFrame:
@@ -69,8 +69,18 @@ def _unwrapped(body: Column) -> Column:
 
 
 def parsed_answers(responses: DataFrame) -> DataFrame:
-    """Responses with the answer parsed into ``answer`` (NULL status when malformed)."""
-    return responses.withColumn("answer", F.from_json(_unwrapped(F.col("body")), ANSWER_SCHEMA))
+    """Responses with the answer parsed into ``answer`` (NULL status when malformed).
+
+    A body is read as the only element of a JSON array, so that text after the object makes it malformed. Single
+    quotes are no JSON either. Values of another type than text count as absent.
+    """
+    body = F.concat(F.lit("["), _unwrapped(F.col("body")), F.lit("]"))
+    parsed = F.from_json(body, ANSWER_SCHEMA, {"allowSingleQuotes": "false"})
+    text = lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    pois = F.transform(F.col("_one.result.pois"), lambda p: F.struct(text(p["tag"]).alias("tag")))
+    result = F.struct(text(F.col("_one.result.business")).alias("business"), pois.alias("pois"))
+    one = responses.withColumn("_one", F.when(F.size(parsed) == 1, parsed[0]))
+    return one.withColumn("answer", F.struct(F.col("_one.status").alias("status"), result.alias("result"))).drop("_one")
 
 
 def _answer_ok() -> Column:

@@ -90,3 +90,14 @@ def test_located_devices_use_the_wide_box(spark):
             _log_row(sessionid="out", imei="a", long="136.1", lat="30")]
     df = spark.createDataFrame(rows, AD_LOG_SCHEMA)
     assert [r["sessionid"] for r in ops.filter_located_devices(df).collect()] == ["in"]
+
+
+def test_only_valid_answers_with_text_count(spark):
+    # Deliberately corrupted bodies, made up for the test.
+    good = '{"status": 0, "result": {"business": %s, "pois": [{"tag": "poi"}, {"tag": 7}]}}'
+    bodies = [good % '"a,b"', good % "123", good % '["a"]', (good % '"a"').replace('"', "'"), good % '"a"' + " more", good % '"a"' + "," + good % '"b"']
+    rows = [(str(i), "1", 200, body, None) for i, body in enumerate(bodies)]
+    answers = spark.createDataFrame(rows, "long string, lat string, http_status int, body string, fetched_at timestamp")
+    found = {r["long"]: r["business"] for r in ops.parse_geocode_responses(answers).collect()}
+    assert found == {"0": "a;b", "1": "", "2": "", "3": "", "4": "", "5": ""}
+    assert {r["long"]: r["business"] for r in ops.poi_fallback_areas(answers).collect()} == {"1": "poi", "2": "poi"}
