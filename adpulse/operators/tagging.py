@@ -14,10 +14,8 @@ broadcasts a dictionary when its measured size is small and otherwise
 sort-merge joins it, splitting hot keys (one app can hold a tenth of all
 events).
 
-Stop words are removed inside the projection when the stop list is small
-(its size is checked against ``STOPWORD_LITERAL_LIMIT`` with a bounded
-read); a larger list goes through an anti-join on the exploded keyword
-pieces, which are then regrouped per event.
+Stop words are removed once for each distinct keyword text, by an anti-join on
+its pieces, and the result is joined back on the text.
 """
 
 from __future__ import annotations
@@ -30,7 +28,7 @@ from adpulse.functions.devices import all_device_ids, has_device_id, primary_use
 from adpulse.functions.geo import geohash_of_text, in_box, spread_null_key
 from adpulse.schema import DEVICE_ID_COLUMNS as _ID_COLUMNS
 
-STOPWORD_LITERAL_LIMIT = 10_000
+KEYWORD_COPIES = 8
 
 # Columns the tag rules read.
 TAG_INPUTS = [
@@ -111,33 +109,32 @@ def remove_stopwords(words: DataFrame, stopwords: DataFrame, column: str = "word
     return words.join(stop, column, "left_anti")
 
 
-def small_stopword_list(stopwords: DataFrame, limit: int = STOPWORD_LITERAL_LIMIT) -> list[str] | None:
-    """The distinct stop words when there are at most ``limit``; else None.
+def with_keyword_tags(events: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Add ``_kw_tags``: 'K' and each usable keyword that is no stop word, in keyword order.
 
-    Reads at most ``limit + 1`` rows, so the check itself is bounded.
+    The tags depend only on the ``keywords`` text, so they are found once for each distinct text and joined back
+    on it. Every text has ``KEYWORD_COPIES`` copies that events choose from by hash, so that the
+    events of a very common text spread over several tasks. Events without a usable keyword match nothing.
     """
-    rows = stopwords.select("word").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r["word"] for r in rows)
-
-
-def _keyword_tags_by_join(events: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Keyword tags for events when the stop list is too large to inline.
-
-    Pieces are exploded with their position, anti-joined with the stop list
-    and regrouped per event (each event contributes at most its own pieces).
-    """
-    keyed = events.withColumn("_event", F.monotonically_increasing_id())
-    pieces = keyed.select("_event", F.posexplode(rules.keyword_pieces()).alias("_pos", "word"))
-    kept = remove_stopwords(pieces, stopwords)
-    grouped = kept.groupBy("_event").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_kw")
+    usable = F.size(rules.keyword_pieces()) > 0
+    texts = events.where(usable).select("keywords").distinct()
+    kept = remove_stopwords(texts.select("keywords", F.posexplode(rules.keyword_pieces()).alias("_pos", "word")), stopwords)
+    words = kept.groupBy("keywords").agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_words"))
+    tags = words.select(
+        F.col("keywords").alias("_text"),
+        F.transform("_words", lambda w: F.concat(F.lit("K"), w["word"])).alias("_found"),
+        F.explode(F.sequence(F.lit(0), F.lit(KEYWORD_COPIES - 1))).alias("_of"),
+    )
+    spread_by = [F.col(c) for c in ("sessionid", "user_id", "ids") if c in events.columns]
+    keyed = events.withColumn("_text", spread_null_key(F.when(usable, F.col("keywords")), *spread_by)).withColumn(
+        "_of", F.pmod(F.xxhash64(*spread_by), F.lit(KEYWORD_COPIES)).cast("int")
+    )
+    found = F.when(usable, F.col("_found"))
+    return (
+        keyed.join(tags, ["_text", "_of"], "left")
+        .withColumn("_kw_tags", F.coalesce(found, F.array().cast("array<string>")))
+        .drop("_text", "_of", "_found")
     )
-    kw = grouped.select("_event", F.transform("_kw", lambda s: F.concat(F.lit("K"), s["word"])).alias("_kw_tags"))
-    return keyed.join(kw, "_event", "left").withColumn(
-        "_kw_tags", F.coalesce(F.col("_kw_tags"), F.array().cast("array<string>"))
-    ).drop("_event")
 
 
 def family_tags(family: str, keyword_tags: Column | None = None) -> Column:
@@ -182,11 +179,10 @@ def with_tags(
         df = attach_business(df, areas)
     kw_col = None
     if "keywords" in families:
-        words = small_stopword_list(stopwords) if stopwords is not None else []
-        if words is not None:
-            kw_col = rules.keywords(words)
+        if stopwords is None:
+            kw_col = rules.keywords([])
         else:
-            df = _keyword_tags_by_join(df, stopwords)
+            df = with_keyword_tags(df, stopwords)
             kw_col = F.col("_kw_tags")
     arrays = [family_tags(f, kw_col) for f in families]
     out = df.withColumn("tags", F.concat(*arrays) if len(arrays) > 1 else arrays[0])

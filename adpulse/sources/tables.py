@@ -22,28 +22,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
-    """The stored ad log at ``path`` with its columns in schema order."""
-    df = spark.read.parquet(path)
-    present = [c for c in AD_LOG_COLUMNS if c in df.columns]
-    return df.select(*present)
+def _folder_keys(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a log at ``path`` keeps in folder names, outermost first."""
+    keys: list[str] = []
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    while found := files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern, "*=*")):
+        keys.append(found[0].getPath().getName().partition("=")[0])
+        pattern = found[0].getPath()
+    return keys
 
 
-def read_partitioned_log(
-    spark: SparkSession, path: str, keys: tuple[str, ...] = ("provincename", "cityname")
-) -> DataFrame:
-    """An ingested log stored with one directory per ``keys`` value.
+def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ad log at ``path``, flat or with folders by province and city, in schema order after other columns.
 
-    The schema is given, so a partition value such as '007' stays text, and
-    an empty value (stored as the default partition, read as NULL) is turned
-    back into '' as ingest produced it; ingest never yields NULL text.
+    Text stays text in folder names ('007'), and an empty value, which such a folder stores as
+    the default partition, is '' again as ingest produced it.
     """
-    probe = spark.read.parquet(path)
-    extra = [f for f in probe.schema.fields if f.name not in AD_LOG_COLUMNS and f.name not in keys]
-    schema = T.StructType(list(AD_LOG_SCHEMA.fields) + extra)
-    df = spark.read.schema(schema).parquet(path)
-    restored = [F.coalesce(F.col(k), F.lit("")).alias(k) if k in keys else F.col(k) for k in AD_LOG_COLUMNS]
-    return df.select(*[f.name for f in extra], *restored)
+    keys = _folder_keys(spark, path)
+    df = spark.read.parquet(path)
+    if keys:
+        extra = [f for f in df.schema.fields if f.name not in AD_LOG_COLUMNS]
+        df = spark.read.schema(T.StructType(extra + list(AD_LOG_SCHEMA.fields))).parquet(path)
+    present = [c for c in df.columns if c not in AD_LOG_COLUMNS] + [c for c in AD_LOG_COLUMNS if c in df.columns]
+    return df.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) if c in keys else F.col(c) for c in present))
 
 
 def ad_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_bzip2_text_round_trip(spark, scratch_dir):
 
 def test_partitioned_store_keeps_text_keys(spark, scratch_dir):
     from adpulse.sinks.files import write_parquet_partitioned
-    from adpulse.sources.tables import read_partitioned_log
+    from adpulse.sources.tables import read_ad_log
 
     fields = _good_fields()
     rows = []
@@ -96,7 +96,7 @@ def test_partitioned_store_keeps_text_keys(spark, scratch_dir):
     typed = raw_log.parse_log(spark.createDataFrame(rows, "line_id long, value string"), "keep_empty", ["line_id"])
     out = os.path.join(scratch_dir, "log")
     write_parquet_partitioned(typed, out)
-    back = read_partitioned_log(spark, out)
+    back = read_ad_log(spark, out)
     assert back.columns == ["line_id"] + AD_LOG_COLUMNS
     got = sorted((r["provincename"], r["cityname"]) for r in back.collect())
     assert got == [("", "c"), ("007", "")]

@@ -108,12 +108,23 @@ def test_hand_worked_event(spark):
     assert prof["Knews"] == 2 and sum(prof.values()) == len(EXPECTED_TAGS)
 
 
-def test_large_stop_list_takes_the_join_path(spark, monkeypatch):
-    monkeypatch.setattr(ops, "STOPWORD_LITERAL_LIMIT", 1)
-    log, app_dict, stop, areas = _tag_inputs(spark, ["the", "zzz", "ninechar"])
-    assert ops.small_stopword_list(stop, 1) is None
-    row = ops.event_tags(log, app_dict, stop, areas).collect()[0]
-    assert [t["tag"] for t in row["tags"]] == EXPECTED_TAGS
+def test_keywords_with_a_long_stop_list_and_shuffled_joins(spark, data_dir):
+    """Every event keeps its own keywords when the dictionaries are shuffled and 20,000 more stop words are listed."""
+    from adpulse.sources.tables import ad_log, read_table
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = ad_log(spark, data_dir).repartition(7)
+        stop = read_table(spark, data_dir, "stopwords").select("word").union(spark.range(20_000).selectExpr("concat('stop', id)"))
+        words = {r[0] for r in stop.collect()}
+        events = ops.identified_events(log, "user_id")
+        rows = ops.with_tags(events, None, stop, None, ["keywords"]).select("keywords", "tags").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(rows) == events.count()
+    for text, tags in rows:
+        assert tags == ["K" + w for w in (text or "").split("|") if 3 <= len(w) <= 8 and w not in words]
 
 
 def test_stop_words_are_exact(spark):
