@@ -1,7 +1,7 @@
 """Near-duplicate documents by word shingles, found with chosen-path trees.
 
-Each document's set of shingles gets 64 minwise tokens. A tree branches documents
-by tokens: every node picks two of the 64 positions, and a document goes on
+Each document's set of shingles gets 192 minwise tokens. A tree branches documents
+by tokens: every node picks two of the 192 positions, and a document goes on
 to the child named by its own token at each. Two documents of similarity s agree
 on a position with probability s, so similar ones share a leaf of a tree almost
 surely, and independent trees close the gap. Leaves propose pairs; full sets confirm.
@@ -21,7 +21,7 @@ from adpulse.llm.words import Rolling, distinct, join_texts, mix, small_batches,
 from adpulse.operators.graph import connected_components
 
 SLICE_BYTES = 2 << 20
-TOKENS = 64
+TOKENS = 192
 _SCALES = np.random.default_rng(11).integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PICKS = np.random.default_rng(12).integers(1, 1 << 62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -47,7 +47,7 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minwise_tokens(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The least value of every hash function over each set that is not empty: one row of 64 for each."""
+    """The least value of every hash function over each set that is not empty: one row for each."""
     heads = (np.cumsum(sizes) - sizes)[sizes > 0]
     if not len(heads):
         return np.zeros((0, TOKENS), np.uint32)
