@@ -1,7 +1,7 @@
 """Near-duplicate documents by word shingles, found with chosen-path trees.
 
-Each document's set of shingles gets 192 minwise tokens. A tree branches documents
-by tokens: every node picks two of the 192 positions, and a document goes on
+Each document's set of shingles gets 128 minwise tokens. A tree branches documents
+by tokens: every node picks two of the 128 positions, and a document goes on
 to the child named by its own token at each. Two documents of similarity s agree
 on a position with probability s, so similar ones share a leaf of a tree almost
 surely, and independent trees close the gap. Leaves propose pairs; full sets confirm.
@@ -21,7 +21,8 @@ from adpulse.llm.words import Rolling, distinct, join_texts, mix, small_batches,
 from adpulse.operators.graph import connected_components
 
 SLICE_BYTES = 2 << 20
-TOKENS = 192
+TOKENS = 128
+CELL = ["leaf", "ask", "answer"]
 _SCALES = np.random.default_rng(11).integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PICKS = np.random.default_rng(12).integers(1, 1 << 62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -47,11 +48,11 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minwise_tokens(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The least value of every hash function over each set that is not empty: one row for each."""
+    """The low bits of every hash function's least value over each set that is not empty: one row for each."""
     heads = (np.cumsum(sizes) - sizes)[sizes > 0]
     if not len(heads):
-        return np.zeros((0, TOKENS), np.uint32)
-    return np.stack([np.minimum.reduceat((keys * a) >> np.uint64(32), heads).astype(np.uint32) for a in _SCALES], axis=1)
+        return np.zeros((0, TOKENS), np.uint16)
+    return np.stack([np.minimum.reduceat((keys * a) >> np.uint64(32), heads).astype(np.uint16) for a in _SCALES], axis=1)
 
 
 def _describe(width: int):
@@ -87,15 +88,15 @@ def leaves(tokens: np.ndarray, trees: int, depth: int) -> np.ndarray:
 
 
 def _tokens(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, TOKENS)
 
 
 def _branch(trees: int, depth: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = leaves(_tokens(batch.column("tokens")), trees, depth)
-            ids = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), found.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64).ravel()), pa.array(ids, pa.int64())], ["leaf", "doc_id"])
+            ids, sizes = (pa.array(np.repeat(batch.column(c).to_numpy(zero_copy_only=False), found.shape[1]), pa.int64()) for c in ("doc_id", "n_shingles"))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64).ravel()), ids, sizes], ["leaf", "doc_id", "n_shingles"])
 
     return run
 
@@ -150,30 +151,136 @@ def _confirm(docs: DataFrame, pairs: DataFrame, width: int, percent: int, at_onc
     )
 
 
-def _across(least: int):
-    """Pairs of a leaf's members in different components whose minwise tokens agree in ``least`` positions."""
-
-    def run(table: pa.Table) -> pa.Table:
-        found = [np.zeros((2, 0), np.int64)]
-        columns = [table[c].to_numpy() for c in ("leaf", "low", "high", "block", "component", "doc_id")]
-        tokens = _tokens(table["tokens"])
-        order = np.lexsort(columns[2::-1])
-        leaf, low, high, block, component, doc = (x[order] for x in columns)
-        tokens = tokens[order]
-        heads = np.flatnonzero(np.append(True, (leaf[1:] != leaf[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
-        for a, b in zip(heads, np.append(heads[1:], len(leaf))):
-            one = a + np.flatnonzero(block[a:b] == low[a])
-            two = a + np.flatnonzero(block[a:b] == high[a])
-            for i in one:
-                near = two[component[two] != component[i]]
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell as one table, from batches sorted by cell."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in CELL])
+        cuts = (np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()
+        for low, high in zip([0, *cuts], [*cuts, batch.num_rows]):
+            piece = batch.slice(low, high - low)
+            if held and any(held[0].column(c)[0] != piece.column(c)[0] for c in CELL):
+                yield pa.Table.from_batches(held)
+                held = []
+            if piece.num_rows:
+                held.append(piece)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _screen(least: int, trees: int, depth: int):
+    """Keep a cell's rows that may have a link to another component.
+
+    Minwise tokens of such a pair agree in ``least`` positions. A pair counts only in the first leaf that it shares.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            leaf = cell["leaf"][0].as_py() & (1 << 64) - 1
+            asks, component, tokens = cell["asks"].to_numpy(), cell["component"].to_numpy(), _tokens(cell["tokens"])
+            reached = None
+            wanted = np.zeros(len(asks), bool)
+            others = np.flatnonzero(~asks)
+            for i in np.flatnonzero(asks):
+                near = others[component[others] != component[i]]
                 near = near[(tokens[near] == tokens[i]).sum(axis=1) >= least]
-                found.append(np.stack([np.minimum(doc[i], doc[near]), np.maximum(doc[i], doc[near])]))
-        root, other = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"root": root, "doc_id": other})
+                if len(near):
+                    reached = leaves(tokens, trees, depth) if reached is None else reached
+                    shared = (reached[near] == reached[i]).argmax(axis=1)
+                    near = near[reached[i][shared] == np.uint64(leaf)]
+                    wanted[near] = True
+                    wanted[i] |= len(near) > 0
+            if wanted.any():
+                yield from cell.drop_columns("tokens").filter(pa.array(wanted)).combine_chunks().to_batches()
+
+    return run
+
+
+def _settle(percent: int):
+    """Links that join a cell's components, by full shingle sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            asks, component, doc = (cell[c].to_numpy().copy() for c in ("asks", "component", "doc_id"))
+            sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"].to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            others = np.flatnonzero(~asks & (sizes > 0))
+            if not len(others):
+                continue
+            known, keys = np.unique(np.concatenate([sets[j] for j in others]), return_inverse=True)
+            heads = np.cumsum(sizes[others]) - sizes[others]
+            links = []
+            for i in np.flatnonzero(asks & (sizes > 0)):
+                if (component[others] == component[i]).all():
+                    continue
+                own = np.zeros(len(known) + 1, np.int32)
+                at = np.searchsorted(known, sets[i])
+                own[at[known[np.minimum(at, len(known) - 1)] == sets[i]]] = 1
+                common = np.add.reduceat(own[keys], heads)
+                alike = others[100 * common >= percent * (sizes[others] + sizes[i] - common)]
+                for j in alike:
+                    if component[j] != component[i]:
+                        links.append((min(doc[i], doc[j]), max(doc[i], doc[j])))
+                        component[component == component[j]] = component[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["root", "doc_id"])
+
+    return run
+
+
+def _packed_sets(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, SLICE_BYTES):
+            keys, sizes = shingle_sets(batch.column("text"), width)
+            sets = [keys[b - n : b].tobytes() for b, n in zip(np.cumsum(sizes), sizes)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     return run
 
 
+def _links_across(docs: DataFrame, tokens: DataFrame, members: DataFrame, labels: DataFrame, width: int, percent: int, trees: int, depth: int, block: int) -> DataFrame:
+    """Links between the components that leaves still hold, found by comparing their members exhaustively.
+
+    Every pair across components has a member outside the leaf's largest component. Those members ask, all members
+    answer, and both are dealt out in blocks, so that a cell holds one block of each. No pairs are written
+    out: a cell returns only links that join two of its components.
+    """
+    named = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    named = stored(named, "named-members")
+    sizes = named.groupBy("leaf", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("n", "shingles", "component")).alias("largest")
+    blocks = lambda n, shingles: F.ceil(F.greatest(n / block, shingles / (block * 1024)))
+    mixed = (
+        sizes.groupBy("leaf")
+        .agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"), largest)
+        .where("n > largest.n")
+        .select(
+            "leaf",
+            F.col("largest.component").alias("main"),
+            blocks(F.col("n") - F.col("largest.n"), F.col("shingles") - F.col("largest.shingles")).alias("asking"),
+            blocks(F.col("n"), F.col("shingles")).alias("answering"),
+        )
+    )
+    named = named.join(stored(mixed, "mixed-leaves"), "leaf")
+    own = lambda blocks: F.pmod(F.xxhash64("doc_id"), blocks)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    asks = named.where("component != main").select("leaf", own("asking").alias("ask"), every("answering").alias("answer"), "doc_id", "component", F.lit(True).alias("asks"))
+    answers = named.select("leaf", every("asking").alias("ask"), own("answering").alias("answer"), "doc_id", "component", F.lit(False).alias("asks"))
+
+    in_cells = lambda rows: rows.repartition(*CELL).sortWithinPartitions(*CELL)
+    kind = "leaf long, ask long, answer long, doc_id long, component long, asks boolean"
+    screened = in_cells(asks.unionByName(answers).join(tokens.select("doc_id", "tokens"), "doc_id").select(*CELL, "doc_id", "component", "asks", "tokens"))
+    wanted = stored(screened.mapInArrow(_screen(least_agreement(percent), trees, depth), kind), "screened-members")
+    sets = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_packed_sets(width), "doc_id long, shingles binary")
+    return stored(in_cells(wanted.join(sets, "doc_id")).mapInArrow(_settle(percent), "root long, doc_id long"), "links-across")
+
+
+def least_agreement(percent: int) -> int:
+    """In how many minwise tokens two sets of that similarity agree at least, but for one pair in some 30,000."""
+    share = percent / 100
+    return int(TOKENS * (share - 4 * (share * (1 - share) / TOKENS) ** 0.5))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: int = 3, depth: int = 4, block: int = 1024) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -181,50 +288,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: i
     reachable over links, kept marks the document that bears it. Texts without words link with nothing.
     Rows without an id are kept, with no component. Rows that share an id count as one document. Other columns are ignored.
 
-    Equal sets collapse first. Each leaf then pairs its smallest member with the others; confirmed
-    pairs give first components. Leaves that still hold several components are compared exhaustively
-    between those, in blocks of ``block`` members, so that no group's pairs are all written out.
+    Equal sets collapse first. Each document is then compared with one other, the smallest of the leaves that it shares
+    most often; those links give first components. Leaves that still hold several components are compared exhaustively
+    between those, in blocks of ``block`` members.
     With the defaults a pair at the threshold meets in a leaf with a probability above 0.999.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_sum long, set_xor long, tokens binary"), "shingle-tokens")
     same = ["n_shingles", "set_sum", "set_xor"]
     linkable = described.where("doc_id is not null and n_shingles > 0")
-    firsts = linkable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    tokens = linkable.join(firsts, ["doc_id", *same], "left_semi").select("doc_id", "tokens").dropDuplicates(["doc_id"])
+    firsts = stored(linkable.groupBy(*same).agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    tokens = linkable.join(firsts, ["doc_id", *same], "left_semi").select("doc_id", "n_shingles", "tokens").dropDuplicates(["doc_id"])
     tokens = stored(tokens, "distinct-tokens")
 
-    reached = tokens.mapInArrow(_branch(trees, depth), "leaf long, doc_id long")
-    roots = reached.groupBy("leaf").agg(F.min("doc_id").alias("root"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    reached = tokens.mapInArrow(_branch(trees, depth), "leaf long, doc_id long, n_shingles long")
+    roots = stored(reached.groupBy("leaf").agg(F.min("doc_id").alias("root"), F.count(F.lit(1)).alias("members")).where("members > 1").select("leaf", "root"), "leaf-roots")
     members = stored(reached.join(roots, "leaf"), "leaf-members")
-    least = int(TOKENS * (percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / TOKENS) ** 0.5))
 
-    stars = members.where("doc_id != root").select("root", "doc_id").distinct()
-    stars = stars.join(tokens, "doc_id").join(tokens.select(F.col("doc_id").alias("root"), F.col("tokens").alias("root_tokens")), "root")
-    stars = stored(stars.mapInArrow(_alike(least), "root long, doc_id long"), "star-pairs")
+    shared = members.where("doc_id != root").groupBy("doc_id", "root").agg(F.count(F.lit(1)).alias("leaves"))
+    stars = shared.groupBy("doc_id").agg((-F.max(F.struct("leaves", -F.col("root")))["col2"]).alias("root"))
+    stars = stars.join(tokens.select("doc_id", "tokens"), "doc_id").join(tokens.select(F.col("doc_id").alias("root"), F.col("tokens").alias("root_tokens")), "root")
+    stars = stored(stars.mapInArrow(_alike(least_agreement(percent)), "root long, doc_id long"), "star-pairs")
     links = stored(_confirm(docs, stars, width, percent), "star-links")
     labels = stored(connected_components(None, links, "root", "doc_id"), "first-components")
 
-    named = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = named.groupBy("leaf").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("leaf")
-    blocks = F.ceil(F.col("members") / block)
-    pairs = (
-        named.join(mixed, "leaf")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("leaf", "doc_id", "component", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-        .join(tokens, "doc_id")
-        .withColumn("share", F.pmod(F.xxhash64("leaf", "low", "high"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)))
-        .groupBy("share")
-        .applyInArrow(_across(least), "root long, doc_id long")
-        .distinct()
-        .join(stars, ["root", "doc_id"], "left_anti")
-    )
-    pairs = stored(pairs, "cross-pairs")
-    if not pairs.isEmpty():
-        links = stored(links.unionByName(_confirm(docs, pairs, width, percent)), "all-links")
-        labels = stored(connected_components(None, links, "root", "doc_id"), "components")
+    more = _links_across(docs, tokens, members.drop("root"), labels, width, percent, trees, depth, block)
+    if not more.isEmpty():
+        labels = stored(connected_components(None, links.unionByName(more), "root", "doc_id"), "components")
 
     # Components by set, stored before the join, so that a set that very many documents share can be split over tasks.
     sets = firsts.join(labels, firsts["doc_id"] == labels["id"], "left").select(*same, F.coalesce("component", "doc_id").alias("component_id"))
