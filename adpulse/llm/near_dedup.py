@@ -22,7 +22,8 @@ from adpulse.operators.graph import connected_components
 
 SLICE_BYTES = 2 << 20
 TOKENS = 128
-CELL = ["leaf", "ask", "answer"]
+CELL = ["place", "ask", "answer"]
+MEMBER = ["doc_id", "component", "asks", "n_shingles"]
 _SCALES = np.random.default_rng(11).integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PICKS = np.random.default_rng(12).integers(1, 1 << 62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -176,7 +177,7 @@ def _screen(least: int, trees: int, depth: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
-            leaf = cell["leaf"][0].as_py() & (1 << 64) - 1
+            leaf = cell["place"][0].as_py() & (1 << 64) - 1
             asks, component, tokens = cell["asks"].to_numpy(), cell["component"].to_numpy(), _tokens(cell["tokens"])
             reached = None
             wanted = np.zeros(len(asks), bool)
@@ -191,7 +192,7 @@ def _screen(least: int, trees: int, depth: int):
                     wanted[near] = True
                     wanted[i] |= len(near) > 0
             if wanted.any():
-                yield from cell.drop_columns("tokens").filter(pa.array(wanted)).combine_chunks().to_batches()
+                yield from cell.select(["main", *MEMBER]).filter(pa.array(wanted)).combine_chunks().to_batches()
 
     return run
 
@@ -238,41 +239,37 @@ def _packed_sets(width: int):
     return run
 
 
+def _in_cells(rows: DataFrame, more: DataFrame, block: int) -> DataFrame:
+    """Deal each place's asking and answering members out in blocks, one of each to a cell, with the columns of ``more`` by doc_id."""
+    count = lambda kind: F.ceil(F.greatest(F.count_if(kind) / block, F.sum(F.when(kind, F.col("n_shingles"))) / (block * 1024)))
+    asks = F.col("asks")
+    blocks = stored(rows.groupBy("place").agg(count(asks).alias("asking"), count(~asks).alias("answering")), "cells")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(asks, F.col("asking")).otherwise(F.col("answering")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.when(asks, F.col("answering")).otherwise(F.col("asking")) - 1))
+    dealt = rows.join(blocks, "place").withColumn("own", own).withColumn("other", other)
+    dealt = dealt.withColumn("ask", F.when(asks, F.col("own")).otherwise(F.col("other"))).withColumn("answer", F.when(asks, F.col("other")).otherwise(F.col("own")))
+    return dealt.drop("own", "other", "asking", "answering").join(more, "doc_id").repartition(*CELL).sortWithinPartitions(*CELL)
+
+
 def _links_across(docs: DataFrame, tokens: DataFrame, members: DataFrame, labels: DataFrame, width: int, percent: int, trees: int, depth: int, block: int) -> DataFrame:
     """Links between the components that leaves still hold, found by comparing their members exhaustively.
 
-    Every pair across components has a member outside the leaf's largest component. Those members ask, all members
-    answer, and both are dealt out in blocks, so that a cell holds one block of each. No pairs are written
-    out: a cell returns only links that join two of its components.
+    Every pair across components has a member outside the leaf's largest component. Those members ask and all members
+    answer: first by minwise tokens in each leaf, then those left by full sets, gathered once for all leaves that
+    have the same largest component. No pairs are written out, only links that join two components of a cell.
     """
     named = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     named = stored(named, "named-members")
-    sizes = named.groupBy("leaf", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
-    largest = F.max(F.struct("n", "shingles", "component")).alias("largest")
-    blocks = lambda n, shingles: F.ceil(F.greatest(n / block, shingles / (block * 1024)))
-    mixed = (
-        sizes.groupBy("leaf")
-        .agg(F.sum("n").alias("n"), F.sum("shingles").alias("shingles"), largest)
-        .where("n > largest.n")
-        .select(
-            "leaf",
-            F.col("largest.component").alias("main"),
-            blocks(F.col("n") - F.col("largest.n"), F.col("shingles") - F.col("largest.shingles")).alias("asking"),
-            blocks(F.col("n"), F.col("shingles")).alias("answering"),
-        )
-    )
-    named = named.join(stored(mixed, "mixed-leaves"), "leaf")
-    own = lambda blocks: F.pmod(F.xxhash64("doc_id"), blocks)
-    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    asks = named.where("component != main").select("leaf", own("asking").alias("ask"), every("answering").alias("answer"), "doc_id", "component", F.lit(True).alias("asks"))
-    answers = named.select("leaf", every("asking").alias("ask"), own("answering").alias("answer"), "doc_id", "component", F.lit(False).alias("asks"))
-
-    in_cells = lambda rows: rows.repartition(*CELL).sortWithinPartitions(*CELL)
-    kind = "leaf long, ask long, answer long, doc_id long, component long, asks boolean"
-    screened = in_cells(asks.unionByName(answers).join(tokens.select("doc_id", "tokens"), "doc_id").select(*CELL, "doc_id", "component", "asks", "tokens"))
-    wanted = stored(screened.mapInArrow(_screen(least_agreement(percent), trees, depth), kind), "screened-members")
+    sizes = named.groupBy("leaf", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("leaf").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
+    named = named.join(stored(mixed.select("leaf", "main"), "mixed-leaves"), "leaf").withColumnRenamed("leaf", "place")
+    both = F.when(F.col("component") != F.col("main"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    named = named.withColumn("asks", F.explode(both))
+
+    screened = _in_cells(named, tokens.select("doc_id", "tokens"), block).mapInArrow(_screen(least_agreement(percent), trees, depth), "main long, doc_id long, component long, asks boolean, n_shingles long")
+    wanted = stored(screened.withColumnRenamed("main", "place").distinct(), "screened-members")
     sets = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_packed_sets(width), "doc_id long, shingles binary")
-    return stored(in_cells(wanted.join(sets, "doc_id")).mapInArrow(_settle(percent), "root long, doc_id long"), "links-across")
+    return stored(_in_cells(wanted, sets, block).mapInArrow(_settle(percent), "root long, doc_id long"), "links-across")
 
 
 def least_agreement(percent: int) -> int:

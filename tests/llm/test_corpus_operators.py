@@ -107,8 +107,8 @@ def test_two_stage_sorting_orders_suffixes():
     assert {i for i in range(len(data) - 50) if 0 not in data[i : i + 50]} <= set(order.tolist())
 
 
-def test_near_duplicates(docs, texts, empty):
-    got = by_id(near_dedup.near_duplicates(docs))
+def near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+    """Each text's number of shingles, smallest linked id and whether it is that one, from all pairs."""
     sets = {}
     for i, t in texts.items():
         words = WORD.findall(lower(t or ""))
@@ -120,12 +120,33 @@ def test_near_duplicates(docs, texts, empty):
             if both and 100 * both >= 85 * len(sets[i] | sets[j]) and label[i] != label[j]:
                 low, high = sorted((label[i], label[j]))
                 label = {k: low if v == high else v for k, v in label.items()}
-    assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
+    return {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
+
+
+def test_near_duplicates(docs, texts, empty):
+    groups = near_groups(texts)
+    assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in by_id(near_dedup.near_duplicates(docs)).items()} == groups
     kept = near_dedup.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and sorted(r[0] for r in kept.select("doc_id").collect()) == [i for i in label if label[i] == i]
+    assert kept.columns == docs.columns and sorted(r[0] for r in kept.select("doc_id").collect()) == [i for i, x in groups.items() if x[2]]
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_around_the_threshold(spark):
+    """One text with some words changed, so that many pairs lie just above or below the threshold, in small blocks."""
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    texts = {}
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 2, 2, 3, 3])):
+            words[at] = f"new{i}"
+        texts[i] = " ".join(words)
+    groups = near_groups(texts)
+    assert 1 < sum(kept for _, _, kept in groups.values()) < 150
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), block=16))
+    assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == groups
+
+
 def test_language_model(docs, texts, empty):
     got = by_id(score_texts(docs.dropDuplicates(["doc_id"])))
     tokens = {i: [*WORD.findall(lower(t or "")), None] for i, t in texts.items()}
