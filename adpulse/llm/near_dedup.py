@@ -20,7 +20,7 @@ from adpulse.llm.scratch import stored
 from adpulse.llm.words import Rolling, distinct, join_texts, mix, small_batches, split_words, windows_within
 from adpulse.operators.graph import connected_components
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 TOKENS = 128
 CELL = ["place", "ask", "answer"]
 MEMBER = ["doc_id", "component", "asks", "n_shingles"]
