@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.devices import primary_user_id
 from adpulse.operators.tagging import keyword_frequency
+from adpulse.session import stored
 
 # log2 of the distinct-count sketch's register count: 2^14 registers give
 # about 0.8% relative standard error, so a 5% bound holds with a wide margin.
@@ -48,11 +49,11 @@ def winprice_quantiles(log: DataFrame, key: str = "adplatformkey", accuracy: int
 def top_keywords(log: DataFrame, stopwords: DataFrame, max_rows: int = 100, floor_share: float = 0.005) -> DataFrame:
     """Heavy-hitter keywords: at most ``max_rows`` with counts, none below ``floor_share`` of all pieces.
 
-    Counts are exact per keyword (partially aggregated before the shuffle);
-    the total N is one scalar aggregate, and the final top-k runs as a
+    Counts are exact per keyword (partially aggregated before the shuffle) and
+    stored once; the total N is one scalar aggregate over them, and the final top-k runs as a
     per-partition top-k followed by a merge.
     """
-    counts = keyword_frequency(log, stopwords).select("keyword", "occurrences")
+    counts = stored(keyword_frequency(log, stopwords).select("keyword", "occurrences"), "keyword_counts")
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return (
         counts.where(F.col("occurrences") >= F.lit(floor_share * total))

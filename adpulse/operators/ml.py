@@ -1,6 +1,6 @@
 """Learning jobs: a click model and audience segments, with Spark ML.
 
-Categorical features are hashed (``FeatureHasher`` / ``HashingTF``) rather
+Categorical features are hashed rather
 than indexed, so no dictionary of values is collected to the driver and the
 feature space is fixed however many apps, provinces or tags appear.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +65,17 @@ def score_clicks(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def audience_segments(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """``(user_id, segment)``: k-means over each user's L2-normalised hashed tag set."""
-    sets = profiles.groupBy("user_id").agg(F.collect_set("tag").alias("tags"))
+    """``(user_id, segment)``: k-means over each user's L2-normalised hashed tag set.
+
+    Tags are hashed before they are gathered, so a placeholder id with every
+    tag still has at most ``SEGMENT_FEATURES`` entries.
+    """
+    bucket = F.pmod(F.xxhash64("tag"), F.lit(SEGMENT_FEATURES)).cast("string")
+    sets = profiles.groupBy("user_id").agg(F.collect_set(bucket).alias("buckets"))
     # Fitting reads the sets once per pass; a checkpoint computes them once.
     checkpoint_root(profiles.sparkSession)
     sets = sets.checkpoint(eager=True)
-    tf = HashingTF(inputCol="tags", outputCol="tf", numFeatures=SEGMENT_FEATURES, binary=True)
+    tf = CountVectorizerModel.from_vocabulary([str(i) for i in range(SEGMENT_FEATURES)], "buckets", "tf")
     norm = Normalizer(inputCol="tf", outputCol="features", p=2.0)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=10)
     model = Pipeline(stages=[tf, norm, km]).fit(sets)

@@ -155,7 +155,7 @@ def merged_identity_profiles(spark: SparkSession, data_dir: str, output_path: st
     comps = identity.identity_components(tagged.select("ids"))
     merged = identity.merged_profiles(tagged, comps)
     path = output_or_scratch(spark, output_path, "merged_profiles")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -18,7 +18,7 @@ def click_model(spark: SparkSession, data_dir: str, model_path: str | None = Non
     """
     examples = ops.click_examples(ad_log(spark, data_dir))
     model = ops.train_click_model(examples)
-    model.write().overwrite().save(output_or_scratch(spark, model_path, "click_model"))
+    model.save(output_or_scratch(spark, model_path, "click_model"))
     return ops.score_clicks(model, examples.where("holdout"))
 
 

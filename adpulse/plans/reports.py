@@ -2,19 +2,18 @@
 
 Each job reads the ad log from a data folder, builds the report lazily and
 returns it. Jobs that publish their report take the output locations as
-keyword arguments and persist the (small) report once before writing it to
+keyword arguments and store the (small) report once before writing it to
 several sinks, so the log is scanned once per run.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import reports as ops
 from adpulse.plans.kpi_sql import kpi_sql
 from adpulse.sinks import files, jdbc
-from adpulse.session import output_or_scratch
+from adpulse.session import output_or_scratch, stored
 from adpulse.sources.tables import ad_log
 
 REGION_COUNTS_SQL = (
@@ -68,10 +67,10 @@ WHERE rank <= 10
 
 
 def _publish_once(report: DataFrame, sinks: list) -> DataFrame:
-    """Run every sink over one persisted copy of ``report``, then return it."""
+    """Run every sink over one stored copy of ``report``, then return that copy."""
     if not sinks:
         return report
-    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    report = stored(report, "report")
     for sink in sinks:
         sink(report)
     return report

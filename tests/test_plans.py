@@ -14,9 +14,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_profiles_scan_the_log_once_without_python(spark, data_dir):
-    plan = _plan(tagging.daily_user_profiles(spark, data_dir))
-    assert plan.count("ad_log.parquet") == 1
+def test_profiles_are_computed_once_without_python(spark, data_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(tagging.files, "write_text", lambda df, path: written.append(_plan(df)))
+    result = _plan(tagging.daily_user_profiles(spark, data_dir))
+    assert "ad_log.parquet" not in result and "ad_log.parquet" not in written[0]
+    plan = _plan(tagging.user_profiles_of(spark, data_dir))
+    # The events, and the distinct keyword texts that stop words are removed from.
+    assert plan.count("ad_log.parquet") == 2
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "title" not in plan and "bidprice" not in plan
 
@@ -64,5 +69,8 @@ def test_large_input_settings_scale_with_input():
     small = large_input_settings(1 << 30, 8)
     big = large_input_settings(100 << 40, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert int(big["spark.sql.shuffle.partitions"]) == (5 << 40) // (128 << 20)
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 1 << 30
+    exact = large_input_settings(100 << 40, 100, shuffled_bytes=1 << 40)
+    assert int(exact["spark.sql.shuffle.partitions"]) == 8192
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
