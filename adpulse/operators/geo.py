@@ -160,7 +160,25 @@ def geocode_outcomes(responses: DataFrame) -> DataFrame:
         .when(has_poi, "poi")
         .otherwise("empty")
     )
-    return p.select("long", "lat", outcome.alias("outcome"))
+    return p.select("long", "lat", "fetched_at", outcome.alias("outcome"))
+
+
+def geocode_backlog(log: DataFrame, responses: DataFrame) -> DataFrame:
+    """Located coordinate pairs without a successful answer: events, failed attempts and the time of the last one.
+
+    Both sides are counted per pair before they meet, so a pair with very many events is one row in the join.
+    """
+    pairs = filter_geo_box(log).groupBy("long", "lat").agg(F.count(F.lit(1)).alias("events"))
+    asked = geocode_outcomes(responses).groupBy("long", "lat").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("fetched_at").alias("last_attempt"),
+        F.bool_or(F.col("outcome").isin("business", "poi", "empty")).alias("answered"),
+    )
+    return (
+        pairs.join(asked, ["long", "lat"], "left")
+        .where(~F.coalesce("answered", F.lit(False)))
+        .select("long", "lat", "events", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_attempt")
+    )
 
 
 def geocode_outcome_summary(responses: DataFrame) -> DataFrame:

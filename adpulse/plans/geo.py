@@ -9,7 +9,7 @@ from adpulse.operators import geo as ops
 from adpulse.plans import geo_sql
 from adpulse.session import output_or_scratch
 from adpulse.sinks import files
-from adpulse.sources.tables import ad_log, read_ad_log, read_table
+from adpulse.sources.tables import ad_log, business_areas, read_ad_log, read_table
 
 FILTER_GEO_BOX_SQL = geo_sql.FILTER_GEO_BOX_SQL
 DISTINCT_COORDINATES_SQL = geo_sql.DISTINCT_COORDINATES_SQL
@@ -22,6 +22,8 @@ BUILD_BUSINESS_AREA_DICTIONARY_SQL = geo_sql.BUILD_BUSINESS_AREA_DICTIONARY_SQL
 GEOCODE_OUTCOME_SUMMARY_SQL = geo_sql.GEOCODE_OUTCOME_SUMMARY_SQL
 BUSINESS_AREA_COVERAGE_SQL = geo_sql.BUSINESS_AREA_COVERAGE_SQL
 KPI_BY_BUSINESS_AREA_SQL = geo_sql.KPI_BY_BUSINESS_AREA_SQL
+FILTER_LOCATED_DEVICES_SQL = geo_sql.FILTER_LOCATED_DEVICES_SQL
+GEOCODE_BACKLOG_SQL = geo_sql.GEOCODE_BACKLOG_SQL
 
 
 def filter_geo_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +36,24 @@ def distinct_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.distinct_coordinates(ad_log(spark, data_dir))
 
 
+def filter_located_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with a device id inside the wide country box."""
+    return ops.filter_located_devices(ad_log(spark, data_dir)).select("sessionid", "long", "lat")
+
+
+def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located coordinates without a successful geocoder answer: what the next geocoding run should ask for."""
+    return ops.geocode_backlog(ad_log(spark, data_dir), read_table(spark, data_dir, "geocode_responses"))
+
+
 def geohash_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct located coordinate pairs with their 8-character cells."""
     return ops.geohash_cells(ad_log(spark, data_dir))
 
 
-def lookup_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_business_area(spark: SparkSession, data_dir: str, areas_path: str | None = None) -> DataFrame:
     """Located ad events with their cell and the cell's business areas."""
-    return ops.lookup_business_area(ad_log(spark, data_dir), read_table(spark, data_dir, "business_areas"))
+    return ops.lookup_business_area(ad_log(spark, data_dir), business_areas(spark, data_dir, areas_path))
 
 
 def parse_geocode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +76,21 @@ def build_business_area_dictionary(
     data_dir: str,
     log_path: str | None = None,
     output_path: str | None = None,
+    areas_path: str | None = None,
 ) -> DataFrame:
     """Geocode the log's coordinates into cells and merge them into the area dictionary.
 
     ``log_path`` names the stored log to enrich (default: the folder's
     ``ad_log``). The merged dictionary is written to ``output_path`` (default:
     a new folder under the checkpoint root) as the new current dictionary and
-    read back from it; the input dictionary is never overwritten.
+    read back from it. Give that path as ``areas_path`` to the jobs that use
+    areas, and to the next build; the input dictionary is never overwritten.
     """
     log = read_ad_log(spark, log_path) if log_path else ad_log(spark, data_dir)
     updates = ops.build_business_areas(log, read_table(spark, data_dir, "geocode_responses"))
-    merged = ops.merge_business_areas(read_table(spark, data_dir, "business_areas"), updates)
+    merged = ops.merge_business_areas(business_areas(spark, data_dir, areas_path), updates)
     path = output_or_scratch(spark, output_path, "business_areas")
-    files.write_parquet_compact(merged, path, files=max(1, spark.sparkContext.defaultParallelism))
+    files.write_parquet_compact(merged, path)
     return spark.read.parquet(path)
 
 
@@ -85,11 +99,11 @@ def geocode_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.geocode_outcome_summary(read_table(spark, data_dir, "geocode_responses"))
 
 
-def business_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_area_coverage(spark: SparkSession, data_dir: str, areas_path: str | None = None) -> DataFrame:
     """Per province: events, located events and events whose cell has area names."""
-    return ops.business_area_coverage(ad_log(spark, data_dir), read_table(spark, data_dir, "business_areas"))
+    return ops.business_area_coverage(ad_log(spark, data_dir), business_areas(spark, data_dir, areas_path))
 
 
-def kpi_by_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_business_area(spark: SparkSession, data_dir: str, areas_path: str | None = None) -> DataFrame:
     """Funnel and spend metrics per business area of the events' cells."""
-    return ops.kpi_by_business_area(ad_log(spark, data_dir), read_table(spark, data_dir, "business_areas"))
+    return ops.kpi_by_business_area(ad_log(spark, data_dir), business_areas(spark, data_dir, areas_path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from adpulse.functions.geo import geohash_sql
 from adpulse.plans.kpi_sql import kpi_sql
+from adpulse.schema import DEVICE_ID_COLUMNS
 
 LOCATED = (
     "(TRY_CAST(long AS DOUBLE) BETWEEN 73.66 AND 135.05 "
@@ -78,10 +79,9 @@ SELECT geohash, business FROM new_cells
 UNION ALL
 SELECT geohash, business FROM business_areas WHERE geohash NOT IN (SELECT geohash FROM new_cells)
 """
-GEOCODE_OUTCOME_SUMMARY_SQL = f"""
-WITH {ANSWERS_CTE},
+_OUTCOMES_CTE = f"""{ANSWERS_CTE},
 o AS (
-  SELECT long, lat,
+  SELECT long, lat, fetched_at,
     CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
          WHEN status IS NULL THEN 'bad_body'
          WHEN status <> 0 THEN 'service_error'
@@ -89,8 +89,24 @@ o AS (
          WHEN len(coalesce(poi_tags, [])) > 0 THEN 'poi'
          ELSE 'empty' END AS outcome
   FROM answers)
+"""
+GEOCODE_OUTCOME_SUMMARY_SQL = f"""
+WITH {_OUTCOMES_CTE}
 SELECT outcome, count(*) AS responses, count(DISTINCT (long, lat)) AS coordinates FROM o GROUP BY outcome
 """
+GEOCODE_BACKLOG_SQL = f"""
+WITH {_OUTCOMES_CTE},
+e AS (SELECT long, lat, count(*) AS events FROM ad_log WHERE {LOCATED} GROUP BY long, lat)
+SELECT e.long, e.lat, e.events, count(o.outcome) AS attempts, max(o.fetched_at) AS last_attempt
+FROM e LEFT JOIN o ON e.long = o.long AND e.lat = o.lat
+GROUP BY e.long, e.lat, e.events
+HAVING NOT coalesce(bool_or(o.outcome IN ('business', 'poi', 'empty')), false)
+"""
+FILTER_LOCATED_DEVICES_SQL = f"""
+SELECT sessionid, long, lat FROM ad_log
+WHERE TRY_CAST(long AS DOUBLE) BETWEEN 73 AND 136 AND TRY_CAST(lat AS DOUBLE) BETWEEN 3 AND 54
+  AND ({' OR '.join(f"{c} <> ''" for c in DEVICE_ID_COLUMNS)})
+"""
 BUSINESS_AREA_COVERAGE_SQL = f"""
 WITH e AS (
   SELECT provincename, {LOCATED} AS located,

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import profiles as ops
-from adpulse.plans.tagging import user_profiles_of
-from adpulse.session import scratch_path
+from adpulse.plans.geo import BUILD_BUSINESS_AREA_DICTIONARY_SQL, build_business_area_dictionary
+from adpulse.plans.tagging import DAILY_USER_PROFILES_SQL, user_profiles_of
+from adpulse.session import output_or_scratch, scratch_path, stored
 from adpulse.sinks import profile_store
 from adpulse.sources.tables import read_table
 
@@ -68,12 +69,26 @@ def profile_snapshot_write(
 
 def profile_daily_delta(spark: SparkSession, data_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
     """Tag weight changes between today's profiles and each user's last snapshot before ``day``."""
-    return ops.daily_delta(user_profiles_of(spark, data_dir), _store(spark, data_dir, None), day)
+    return ops.daily_delta(stored(user_profiles_of(spark, data_dir), "profiles"), _store(spark, data_dir, None), day)
 
 
-def _new_profiles_cte() -> str:
-    from adpulse.plans.tagging_sql import DAILY_USER_PROFILES_SQL
+def area_refresh_user_profiles(spark: SparkSession, data_dir: str, areas_path: str | None = None) -> DataFrame:
+    """User profiles whose area tags come from a dictionary that this run refreshes from the geocoder answers.
+
+    The new dictionary is written to ``areas_path`` (default: a new folder
+    under the checkpoint root), and the events are tagged from that copy.
+    """
+    path = output_or_scratch(spark, areas_path, "business_areas")
+    build_business_area_dictionary(spark, data_dir, output_path=path)
+    return user_profiles_of(spark, data_dir, areas_path=path)
+
 
+AREA_REFRESH_USER_PROFILES_SQL = DAILY_USER_PROFILES_SQL.replace(
+    "LEFT JOIN business_areas b", f"LEFT JOIN ({BUILD_BUSINESS_AREA_DICTIONARY_SQL}) b"
+)
+
+
+def _new_profiles_cte() -> str:
     return f"prof AS ({DAILY_USER_PROFILES_SQL})"
 
 

@@ -13,7 +13,7 @@ from adpulse.functions.devices import all_device_ids as all_ids_expr
 from adpulse.functions.devices import primary_user_id
 from adpulse.operators import tagging as ops
 from adpulse.plans import tagging_sql as sql
-from adpulse.session import output_or_scratch
+from adpulse.session import output_or_scratch, stored
 from adpulse.sinks import files
 from adpulse.sources.dictionaries import (
     app_dict_from_lines,
@@ -21,7 +21,7 @@ from adpulse.sources.dictionaries import (
     read_stopwords_text,
     stopwords_from_table,
 )
-from adpulse.sources.tables import ad_log, read_table
+from adpulse.sources.tables import ad_log, business_areas, read_table
 
 PRIMARY_DEVICE_ID_SQL = sql.PRIMARY_DEVICE_ID_SQL
 ALL_DEVICE_IDS_SQL = sql.ALL_DEVICE_IDS_SQL
@@ -88,13 +88,13 @@ def app_name_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _family_job(name: str, family: str, doc: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+    def job(spark: SparkSession, data_dir: str, areas_path: str | None = None) -> DataFrame:
         return ops.family_tag_rows(
             ad_log(spark, data_dir),
             family,
             app_dict=app_dict(spark, data_dir) if family == "app" else None,
             stopwords=stopwords(spark, data_dir) if family == "keywords" else None,
-            areas=read_table(spark, data_dir, "business_areas") if family == "business" else None,
+            areas=business_areas(spark, data_dir, areas_path) if family == "business" else None,
         )
 
     job.__doc__ = doc
@@ -115,11 +115,11 @@ tag_city = _family_job("tag_city", "city", "(user_id, tag) for each event's city
 tag_business_area = _family_job("tag_business_area", "business", "(user_id, tag) for each area name of an event's cell.")
 
 
-def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_tags(spark: SparkSession, data_dir: str, areas_path: str | None = None) -> DataFrame:
     """All tags of each identified event, keyed by its primary id."""
     return ops.event_tags(
         ad_log(spark, data_dir), app_dict(spark, data_dir), stopwords(spark, data_dir),
-        read_table(spark, data_dir, "business_areas"),
+        business_areas(spark, data_dir, areas_path),
     )
 
 
@@ -133,11 +133,12 @@ def user_profiles_of(
     data_dir: str,
     app_dict_path: str | None = None,
     stopwords_path: str | None = None,
+    areas_path: str | None = None,
 ) -> DataFrame:
     """Tag weights summed per (user_id, tag) over all identified events (no output written)."""
     tagged = ops.event_tags(
         ad_log(spark, data_dir), app_dict(spark, data_dir, app_dict_path),
-        stopwords(spark, data_dir, stopwords_path), read_table(spark, data_dir, "business_areas"),
+        stopwords(spark, data_dir, stopwords_path), business_areas(spark, data_dir, areas_path),
     )
     return ops.user_profiles(tagged)
 
@@ -147,16 +148,18 @@ def daily_user_profiles(
     data_dir: str,
     app_dict_path: str | None = None,
     stopwords_path: str | None = None,
+    areas_path: str | None = None,
     output_path: str | None = None,
 ) -> DataFrame:
     """Tag weights summed per (user_id, tag) over all identified events.
 
     With ``app_dict_path`` / ``stopwords_path`` the dictionaries are read from
-    their text files. One text line per user (see ``format_profiles``) is
+    their text files, and with ``areas_path`` the area dictionary from where a
+    build wrote it. The weights are stored once; one text line per user (see ``format_profiles``) is
     written to ``output_path`` (default: a new folder under the checkpoint
     root).
     """
-    profiles = user_profiles_of(spark, data_dir, app_dict_path, stopwords_path)
+    profiles = stored(user_profiles_of(spark, data_dir, app_dict_path, stopwords_path, areas_path), "profiles")
     files.write_text(ops.format_profiles(profiles), output_or_scratch(spark, output_path, "profile_text"))
     return profiles
 

@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def business_areas(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The area dictionary at ``path``, as a dictionary build wrote it, or else the folder's own."""
+    return spark.read.parquet(path) if path else read_table(spark, data_dir, "business_areas")
+
+
 def _folder_keys(spark: SparkSession, path: str) -> list[str]:
     """The columns that a log at ``path`` keeps in folder names, outermost first."""
     keys: list[str] = []

@@ -22,6 +22,8 @@ CASES = [
     (jobs.geocode_outcome_summary, jobs.GEOCODE_OUTCOME_SUMMARY_SQL),
     (jobs.business_area_coverage, jobs.BUSINESS_AREA_COVERAGE_SQL),
     (jobs.kpi_by_business_area, jobs.KPI_BY_BUSINESS_AREA_SQL),
+    (jobs.filter_located_devices, jobs.FILTER_LOCATED_DEVICES_SQL),
+    (jobs.geocode_backlog, jobs.GEOCODE_BACKLOG_SQL),
 ]
 
 
