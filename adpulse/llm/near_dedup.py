@@ -321,12 +321,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: i
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document, the first by id, of each group of near duplicates. All columns stay.
 
-    Of rows that share an id one stays. Rows without an id all stay.
+    Texts are near duplicates from a similarity of ``percent`` on; see ``near_duplicates``. Of rows that share an id one stays. Rows without an id all stay.
     """
-    dropped = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-copies")
+    dropped = stored(near_duplicates(docs, percent=percent).where("not kept").select("doc_id").distinct(), "near-copies")
     left = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():

@@ -107,7 +107,7 @@ def test_two_stage_sorting_orders_suffixes():
     assert {i for i in range(len(data) - 50) if 0 not in data[i : i + 50]} <= set(order.tolist())
 
 
-def near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]:
+def near_groups(texts: dict[int, str | None], percent: int = 85) -> dict[int, tuple[int, int, bool]]:
     """Each text's number of shingles, smallest linked id and whether it is that one, from all pairs."""
     sets = {}
     for i, t in texts.items():
@@ -117,7 +117,7 @@ def near_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]
     for i in sets:
         for j in range(i):
             both = len(sets[i] & sets[j])
-            if both and 100 * both >= 85 * len(sets[i] | sets[j]) and label[i] != label[j]:
+            if both and 100 * both >= percent * len(sets[i] | sets[j]) and label[i] != label[j]:
                 low, high = sorted((label[i], label[j]))
                 label = {k: low if v == high else v for k, v in label.items()}
     return {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
@@ -127,7 +127,7 @@ def test_near_duplicates(docs, texts, empty):
     groups = near_groups(texts)
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in by_id(near_dedup.near_duplicates(docs)).items()} == groups
     kept = near_dedup.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and sorted(r[0] for r in kept.select("doc_id").collect()) == [i for i, x in groups.items() if x[2]]
+    assert kept.columns == docs.columns and sorted(r[0] for r in kept.select("doc_id").collect()) == [i for i, x in near_groups(texts, 80).items() if x[2]]
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
@@ -147,6 +147,14 @@ def test_near_duplicates_around_the_threshold(spark):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == groups
 
 
+def test_one_document_stays_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = {0: " ".join(words), 1: " ".join([*words[:30], "new", *words[31:70], "new", *words[71:]]), 2: " ".join([*words[:20], "x", *words[21:50], "x", *words[51:80], "x", *words[81:]])}
+    assert [kept for _, _, kept in near_groups(texts).values()] == [True] * 3
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert [r["doc_id"] for r in near_dedup.keep_one_of_each(frame).orderBy("doc_id").collect()] == [i for i, x in near_groups(texts, 80).items() if x[2]] == [0, 2]
+
+
 def test_language_model(docs, texts, empty):
     got = by_id(score_texts(docs.dropDuplicates(["doc_id"])))
     tokens = {i: [*WORD.findall(lower(t or "")), None] for i, t in texts.items()}
