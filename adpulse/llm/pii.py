@@ -26,7 +26,8 @@ FORMATS = {
 }
 FOUND = "identifier"
 KINDS = [*FORMATS, FOUND]
-MENTION = r"""(?<![\w-])([A-Za-z][\w-]{1,30}\s{0,2}[:=]\s{0,2}["']?)([^\s"',;<>()]{6,200})"""
+#: A label and its value, which runs to its delimiter. Possessive repeats keep this linear without a bound on either.
+MENTION = r"""(?<![\w-])([A-Za-z][\w-]++\s{0,2}[:=]\s{0,2}["']?)([^\s"',;<>()]{6,}+)"""
 #: A value of 20 or more letters and digits with both in it has the form of a key or a hash.
 KEY_FORM = r"^(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}$"
 _SPAN = "array<struct<start:int,kind:int,stop:int>>"

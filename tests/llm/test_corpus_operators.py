@@ -184,6 +184,15 @@ def test_personal_data(spark, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_long_tokens_are_redacted_whole(spark):
+    """All tokens here are made up for the test."""
+    label = "service_account_token_for_the_nightly_export"
+    token = lambda i, n: (hashlib.sha256(str(i).encode()).hexdigest() * 16)[:n]
+    rows = [f'{name} = "{token(i, n)}" end' for i, (name, n) in enumerate([("token", 40), (label, 40)] * 10 + [("token", 1000), (label, 1000), ("token", 100_000)])]
+    clean = by_id(pii.redact_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [clean[i]["text"] for i in (20, 21, 22)] == ['token = "[identifier]" end', f'{label} = "[identifier]" end', 'token = "[identifier]" end']
+
+
 def test_benchmark_leaks(spark, docs, texts, empty):
     items = {1: texts[61], 2: "far too short", 3: None, 4: "Ein Satz, den kein Dokument der Sammlung enthält, auch nicht fast"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
