@@ -42,14 +42,18 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else np.zeros(0, np.uint64)
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Sampled keys of the embedded windows of ``size`` words at ``starts``: one column for each walk and sample."""
+def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, lengths: np.ndarray | int | None = None) -> np.ndarray:
+    """Sampled keys of the embedded windows of ``size`` words at ``starts``: one column for each walk and sample.
+
+    Windows with ``lengths`` under ``size`` are padded.
+    """
+    lengths = size if lengths is None else lengths
     keys = []
     for walk in range(WALKS):
         at = np.zeros(len(starts), np.int64)
         copy = np.empty((3 * size, len(starts)), np.uint64)
         for j in range(3 * size):
-            now = np.where(at < size, words[starts + np.minimum(at, size - 1)], _PAD)
+            now = np.where(at < lengths, words[starts + np.minimum(at, lengths - 1)], _PAD)
             copy[j] = now
             at += (_step(now, walk << 20 | j) & np.uint64(1)).astype(np.int64)
         for sample in range(SAMPLES):
@@ -128,19 +132,19 @@ class BenchmarkIndex:
         known = np.zeros(len(hashes) + 1, np.int64)
         known[near + 1] = 1
         known = np.cumsum(known)
+        every = np.arange(len(hashes))
+        left = firsts[words.text + 1] - every
         for items in self.classes:
             size = items.size
-            if size > len(hashes):
-                continue
             # A window within reach of an item keeps at least this many of its word pairs.
             least = max(1, size - 1 - 2 * math.ceil(size * (150 - 1.5 * self.percent) / 100))
-            starts = np.arange(len(hashes) - size + 1)
-            full = known[size - 1 :][: len(starts)] - known[: len(starts)]
-            starts = starts[full >= least]
-            starts = starts[words.text[starts] == words.text[starts + size - 1]]
+            # An item that lacks words may end its text, so windows may pass that end by as many words as an item may lack.
+            lengths = np.minimum(left, size)
+            shared = known[every + lengths - 1] - known[:-1]
+            starts = np.flatnonzero((shared >= least) & (lengths >= size - size * (100 - self.percent) // 100))
             if not len(starts):
                 continue
-            keys = walk_keys(hashes, starts, size)
+            keys = walk_keys(hashes, starts, size, lengths[starts])
             low, high = (np.searchsorted(items.keys, keys.ravel(), side=side) for side in ("left", "right"))
             times = high - low
             at = np.arange(int(times.sum())) + np.repeat(low - np.cumsum(times) + times, times)

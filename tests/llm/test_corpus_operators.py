@@ -216,6 +216,21 @@ def test_edited_benchmark_items_are_found():
     assert len(found & {(i, i) for i in range(50)}) >= 45
 
 
+def test_benchmark_items_that_lack_words_are_found_at_the_end_of_a_text():
+    rng = random.Random(3)
+    items = [" ".join(f"w{rng.randrange(3000)}" for _ in range(16)) for _ in range(100)]
+    short = []
+    for i, item in enumerate(items):
+        words = item.split()
+        for _ in range(1 + i % 3):
+            del words[rng.randrange(len(words))]
+        short.append(" ".join(words))
+    index = BenchmarkIndex(list(range(100)), items)
+    for texts in (short, ["before " * 50 + t for t in short]):
+        found = {(r[0], r[1]) for r in index.find(pa.array(texts))}
+        assert len(found & {(i, i) for i in range(100)}) >= 95
+
+
 def test_piece_encoding_is_lossless_and_repeatable(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     one, again, other = (pieces.encode_documents(docs, path, seed=s) for s in (1, 1, 2))
