@@ -2,8 +2,8 @@
 
 A model file lists pieces with scores. Encoding starts from single letters and keeps
 merging the neighbours whose piece has the best score. With dropout, a keyed hash of the
-seed, the word and the merge's place decides whether that merge is skipped for
-good, so a rerun repeats its result while other seeds or documents vary the pieces.
+seed, the document, the word's place in it and the merge's place in the word decides whether
+that merge is skipped for good. So a rerun repeats its result, while every occurrence of a word varies.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm.words import Rolling, mix, small_batches
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SPACE = 0x2581
 #: Units with more letters than this go through the heap one by one; the rest are merged all at once.
 LONG_UNIT = 48
@@ -116,8 +116,13 @@ def merge_by_agenda(model: PieceModel, letters: np.ndarray, unit: int, dropout:
     return [p for p, a in zip(piece, alive) if a]
 
 
-def merge_together(model: PieceModel, letters: np.ndarray, sizes: np.ndarray, units: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Merge many units side by side, in each round the best candidate of each: pieces and their number by unit."""
+def merge_together(
+    model: PieceModel, letters: np.ndarray, sizes: np.ndarray, units: np.ndarray, dropout: float, offered: list[tuple[np.ndarray, ...]] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge many units side by side, in each round the best candidate of each: pieces and their number by unit.
+
+    ``offered`` takes all candidates that come up, as (place of the unit, start, middle, end).
+    """
     unit = np.repeat(np.arange(len(sizes)), sizes)
     start = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     piece, end = letters.copy(), start + 1
@@ -129,6 +134,8 @@ def merge_together(model: PieceModel, letters: np.ndarray, sizes: np.ndarray, un
         found = model.join(piece[at], piece[at + 1])
         merged[at], rank[at] = found, _NONE
         at, found = at[found >= 0], found[found >= 0]
+        if offered is not None:
+            offered.append((unit[at], start[at], end[at], end[at + 1]))
         if dropout:
             stay = ~_skipped(units[unit[at]], start[at], end[at], end[at + 1], dropout)
             at, found = at[stay], found[stay]
@@ -156,6 +163,17 @@ def merge_together(model: PieceModel, letters: np.ndarray, sizes: np.ndarray, un
     return piece[order], np.bincount(unit, minlength=len(sizes))
 
 
+def _any_skipped(offered: list[tuple[np.ndarray, ...]], which: np.ndarray, n: int, units: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether each of ``units`` skips any of the merges ``offered`` to the one of ``n`` contents that ``which`` names."""
+    content, *spans = (np.concatenate(x) for x in zip(*offered)) if offered else (np.zeros(0, np.int64),) * 4
+    order = np.argsort(content, kind="stable")
+    begin = np.searchsorted(content[order], np.arange(n + 1))
+    times = np.diff(begin)[which]
+    at = order[np.arange(int(times.sum())) + np.repeat(begin[which] - np.cumsum(times) + times, times)]
+    owner = np.repeat(np.arange(len(which)), times)
+    return np.bincount(owner[_skipped(units[owner], *(x[at] for x in spans), dropout)], minlength=len(which)) > 0
+
+
 def encode_texts(model: PieceModel, texts: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of ``texts``, end to end, and their number by text. ``keys`` seeds each text's dropout."""
     if not any(texts):
@@ -177,34 +195,45 @@ def encode_texts(model: PieceModel, texts: list[str], keys: np.ndarray, dropout:
     end = np.append(start[1:], len(codes))
     text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, np.append(firsts, len(codes)))))
     content = Rolling(mix(codes.astype(np.uint64) + np.uint64(1))).of(start, end)
-    unit = mix(content + (keys[text] if dropout else np.uint64(0)))
-    _, first, which = np.unique(unit, return_index=True, return_inverse=True)
-    sizes = end[first] - start[first]
-    short = np.flatnonzero((sizes <= LONG_UNIT) & ~bare[start[first]])
-    out: list[np.ndarray | None] = [None]
-    size, begin = sizes[short], start[first[short]]
-    flat = letters[np.arange(int(size.sum())) + np.repeat(begin - np.cumsum(size) + size, size)]
-    pieces, n_short = merge_together(model, flat, size, unit[first[short]], dropout)
-    counts = np.zeros(len(first), np.int64)
-    counts[short] = n_short
-    place = np.zeros(len(first), np.int64)
-    place[short] = np.cumsum(n_short) - n_short
-    out, total = [pieces], len(pieces)
-    rest = np.ones(len(first), bool)
-    rest[short] = False
-    for i in np.flatnonzero(rest).tolist():
-        a = start[first[i]]
+    _, first, which = np.unique(content, return_index=True, return_inverse=True)
+    sizes = end - start
+    short = (sizes <= LONG_UNIT) & ~bare[start]
+
+    def merge(at: np.ndarray, units: np.ndarray, dropout: float, offered: list[tuple[np.ndarray, ...]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        size = sizes[at]
+        flat = letters[np.arange(int(size.sum())) + np.repeat(start[at] - np.cumsum(size) + size, size)]
+        return merge_together(model, flat, size, units, dropout, offered)
+
+    # Equal short units are merged once without dropout. An occurrence that skips none of the merges on the way has the same pieces.
+    offered: list[tuple[np.ndarray, ...]] = []
+    whole = first[short[first]]
+    own, n_own = merge(whole, np.zeros(len(whole), np.uint64), 0.0, offered if dropout else None)
+    counts, place = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+    slot = np.zeros(len(first), np.int64)
+    slot[short[first]] = np.arange(len(whole))
+    shared = np.flatnonzero(short)
+    counts[shared], place[shared] = n_own[slot[which[shared]]], (np.cumsum(n_own) - n_own)[slot[which[shared]]]
+    out, total = [own], len(own)
+    units = np.zeros(len(start), np.uint64)
+    if dropout:
+        units = mix(keys[text] ^ mix((np.arange(len(start)) - np.searchsorted(text, text)).astype(np.uint64) + np.uint64(1)))
+        varied = shared[_any_skipped(offered, slot[which[shared]], len(whole), units[shared], dropout)]
+        own, n_own = merge(varied, units[varied], dropout)
+        counts[varied], place[varied] = n_own, np.cumsum(n_own) - n_own + total
+        out.append(own)
+        total += len(own)
+    for i in np.flatnonzero(~short).tolist():
+        a = start[i]
         if bare[a]:
             own = model.bytes[list(chr(codes[a]).encode())]
         else:
-            own = np.array(merge_by_agenda(model, letters[a : a + sizes[i]], int(unit[first[i]]), dropout), np.int32)
+            own = np.array(merge_by_agenda(model, letters[a : end[i]], int(units[i]), dropout), np.int32)
         counts[i], place[i] = len(own), total
         out.append(own)
         total += len(own)
     pieces = np.concatenate(out)
-    count = counts[which]
-    ids = pieces[np.arange(int(count.sum())) + np.repeat(place[which] - np.cumsum(count) + count, count)]
-    return ids, np.bincount(text, weights=count, minlength=len(texts)).astype(np.int64)
+    ids = pieces[np.arange(int(counts.sum())) + np.repeat(place - np.cumsum(counts) + counts, counts)]
+    return ids, np.bincount(text, weights=counts, minlength=len(texts)).astype(np.int64)
 
 
 def decode_pieces(model: PieceModel, ids: np.ndarray) -> str:
@@ -212,11 +241,11 @@ def decode_pieces(model: PieceModel, ids: np.ndarray) -> str:
     return b"".join([model.output[i] for i in ids.tolist()])[1:].decode()
 
 
-def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1, variants: int = 4) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """(doc_id, n_chars, n_pieces, piece_ids), one row for each input row.
 
     ``model_path`` names a SentencePiece BPE model that every executor can open. Each merge is skipped with the probability ``dropout``.
-    Documents fall by id into ``variants`` that skip different merges; another ``seed`` changes all. A null text encodes like an empty one, to no pieces. Letters that the model lacks become bytes. ``decode_documents`` inverts this.
+    Every occurrence of a word skips merges of its own; another ``seed`` changes all. A null text encodes like an empty one, to no pieces. Letters that the model lacks become bytes. ``decode_documents`` inverts this.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +253,7 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, see
         for batch in small_batches(batches, SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64)
-            keys = mix(mix(ids) % np.uint64(variants) + np.uint64(seed * 1_000_003))
+            keys = mix(mix(ids) + np.uint64(seed * 1_000_003))
             pieces, counts = encode_texts(model, texts, keys, dropout)
             offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
             yield pa.RecordBatch.from_arrays(

@@ -240,6 +240,22 @@ def test_piece_encoding_is_lossless_and_repeatable(docs, texts, empty):
     assert pieces.encode_documents(empty, path).count() == 0
 
 
+def test_every_occurrence_of_a_word_has_its_own_dropout():
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    ids, counts = pieces.encode_texts(model, [" ".join(["international"] * 400)] * 2, np.array([1, 2], np.uint64), 0.1)
+    forms = []
+    for text in np.split(ids, np.cumsum(counts)[:-1]):
+        words = "/".join(model.output[i].decode() for i in text.tolist()).split(" ")[1:]
+        assert {w.replace("/", "") for w in words} == {"international"} and len(words) == 400
+        forms.append([w.strip("/") for w in words])
+    assert len(set(forms[0])) > 20 and forms[0] != forms[1]
+    # Shared results equal those of merging each occurrence alone.
+    letters = model.letters[[pieces.SPACE, *map(ord, "international")]]
+    place = pieces.mix(np.arange(400).astype(np.uint64) + np.uint64(1))
+    alone = [pieces.merge_by_agenda(model, letters, int(unit), 0.1) for unit in pieces.mix(np.uint64(1) ^ place)]
+    assert ids[: counts[0]].tolist() == [i for word in alone for i in word]
+
+
 def test_piece_encoding_without_dropout_equals_the_library(texts):
     from sentencepiece import SentencePieceProcessor
 
