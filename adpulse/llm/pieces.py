@@ -16,6 +16,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adpulse.llm.words import Rolling, mix, small_batches
 
@@ -265,17 +267,22 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = 0.1, see
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, text) from (doc_id, piece_ids). A null list gives a null text."""
+    """``encoded`` with the text that its ``piece_ids`` give back, as ``text``. A null list gives a null text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
         for batch in batches:
-            texts = [None if x.as_py() is None else decode_pieces(model, x.values.to_numpy(zero_copy_only=False)) for x in batch.column("piece_ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            texts = [None if not x.is_valid else decode_pieces(model, x.values.to_numpy(zero_copy_only=False)) for x in batch.column("piece_ids")]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.select("doc_id", "piece_ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents`` encoded with merge dropout, by the model in the folder that TOKENIZER_DIR names."""
-    return encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    """``documents`` encoded with merge dropout, by the model in the folder that TOKENIZER_DIR names.
+
+    decoded_sha256 is the hash of the text that the pieces give back. It equals that of the document's text.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    decoded = decode_documents(encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path), path)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

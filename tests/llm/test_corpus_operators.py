@@ -240,6 +240,12 @@ def test_piece_encoding_is_lossless_and_repeatable(docs, texts, empty):
     assert pieces.encode_documents(empty, path).count() == 0
 
 
+def test_encoded_documents_give_their_texts_back(spark, small_dir):
+    texts = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr("doc_id", "sha2(coalesce(text, ''), 256) as hash")
+    got = pieces.sentencepiece(spark, small_dir).select("doc_id", "decoded_sha256")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, texts.collect()))
+
+
 def test_every_occurrence_of_a_word_has_its_own_dropout():
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     ids, counts = pieces.encode_texts(model, [" ".join(["international"] * 400)] * 2, np.array([1, 2], np.uint64), 0.1)
