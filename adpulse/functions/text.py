@@ -60,3 +60,22 @@ def bigint_or_null(col: Column) -> Column:
 def double_or_null(col: Column) -> Column:
     """Parse decimal text (see DOUBLE_TEXT_PATTERN) as a double; NULL when malformed."""
     return F.when(col.rlike(DOUBLE_TEXT_PATTERN), F.trim(col).try_cast("double"))
+
+
+def second_of(col: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of an exact timestamp string that names a real date and time, else NULL.
+
+    No time zone takes part, so that no hour is skipped or repeated.
+    """
+    text = exact_datetime_text(col)
+    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
+    hour, minute, second = (F.substring(text, at, 2).cast("long") for at in (12, 15, 18))
+    return F.when((hour < 24) & (minute < 60) & (second < 60), days * 86400 + hour * 3600 + minute * 60 + second)
+
+
+def datetime_text(second: Column) -> Column:
+    """The ``yyyy-MM-dd HH:mm:ss`` string of seconds since 1970; undoes ``second_of``."""
+    day = F.date_from_unix_date(F.floor(second / 86400).cast("int")).cast("string")
+    of_day = F.pmod(second, F.lit(86400))
+    text = F.format_string("%s %02d:%02d:%02d", day, F.floor(of_day / 3600), F.floor(of_day % 3600 / 60), of_day % 60)
+    return F.when(second.isNotNull(), text)
