@@ -9,10 +9,9 @@ and rewires it towards each component's smallest vertex:
 * small-star: every vertex links itself and its smaller neighbours to the
   smallest of them.
 
-Both steps are a ``groupBy().agg(min)`` per vertex joined back to the
-edges, so a hub vertex never has its neighbour list collected: its minimum
-is a partial aggregate, and the few vertices with a large share of all edges
-are joined by broadcast, so their edges are never gathered in one task. The process stops when the edges form a
+Both steps need the minimum at each vertex: a window over its edges, or, once some vertex has a
+large share of all edges, partial aggregates joined back, by broadcast for such vertices, so that their edges
+are never gathered in one task. The process stops when the edges form a
 star per component (every vertex points at its component's minimum); it
 needs O(log^2 n) rounds, against one round per hop for label propagation.
 Each round's edges are checkpointed to the session's checkpoint folder, so
@@ -24,7 +23,7 @@ point order for strings and numeric order for numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from adpulse.session import checkpoint_root
@@ -41,48 +40,48 @@ def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     return e.select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")).distinct()
 
 
-def _with_minimum(edges: DataFrame, minima: DataFrame, key: str, hot_degree: int) -> DataFrame:
-    """``edges`` joined with the minimum of their ``key`` vertex; edges of hot vertices stay where they are."""
-    hot = F.broadcast(minima.where(F.col("degree") > hot_degree))
-    rest = edges.join(hot.select(key), key, "left_anti").join(minima.where(F.col("degree") <= hot_degree), key)
+def _with_minimum(edges: DataFrame, key: str, other: str, hot_degree: int | None) -> DataFrame:
+    """``edges`` with ``m``, the smallest ``other`` end at their ``key`` vertex.
+
+    Without hot vertices one shuffle brings each vertex's edges together. With ``hot_degree``, minima are aggregated
+    first, and the edges of vertices that have more edges than that stay where they are.
+    """
+    if hot_degree is None:
+        return edges.withColumn("m", F.min(other).over(Window.partitionBy(key)))
+    minima = edges.groupBy(key).agg(F.min(other).alias("m"), F.count(F.lit(1)).alias("degree"))
+    hot = F.broadcast(minima.where(F.col("degree") > hot_degree).drop("degree"))
+    rest = edges.join(hot.select(key), key, "left_anti").join(minima.where(F.col("degree") <= hot_degree).drop("degree"), key)
     return edges.join(hot, key).unionByName(rest)
 
 
-def _large_star(e: DataFrame, hot_degree: int) -> DataFrame:
-    both = e.select(F.col("big").alias("node"), F.col("small").alias("nbr")).unionByName(
-        e.select(F.col("small").alias("node"), F.col("big").alias("nbr"))
-    )
-    mins = both.groupBy("node").agg(F.min("nbr").alias("m"), F.count(F.lit(1)).alias("degree")).select(
-        "node", F.least("node", "m").alias("m"), "degree"
-    )
+def _large_star(e: DataFrame, hot_degree: int | None) -> DataFrame:
+    ends = F.array(F.struct(F.col("big").alias("node"), F.col("small").alias("nbr")), F.struct(F.col("small").alias("node"), F.col("big").alias("nbr")))
+    both = e.select(F.inline(ends))
     return (
-        _with_minimum(both, mins, "node", hot_degree)
+        _with_minimum(both, "node", "nbr", hot_degree)
         .where(F.col("nbr") > F.col("node"))
-        .select(F.col("nbr").alias("big"), F.col("m").alias("small"))
+        .select(F.col("nbr").alias("big"), F.least("node", "m").alias("small"))
     )
 
 
-def _small_star(e: DataFrame, hot_degree: int) -> DataFrame:
+def _small_star(e: DataFrame, hot_degree: int | None) -> DataFrame:
     """Small-star over possibly repeated edges; the result is de-duplicated."""
-    mins = e.groupBy("big").agg(F.min("small").alias("m"), F.count(F.lit(1)).alias("degree"))
-    moved = (
-        _with_minimum(e, mins, "big", hot_degree)
-        .where(F.col("small") != F.col("m"))
-        .select(F.col("small").alias("big"), F.col("m").alias("small"))
-    )
-    return moved.unionByName(mins.select("big", F.col("m").alias("small"))).distinct()
+    moved = F.array(F.struct("big", F.col("m").alias("small")), F.struct(F.col("small").alias("big"), F.col("m").alias("small")))
+    return _with_minimum(e, "big", "small", hot_degree).select(F.inline(moved)).where(F.col("big") != F.col("small")).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex with a smaller neighbour has exactly one edge, to a root."""
-    roles = e.select(F.col("big").alias("node"), F.lit(1).alias("as_big")).unionByName(
-        e.select(F.col("small").alias("node"), F.lit(0).alias("as_big"))
-    )
-    stats = roles.groupBy("node").agg(
-        F.sum("as_big").alias("nb"), F.count(F.lit(1)).alias("n")
-    )
-    bad = stats.where((F.col("nb") > 1) | ((F.col("nb") >= 1) & (F.col("n") > F.col("nb"))))
-    return bad.limit(1).count() == 0
+def _shape(e: DataFrame) -> Row:
+    """How far the edges are from a star forest, their number, and the most edges of a vertex.
+
+    In a star forest every vertex with a smaller neighbour has exactly one edge, to a root; ``bad`` counts the others.
+    """
+    ends = F.array(F.struct(F.col("big").alias("node"), F.lit(1).alias("as_big")), F.struct(F.col("small").alias("node"), F.lit(0).alias("as_big")))
+    stats = e.select(F.inline(ends)).groupBy("node").agg(F.sum("as_big").alias("nb"), F.count(F.lit(1)).alias("n"))
+    bad = (F.col("nb") > 1) | ((F.col("nb") >= 1) & (F.col("n") > F.col("nb")))
+    return stats.agg(
+        F.count_if(bad).alias("bad"), F.coalesce(F.sum("nb"), F.lit(0)).alias("edges"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("most"), F.coalesce(F.max("nb"), F.lit(0)).alias("most_smaller"),
+    ).first()
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -94,13 +93,14 @@ def _materialize(df: DataFrame) -> DataFrame:
 def star_edges(edges: DataFrame) -> DataFrame:
     """(big, small) edges where small is the minimum vertex of big's component."""
     e = _materialize(edges)
-    hot_degree = max(1000, int(2 * e.count() * HOT_SHARE))
-    # A star forest passes a round unchanged, so the first check can wait
-    # until one round has run.
-    while True:
-        e = _materialize(_small_star(_large_star(e, hot_degree), hot_degree))
-        if _is_star_forest(e):
-            return e
+    shape = _shape(e)
+    hot = max(1000, int(2 * shape["edges"] * HOT_SHARE))
+    while shape["bad"]:
+        # Large-star hands each vertex one edge for each smaller neighbour, which bounds the degrees in small-star.
+        large = _large_star(e, hot if shape["most"] > hot else None)
+        e = _materialize(_small_star(large, hot if shape["most_smaller"] > hot else None))
+        shape = _shape(e)
+    return e
 
 
 def connected_components(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adpulse.operators import graph
 from adpulse.operators.tagging import identified_events
 from adpulse.schema import DEVICE_ID_COLUMNS
+from adpulse.session import stored
 
 HUB_DEGREE = 50
 
@@ -24,6 +25,11 @@ def id_lists(log: DataFrame) -> DataFrame:
     return identified_events(log.select(*DEVICE_ID_COLUMNS), "ids").select("ids")
 
 
+def distinct_id_lists(log: DataFrame) -> DataFrame:
+    """The different id lists of the log, stored: all that components and hubs depend on, in one read of the log."""
+    return stored(id_lists(log).distinct(), "id_lists")
+
+
 def star_links(id_lists_df: DataFrame) -> DataFrame:
     """(src, dst) for each event and each of its ids, repeats kept: the input of the
     graph steps, which de-duplicate once themselves."""

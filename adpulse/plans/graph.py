@@ -121,7 +121,7 @@ def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component (smallest connected id) of every device id."""
-    return identity.identity_components(identity.id_lists(ad_log(spark, data_dir)))
+    return identity.identity_components(identity.distinct_id_lists(ad_log(spark, data_dir)))
 
 
 def hub_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_components_capped_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-id components after removing hub ids from every event."""
-    return identity.components_without_hubs(identity.id_lists(ad_log(spark, data_dir)))
+    return identity.components_without_hubs(identity.distinct_id_lists(ad_log(spark, data_dir)))
 
 
 def _tagged_all_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +151,7 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_identity_profiles(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Tag weights summed per identity component, stored as Parquet at ``output_path``
     (default: a new folder under the checkpoint root) and read back from there."""
-    tagged = _tagged_all_ids(spark, data_dir)
-    comps = identity.identity_components(tagged.select("ids"))
-    merged = identity.merged_profiles(tagged, comps)
+    merged = identity.merged_profiles(_tagged_all_ids(spark, data_dir), identity_components(spark, data_dir))
     path = output_or_scratch(spark, output_path, "merged_profiles")
     merged.write.parquet(path)
     return spark.read.parquet(path)
