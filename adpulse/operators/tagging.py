@@ -213,6 +213,9 @@ def family_tag_rows(
     """``(user_id, tag)`` rows of one rule family, one per tag occurrence."""
     extra = ["long", "lat"] if family == "business" else []
     events = identified_events(log.select(*TAG_INPUTS, *extra, *_ID_COLUMNS), "user_id")
+    if family == "keywords" and stopwords is not None:
+        words = events.select("user_id", F.explode(rules.keyword_pieces()).alias("word"))
+        return remove_stopwords(words, stopwords).select("user_id", F.concat(F.lit("K"), "word").alias("tag"))
     tagged = with_tags(events, app_dict, stopwords, areas, [family])
     return tagged.select("user_id", F.explode("tags").alias("tag"))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import approx as ops
+from adpulse.operators.reach import daily_reach, reach_overlap
 from adpulse.plans.tagging import stopwords
+from adpulse.session import output_or_scratch
 from adpulse.sources.tables import ad_log
 
 
@@ -27,3 +29,20 @@ def approx_winprice_quantiles_by_channel(spark: SparkSession, data_dir: str) ->
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter keywords across the whole log with their counts."""
     return ops.top_keywords(ad_log(spark, data_dir), stopwords(spark, data_dir))
+
+
+def period_reach_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    first: tuple[str, str] = ("2026-06-01", "2026-06-03"),
+    second: tuple[str, str] = ("2026-06-04", "2026-06-07"),
+    summaries_path: str | None = None,
+) -> DataFrame:
+    """Estimated users of every report group in two periods, and how many of them occur in both.
+
+    One summary for each day and group is stored at ``summaries_path`` (default: a new folder under the checkpoint
+    root). ``operators.reach.reach_overlap`` answers other periods from the same summaries.
+    """
+    path = output_or_scratch(spark, summaries_path, "daily_reach")
+    daily_reach(ad_log(spark, data_dir)).write.parquet(path)
+    return reach_overlap(spark.read.parquet(path), first, second)

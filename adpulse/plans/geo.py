@@ -4,8 +4,11 @@ business-area dictionary."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adpulse.functions.geo import parsed
 from adpulse.operators import geo as ops
+from adpulse.operators.nearest import nearest_places
 from adpulse.plans import geo_sql
 from adpulse.session import output_or_scratch
 from adpulse.sinks import files
@@ -24,6 +27,7 @@ BUSINESS_AREA_COVERAGE_SQL = geo_sql.BUSINESS_AREA_COVERAGE_SQL
 KPI_BY_BUSINESS_AREA_SQL = geo_sql.KPI_BY_BUSINESS_AREA_SQL
 FILTER_LOCATED_DEVICES_SQL = geo_sql.FILTER_LOCATED_DEVICES_SQL
 GEOCODE_BACKLOG_SQL = geo_sql.GEOCODE_BACKLOG_SQL
+NEAREST_BUSINESS_AREA_SQL = geo_sql.NEAREST_BUSINESS_AREA_SQL
 
 
 def filter_geo_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +111,10 @@ def business_area_coverage(spark: SparkSession, data_dir: str, areas_path: str |
 def kpi_by_business_area(spark: SparkSession, data_dir: str, areas_path: str | None = None) -> DataFrame:
     """Funnel and spend metrics per business area of the events' cells."""
     return ops.kpi_by_business_area(ad_log(spark, data_dir), business_areas(spark, data_dir, areas_path))
+
+
+def nearest_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest named area of the dictionary for every located coordinate pair, with its distance."""
+    pairs = ops.distinct_coordinates(ad_log(spark, data_dir)).select("long", "lat", parsed(F.col("long")).alias("x_long"), parsed(F.col("lat")).alias("x_lat"))
+    nearest = nearest_places(pairs, read_table(spark, data_dir, "business_areas"))
+    return pairs.join(nearest, ["x_long", "x_lat"], "left").select("long", "lat", "geohash", "business", "distance_m")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adpulse.functions.geo import geohash_sql
+from adpulse.functions.geo import GEOHASH_ALPHABET, geohash_sql
 from adpulse.plans.kpi_sql import kpi_sql
 from adpulse.schema import DEVICE_ID_COLUMNS
 
@@ -128,3 +128,25 @@ KPI_BY_BUSINESS_AREA_SQL = kpi_sql(
         FROM business_areas) n
   ON n.geohash = e.cell) AS src""",
 )
+
+# Every point with every place: the brute-force answer.
+_INDEX = "list_sum(list_transform(range(20), lambda i: ((code >> (2 * i + {first})) & 1) << i))"
+NEAREST_BUSINESS_AREA_SQL = f"""
+WITH codes AS (
+  SELECT geohash, business, list_sum(list_transform(range(1, 9), lambda i:
+           CAST(strpos('{GEOHASH_ALPHABET}', substr(geohash, i, 1)) - 1 AS BIGINT) << (5 * (8 - i)))) AS code
+  FROM business_areas
+  WHERE regexp_full_match(geohash, '[{GEOHASH_ALPHABET}]{{8}}') AND regexp_matches(business, '[^\\s\\x{{3000}}]')),
+places AS (
+  SELECT geohash, business, ({_INDEX.format(first=1)} + 0.5) * 360.0::DOUBLE / 1048576 - 180 AS plong,
+         ({_INDEX.format(first=0)} + 0.5) * 180.0::DOUBLE / 1048576 - 90 AS plat FROM codes),
+pairs AS (SELECT DISTINCT long, lat, TRY_CAST(long AS DOUBLE) AS x, TRY_CAST(lat AS DOUBLE) AS y FROM ad_log WHERE {LOCATED}),
+dist AS (
+  SELECT long, lat, geohash, business,
+         2 * 6371000 * asin(sqrt(pow(sin(radians(plat - y) / 2), 2)
+           + cos(radians(y)) * cos(radians(plat)) * pow(sin(radians(plong - x) / 2), 2))) AS d
+  FROM pairs LEFT JOIN places ON true),
+near AS (SELECT *, min(d) OVER (PARTITION BY long, lat) AS best FROM dist)
+SELECT long, lat, min(geohash) AS geohash, arg_min(business, geohash) AS business, arg_min(d, geohash) AS distance_m
+FROM near WHERE d IS NULL OR d < best + 0.001 GROUP BY long, lat
+"""

@@ -10,7 +10,10 @@ from adpulse.operators import identity
 from adpulse.operators import tagging
 from adpulse.plans.tagging import app_dict, stopwords
 from adpulse.plans.tagging_sql import ALL_IDS, EVENT_TAGS_ALL_IDS_SQL, HAS_ID
-from adpulse.session import output_or_scratch
+from adpulse.functions.text import day_of
+from adpulse.functions.devices import all_device_ids
+from adpulse.schema import DEVICE_ID_COLUMNS
+from adpulse.session import output_or_scratch, scratch_path, stored
 from adpulse.sources.tables import ad_log, read_table
 
 
@@ -157,3 +160,27 @@ def merged_identity_profiles(spark: SparkSession, data_dir: str, output_path: st
     return spark.read.parquet(path)
 
 
+
+
+def identity_daily_merges(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> DataFrame:
+    """Which components each day's device links relabelled: (day, old_component, component, ids).
+
+    Links are first dealt out by day, so that each day reads only its own. Each id's component after a day is stored in a
+    folder of ``labels_dir`` (default: a new one under the checkpoint root) and is all that the next day starts from. Events without a day come first.
+    """
+    root = output_or_scratch(spark, labels_dir, "daily_components").rstrip("/")
+    log = ad_log(spark, data_dir).select("requestdate", *DEVICE_ID_COLUMNS)
+    lists = log.select(day_of(F.col("requestdate")).alias("day"), all_device_ids().alias("ids")).where(F.size("ids") > 0).distinct()
+    path = scratch_path(spark, "daily_id_lists")
+    lists.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    by_day = spark.read.schema(lists.schema).parquet(path)
+    # One row for each calendar day of the log.
+    days = sorted((r["day"] for r in by_day.select("day").distinct().collect()), key=lambda d: d or "")
+    labels = None
+    merges = spark.createDataFrame([], "day string, old_component string, component string, ids long")
+    for day in days:
+        after, changes = identity.add_links(labels, by_day.where(F.col("day").eqNullSafe(F.lit(day))).select("ids"))
+        after.write.parquet(f"{root}/until={day or 'unknown'}")
+        merges = merges.unionByName(stored(changes.select(F.lit(day).cast("string").alias("day"), "*"), "relabelled"))
+        labels = spark.read.schema(after.schema).parquet(f"{root}/until={day or 'unknown'}")
+    return merges

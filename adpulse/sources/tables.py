@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet dataset at ``path`` has a data file directly in its folder."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"), "*.parquet")
+    return bool(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern))
+
+
 def business_areas(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The area dictionary at ``path``, as a dictionary build wrote it, or else the folder's own."""
     return spark.read.parquet(path) if path else read_table(spark, data_dir, "business_areas")

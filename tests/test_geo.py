@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.geo import geohash, in_box
 from adpulse.operators import geo as ops
+from adpulse.operators.nearest import nearest_places, place_centres
 from adpulse.plans import geo as jobs
 from tests.compare import assert_same_rows
 
@@ -103,3 +106,26 @@ def test_only_valid_answers_with_text_count(spark):
     found = {r["long"]: r["business"] for r in ops.parse_geocode_responses(answers).collect()}
     assert found == {"0": "a;b", "1": "", "2": "", "3": "", "4": "", "5": ""}
     assert {r["long"]: r["business"] for r in ops.poi_fallback_areas(answers).collect()} == {"1": "poi", "2": "poi"}
+
+
+def test_nearest_area_equals_brute_force(spark, data_dir, odd_dir):
+    assert assert_same_rows(jobs.nearest_business_area(spark, data_dir), data_dir, jobs.NEAREST_BUSINESS_AREA_SQL) > 0
+    assert_same_rows(jobs.nearest_business_area(spark, odd_dir), odd_dir, jobs.NEAREST_BUSINESS_AREA_SQL)
+
+
+def test_nearest_area_far_away_and_across_the_date_line(spark):
+    areas = spark.createDataFrame([("xbpbpbpb", "west"), ("80000000", "east"), ("wx4g0000", "city"), ("bad", "x"), ("wx4g0001", " ")], "geohash string, business string")
+    points = spark.createDataFrame([(-179.9, 0.0), (179.99, 0.0), (-60.0, -80.0), (116.4, 39.9), (116.4, 39.9)], "x_long double, x_lat double")
+    centres = {r["business"]: (r["place_long"], r["place_lat"]) for r in place_centres(areas).collect()}
+    assert set(centres) == {"west", "east", "city"}
+
+    def metres(a, b):
+        (x, y), (u, v) = (map(math.radians, p) for p in (a, b))
+        return 2 * 6371000 * math.asin(math.sqrt(math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2))
+
+    got = {(r["x_long"], r["x_lat"]): (r["business"], r["distance_m"]) for r in nearest_places(points, areas).collect()}
+    assert len(got) == 4
+    for point, (name, distance) in got.items():
+        best = min(centres, key=lambda n: metres(point, centres[n]))
+        assert (name, distance) == (best, pytest.approx(metres(point, centres[best])))
+    assert nearest_places(points, areas.limit(0)).count() == 0
