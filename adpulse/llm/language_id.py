@@ -24,7 +24,7 @@ STRIDE = WINDOW - max(WIDTHS) + 1
 #: Windows that are scored at once, few enough for the processor's cache.
 TOGETHER = 256
 UNKNOWN = "und"
-SAMPLE_WINDOWS = 4
+SAMPLE_WINDOWS = 8
 
 
 def text_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,14 +110,14 @@ class ByteNetwork:
                 self.values[i] -= rate * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-7)
 
 
-def train_network(docs: DataFrame, labelled: DataFrame, most_texts: int = 8000) -> ByteNetwork | None:
+def train_network(docs: DataFrame, labelled: DataFrame, most_texts: int = 8000, most_each: int = 1000) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (doc_id, lang), or None if no text of ``docs`` has one.
 
-    It learns from at most ``most_texts`` texts, chosen by hash and spread evenly over the languages, of which a
-    few windows of different lengths each come to the driver.
+    It learns from at most ``most_texts`` texts, and ``most_each`` of a language, chosen by hash, of which a
+    few windows of different lengths each come to the driver. Up to 1000 texts a language, Spark drops other rows before the shuffle.
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= most_texts)
+    ranked = labelled.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= most_each)
     # At most most_texts rows of an id and a short name.
     chosen = F.broadcast(ranked.orderBy("rank", "lang").limit(most_texts).select("doc_id", "lang"))
 
