@@ -133,12 +133,19 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the personal data in ``text`` replaced by its kind, as in ``[email]``. All columns and rows stay."""
-    spans = find_personal_data(docs).where("size(spans) > 0").select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_key"), "spans").dropDuplicates(["_id", "_key"])
-    spans = stored(spans.withColumnRenamed("spans", "_spans"), "spans-to-redact")
-    own = (F.coalesce(docs["doc_id"].cast("long"), F.lit(-1)) == spans["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == spans["_key"])
-    text = F.when(spans["_spans"].isNull(), docs["text"]).otherwise(redact(docs["text"], spans["_spans"]))
-    return docs.join(spans, own, "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    """``docs`` with the personal data in ``text`` replaced by its kind, as in ``[email]``. All columns and rows stay.
+
+    Fixed formats are replaced where the text is read. Only texts with a mention that may be an identifier are joined with what was found.
+    """
+    found = find_personal_data(docs).where("size(spans) > size(base)")
+    found = found.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_key"])
+    found = stored(found, "spans-to-redact")
+    mentioned = F.coalesce(docs["text"].rlike(MENTION), F.lit(False))
+    some, others = docs.where(mentioned), docs.where(~mentioned)
+    own = (F.coalesce(some["doc_id"].cast("long"), F.lit(-1)) == found["_id"]) & (F.xxhash64(some["text"]) == found["_key"])
+    clean = lambda frame, spans: [redact(frame["text"], spans).alias(c) if c == "text" else frame[c] for c in frame.columns]
+    joined = some.join(found, own, "left").select(*clean(some, F.coalesce(found["_spans"], base_spans(some["text"]))))
+    return others.select(*clean(others, base_spans(others["text"]))).unionByName(joined)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

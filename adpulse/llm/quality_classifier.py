@@ -50,6 +50,60 @@ def _strength(groups: DataFrame, mean: float) -> float:
     return float(np.clip(mean * (1 - mean) / max(between, 1e-9) - 1, 1.0, 1000.0))
 
 
+def _named(docs: DataFrame, site: Column, section: Column, *more: Column) -> DataFrame:
+    """``more`` columns with the site, section and text of each row; null is empty."""
+    named = {"site": site, "section": section, "text": F.col("text")}
+    return docs.select(*more, *(F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in named.items()))
+
+
+class QualityModel:
+    """A fitted classifier and the priors of sites and sections, which judge any texts from the same sites."""
+
+    def __init__(self, stats: DataFrame, labels: DataFrame, least: float, most_labels: int):
+        self.least = least
+        known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other")
+        chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
+        sample = stats.select("doc_id", "features").join(chosen, "doc_id").select("features", "label").toPandas()
+        weights = [0.0] * (len(SHARES) + 3)
+        if sample["label"].nunique() == 2:
+            weights = [float(w) for w in fit_logistic(np.stack(sample["features"].to_list()), sample["label"].to_numpy(float))]
+        odds = F.lit(weights[-1])
+        for i, w in enumerate(weights[:-1]):
+            odds = odds + F.col("features")[i] * w
+        self.text_quality = 1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(12.0)), F.lit(-12.0))))
+
+        scored = stats.select("site", "section", self.text_quality.alias("text_quality"))
+        sections = stored(scored.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("good")), "section-evidence")
+        sites = stored(sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "site-evidence")
+        total = sites.agg(F.sum("good") / F.sum("n")).first()[0]
+        self.mean = 0.5 if total is None else min(max(float(total), 1e-6), 1 - 1e-6)
+        of_site, of_section = _strength(sites, self.mean), _strength(sections, self.mean)
+        sites = sites.select("site", ((F.col("good") + of_site * self.mean) / (F.col("n") + of_site)).alias("site_quality"))
+        priors = sections.join(sites, "site").select("site", "section", "site_quality", ((F.col("good") + of_section * F.col("site_quality")) / (F.col("n") + of_section)).alias("section_quality"))
+        # Stored before joins, so that a site with very many documents can be split over tasks.
+        self.priors = stored(priors, "section-priors")
+
+    def judge(self, stats: DataFrame) -> DataFrame:
+        """``stats`` with text_quality, site_quality, section_quality, quality and accepted instead of its features."""
+        log_odds = lambda p: F.log(p / (1 - p))
+        inside = F.greatest(F.least(F.col("section_quality"), F.lit(1 - 1e-6)), F.lit(1e-6))
+        evidence = log_odds(F.col("text_quality")) + log_odds(inside) - log_odds(F.lit(self.mean))
+        scored = stats.withColumn("text_quality", self.text_quality).drop("features").join(self.priors, ["site", "section"])
+        return scored.withColumn("quality", 1 / (1 + F.exp(-evidence))).withColumn("accepted", F.col("quality") >= self.least)
+
+
+def _features_of(docs: DataFrame, site: Column, section: Column, *more: Column) -> DataFrame:
+    named = _named(docs, site, section, *more)
+    keep = [c for c in named.columns if c != "text"]
+    return text_stats(named, keep).select(*keep, F.array(*_features()).alias("features"))
+
+
+def _fitted(docs: DataFrame, labels: DataFrame, site: Column, section: Column, least: float, most_labels: int) -> tuple[QualityModel, DataFrame]:
+    text_key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    stats = stored(_features_of(docs, site, section, F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key")), "quality-features")
+    return QualityModel(stats, labels, least, most_labels), stats
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Column, least: float = 0.5, most_labels: int = 50_000) -> DataFrame:
     """(doc_id, text_key, site, section, text_quality, site_quality, section_quality, quality, accepted), one row for each input row.
 
@@ -60,52 +114,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Col
     null text counts as empty. Rows with a null or contradictory label are not learnt from; without two kinds of label every
     text gets the evidence 0.5.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    named = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"),
-        F.coalesce(site.cast("string"), F.lit("")).alias("site"), F.coalesce(section.cast("string"), F.lit("")).alias("section"), text.alias("text"),
-    )
-    row = ["doc_id", "text_key", "site", "section"]
-    stats = stored(text_stats(named, row).select(*row, F.array(*_features()).alias("features")), "quality-features")
-
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
-    sample = stats.select("doc_id", "features").join(chosen, "doc_id").select("features", "label").toPandas()
-    if sample["label"].nunique() == 2:
-        weights = fit_logistic(np.stack(sample["features"].to_list()), sample["label"].to_numpy(float))
-        weights = [float(w) for w in weights]
-    else:
-        weights = [0.0] * (len(SHARES) + 3)
-    odds = F.lit(weights[-1])
-    for i, w in enumerate(weights[:-1]):
-        odds = odds + F.col("features")[i] * w
-    scored = stats.select(*row, (1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(12.0)), F.lit(-12.0))))).alias("text_quality"))
-
-    sections = stored(scored.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("good")), "section-evidence")
-    sites = stored(sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "site-evidence")
-    total = sites.agg(F.sum("good") / F.sum("n")).first()[0]
-    mean = 0.5 if total is None else min(max(float(total), 1e-6), 1 - 1e-6)
-    of_site, of_section = _strength(sites, mean), _strength(sections, mean)
-    sites = sites.select("site", ((F.col("good") + of_site * mean) / (F.col("n") + of_site)).alias("site_quality"))
-    priors = sections.join(sites, "site").select("site", "section", "site_quality", ((F.col("good") + of_section * F.col("site_quality")) / (F.col("n") + of_section)).alias("section_quality"))
-    # Stored before the join, so that a site with very many documents can be split over tasks.
-    priors = stored(priors, "section-priors")
-    log_odds = lambda p: F.log(p / (1 - p))
-    inside = F.greatest(F.least(F.col("section_quality"), F.lit(1 - 1e-6)), F.lit(1e-6))
-    evidence = log_odds(F.col("text_quality")) + log_odds(inside) - log_odds(F.lit(mean))
-    return (
-        scored.join(priors, ["site", "section"])
-        .select(*row, "text_quality", "site_quality", "section_quality", (1 / (1 + F.exp(-evidence))).alias("quality"))
-        .withColumn("accepted", F.col("quality") >= least)
-    )
-
-
-def keep_accepted(docs: DataFrame, labels: DataFrame, site: Column, section: Column) -> DataFrame:
-    """``docs`` without the rows that ``score_quality`` rejects. All columns stay."""
-    scored = score_quality(docs, labels, site, section)
-    rejected = stored(scored.where("not accepted").select("doc_id", "text_key").distinct(), "rejected")
-    key = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
-    return docs.join(rejected, docs["doc_id"].cast("long").eqNullSafe(rejected["doc_id"]) & (key == rejected["text_key"]), "left_anti")
+    model, stats = _fitted(docs, labels, site, section, least, most_labels)
+    found = ["text_quality", "site_quality", "section_quality", "quality", "accepted"]
+    return model.judge(stats).select("doc_id", "text_key", "site", "section", *found)
+
+
+def keep_accepted(docs: DataFrame, labels: DataFrame, site: Column, section: Column, least: float = 0.5, most_labels: int = 50_000) -> DataFrame:
+    """``docs`` without the rows that ``score_quality`` rejects. All columns stay.
+
+    Rows are judged in a second pass over the texts, so that no text is shuffled to meet its verdict.
+    """
+    model, _ = _fitted(docs, labels, site, section, least, most_labels)
+    stats = _features_of(docs, site, section, F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    return model.judge(stats).where("accepted").select("row.*")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
