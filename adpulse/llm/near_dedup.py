@@ -144,7 +144,8 @@ def _confirm(docs: DataFrame, pairs: DataFrame, width: int, percent: int, at_onc
                         found.append((root, member))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["root", "doc_id"])
 
-    sets = docs.join(wanted, docs["doc_id"] == wanted["member"]).select("root", "batch", "member", "text").mapInArrow(pack, "root long, batch long, member long, shingles binary")
+    # The wanted ids grow with the documents: they are merged with the texts at every size, never broadcast.
+    sets = docs.join(wanted.hint("merge"), docs["doc_id"] == wanted["member"]).select("root", "batch", "member", "text").mapInArrow(pack, "root long, batch long, member long, shingles binary")
     return (
         sets.repartition("root", "batch")
         .sortWithinPartitions("root", "batch", F.col("member") != F.col("root"))
@@ -268,7 +269,7 @@ def _links_across(docs: DataFrame, tokens: DataFrame, members: DataFrame, labels
 
     screened = _in_cells(named, tokens.select("doc_id", "tokens"), block).mapInArrow(_screen(least_agreement(percent), trees, depth), "main long, doc_id long, component long, asks boolean, n_shingles long")
     wanted = stored(screened.withColumnRenamed("main", "place").distinct(), "screened-members")
-    sets = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_packed_sets(width), "doc_id long, shingles binary")
+    sets = docs.join(wanted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_packed_sets(width), "doc_id long, shingles binary")
     return stored(_in_cells(wanted, sets, block).mapInArrow(_settle(percent), "root long, doc_id long"), "links-across")
 
 
@@ -327,7 +328,7 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     Texts are near duplicates from a similarity of ``percent`` on; see ``near_duplicates``. Of rows that share an id one stays. Rows without an id all stay.
     """
     dropped = stored(near_duplicates(docs, percent=percent).where("not kept").select("doc_id").distinct(), "near-copies")
-    left = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
     repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return left
