@@ -144,8 +144,7 @@ def _confirm(docs: DataFrame, pairs: DataFrame, width: int, percent: int, at_onc
                         found.append((root, member))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["root", "doc_id"])
 
-    # The wanted ids grow with the documents: they are merged with the texts at every size, never broadcast.
-    sets = docs.join(wanted.hint("merge"), docs["doc_id"] == wanted["member"]).select("root", "batch", "member", "text").mapInArrow(pack, "root long, batch long, member long, shingles binary")
+    sets = docs.join(wanted, docs["doc_id"] == wanted["member"]).select("root", "batch", "member", "text").mapInArrow(pack, "root long, batch long, member long, shingles binary")
     return (
         sets.repartition("root", "batch")
         .sortWithinPartitions("root", "batch", F.col("member") != F.col("root"))
@@ -269,7 +268,7 @@ def _links_across(docs: DataFrame, tokens: DataFrame, members: DataFrame, labels
 
     screened = _in_cells(named, tokens.select("doc_id", "tokens"), block).mapInArrow(_screen(least_agreement(percent), trees, depth), "main long, doc_id long, component long, asks boolean, n_shingles long")
     wanted = stored(screened.withColumnRenamed("main", "place").distinct(), "screened-members")
-    sets = docs.join(wanted.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_packed_sets(width), "doc_id long, shingles binary")
+    sets = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_packed_sets(width), "doc_id long, shingles binary")
     return stored(_in_cells(wanted, sets, block).mapInArrow(_settle(percent), "root long, doc_id long"), "links-across")
 
 
@@ -303,14 +302,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, trees: i
     roots = stored(reached.groupBy("leaf").agg(F.min("doc_id").alias("root"), F.count(F.lit(1)).alias("members")).where("members > 1").select("leaf", "root"), "leaf-roots")
     members = stored(reached.join(roots, "leaf"), "leaf-members")
 
+    # All texts are shuffled once, to find those that share a leaf; both comparisons read only these. Their ids grow
+    # with the documents, so they are merged at every size, never broadcast.
+    texts = stored(docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "leaf-texts")
+
     shared = members.where("doc_id != root").groupBy("doc_id", "root").agg(F.count(F.lit(1)).alias("leaves"))
     stars = shared.groupBy("doc_id").agg((-F.max(F.struct("leaves", -F.col("root")))["col2"]).alias("root"))
     stars = stars.join(tokens.select("doc_id", "tokens"), "doc_id").join(tokens.select(F.col("doc_id").alias("root"), F.col("tokens").alias("root_tokens")), "root")
     stars = stored(stars.mapInArrow(_alike(least_agreement(percent)), "root long, doc_id long"), "star-pairs")
-    links = stored(_confirm(docs, stars, width, percent), "star-links")
+    links = stored(_confirm(texts, stars, width, percent), "star-links")
     labels = stored(connected_components(None, links, "root", "doc_id"), "first-components")
 
-    more = _links_across(docs, tokens, members.drop("root"), labels, width, percent, trees, depth, block)
+    more = _links_across(texts, tokens, members.drop("root"), labels, width, percent, trees, depth, block)
     if not more.isEmpty():
         labels = stored(connected_components(None, links.unionByName(more), "root", "doc_id"), "components")
 
