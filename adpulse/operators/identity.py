@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators import graph
+from adpulse.operators.profiles import latest_snapshot, snapshot_tags
 from adpulse.operators.tagging import identified_events
-from adpulse.schema import DEVICE_ID_COLUMNS
+from adpulse.schema import ALL_IDS_ORDER, DEVICE_ID_COLUMNS, PRIMARY_ID_PRIORITY
 from adpulse.session import stored
 
 HUB_DEGREE = 50
+#: What the tags of merged profiles start with: slot type and name, app, channel, device, keyword, province, city.
+MERGED_TAG_PREFIXES = ["LC", "LN", "APP", "CN", "D000", "K", "ZP", "ZC"]
 
 
 def id_lists(log: DataFrame) -> DataFrame:
@@ -138,3 +141,27 @@ def add_links(labels: DataFrame | None, id_lists_df: DataFrame) -> tuple[DataFra
     kept = labels.withColumnRenamed("component", "label").join(moved, "label", "left").select("id", F.coalesce("joined", "label").alias("component"))
     new = touched.where("is_new").join(joined, "label").select("id", F.col("joined").alias("component"))
     return kept.unionByName(new), changes
+
+
+def component_changes(merged: DataFrame, components: DataFrame, store: DataFrame) -> DataFrame:
+    """Each component's new tag weights beside the latest stored ones of its members.
+
+    Returns (component, tag, weight, stored_weight, change, stored_members). ``merged`` has (component, tag, weight),
+    ``store`` (user_id, snapshot_date, tags). Stored area tags are left out, as merged profiles have none. A component without stored
+    members is new. Stored users of no component are left out.
+    """
+    primary = dict(PRIMARY_ID_PRIORITY)
+    kinds = F.create_map(*(F.lit(text) for column, prefix in ALL_IDS_ORDER for text in (prefix, primary[column])))
+    prefix = F.concat(F.substring_index("id", ":", 1), F.lit(":"))
+    user = F.concat(kinds[prefix], F.substr("id", F.char_length(prefix) + 1))
+    rows = stored(components.select("component", user.alias("user_id")).join(latest_snapshot(store), "user_id"), "member_snapshots")
+    members = rows.groupBy("component").agg(F.count(F.lit(1)).alias("stored_members"))
+    # A user belongs to one component, so the component can stand for the user while tags are read.
+    tags = snapshot_tags(rows.select(F.col("component").alias("user_id"), "snapshot_date", "tags"))
+    before = tags.where(F.col("tag").rlike(f"^({'|'.join(MERGED_TAG_PREFIXES)})")).groupBy(F.col("user_id").alias("component"), "tag").agg(F.sum("weight").alias("stored_weight"))
+    new, old = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("weight", "stored_weight"))
+    return (
+        merged.join(before, ["component", "tag"], "full_outer")
+        .join(members, "component", "left")
+        .select("component", "tag", new.alias("weight"), old.alias("stored_weight"), (new - old).alias("change"), F.coalesce("stored_members", F.lit(0)).alias("stored_members"))
+    )

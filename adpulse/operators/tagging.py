@@ -15,7 +15,8 @@ sort-merge joins it, splitting hot keys (one app can hold a tenth of all
 events).
 
 Stop words are removed once for each distinct keyword text, by an anti-join on
-its pieces, and the result is joined back on the text.
+its pieces, and the result is joined back on the text. The events are stored
+first with the few columns that this needs, so that the log is read once.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from adpulse.functions import tags as rules
 from adpulse.functions.devices import all_device_ids, has_device_id, primary_user_id
 from adpulse.functions.geo import geohash_of_text, in_box, spread_null_key
 from adpulse.schema import DEVICE_ID_COLUMNS as _ID_COLUMNS
+from adpulse.session import stored
 
 KEYWORD_COPIES = 8
 
@@ -191,15 +193,15 @@ def with_tags(
 
 def event_tags(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per identified event: sessionid, user_id and its weighted tag list."""
-    events = identified_events(log.select(*TAG_INPUTS, "long", "lat", *_ID_COLUMNS), "user_id")
-    tagged = with_tags(events, app_dict, stopwords, areas)
+    events = identified_events(log.select(*TAG_INPUTS, "long", "lat", *_ID_COLUMNS), "user_id").drop(*_ID_COLUMNS)
+    tagged = with_tags(stored(events, "identified_events"), app_dict, stopwords, areas)
     return tagged.select("sessionid", "user_id", rules.weighted(F.col("tags")).alias("tags"))
 
 
 def event_tags_all_ids(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame) -> DataFrame:
     """One row per event with ids: sessionid, ids and its weighted tags (no business areas)."""
-    events = identified_events(log.select(*TAG_INPUTS, *_ID_COLUMNS), "ids")
-    tagged = with_tags(events, app_dict, stopwords, None, [f for f in FAMILIES if f != "business"])
+    events = identified_events(log.select(*TAG_INPUTS, *_ID_COLUMNS), "ids").drop(*_ID_COLUMNS)
+    tagged = with_tags(stored(events, "identified_events"), app_dict, stopwords, None, [f for f in FAMILIES if f != "business"])
     return tagged.select("sessionid", "ids", rules.weighted(F.col("tags")).alias("tags"))
 
 

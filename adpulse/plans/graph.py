@@ -12,7 +12,7 @@ from adpulse.plans.tagging import app_dict, stopwords
 from adpulse.plans.tagging_sql import ALL_IDS, EVENT_TAGS_ALL_IDS_SQL, HAS_ID
 from adpulse.functions.text import day_of
 from adpulse.functions.devices import all_device_ids
-from adpulse.schema import DEVICE_ID_COLUMNS
+from adpulse.schema import ALL_IDS_ORDER, DEVICE_ID_COLUMNS, PRIMARY_ID_PRIORITY
 from adpulse.session import output_or_scratch, scratch_path, stored
 from adpulse.sources.tables import ad_log, read_table
 
@@ -80,6 +80,22 @@ WITH RECURSIVE {_ID_COMPONENTS_CTE}, {_LEADER_TAGS}
 SELECT c.component, l.tag, CAST(sum(l.weight) AS BIGINT) AS weight
 FROM lead l JOIN comp c ON l.id = c.id GROUP BY c.component, l.tag
 """
+_PRIMARY_PREFIX = " ".join(f"WHEN '{prefix}' THEN '{dict(PRIMARY_ID_PRIORITY)[column]}'" for column, prefix in ALL_IDS_ORDER)
+IDENTITY_COMPONENT_PROFILES_LATEST_SQL = f"""
+WITH RECURSIVE {_ID_COMPONENTS_CTE}, {_LEADER_TAGS},
+fresh AS (SELECT c.component, l.tag, sum(l.weight) AS weight FROM lead l JOIN comp c ON l.id = c.id GROUP BY ALL),
+who AS (SELECT component, CASE split_part(id, ':', 1) || ':' {_PRIMARY_PREFIX} END || substr(id, strpos(id, ':') + 1) AS user_id FROM comp),
+last AS (SELECT user_id, max_by(tags, (snapshot_date, tags)) AS tags FROM profile_snapshots GROUP BY user_id),
+member AS (SELECT component, tags FROM who JOIN last USING (user_id)),
+counts AS (SELECT component, count(*) AS n FROM member GROUP BY component),
+pair AS (SELECT component, unnest(string_split(tags, ',')) AS p FROM member),
+cut AS (SELECT component, regexp_extract(p, '(?s)^(.*):([^:]*)$', 1) AS tag, regexp_extract(p, '(?s)^(.*):([^:]*)$', 2) AS w FROM pair WHERE contains(p, ':')),
+old AS (SELECT component, tag, sum(TRY_CAST(w AS BIGINT)) AS weight FROM cut
+        WHERE regexp_matches(w, '^[+-]?[0-9]+$') AND regexp_matches(tag, '^(LC|LN|APP|CN|D000|K|ZP|ZC)') GROUP BY ALL)
+SELECT component, tag, CAST(coalesce(f.weight, 0) AS BIGINT) AS weight, CAST(coalesce(o.weight, 0) AS BIGINT) AS stored_weight,
+       CAST(coalesce(f.weight, 0) - coalesce(o.weight, 0) AS BIGINT) AS change, coalesce(n, 0) AS stored_members
+FROM fresh f FULL JOIN old o USING (component, tag) LEFT JOIN counts USING (component)
+"""
 IDENTITY_COMPONENTS_CAPPED_HUBS_SQL = f"""
 WITH RECURSIVE hubs AS ({HUB_DEVICE_IDS_SQL}),
 ev AS (SELECT row_number() OVER () AS rn, ids FROM ({_ID_LISTS})),
@@ -160,6 +176,11 @@ def merged_identity_profiles(spark: SparkSession, data_dir: str, output_path: st
     return spark.read.parquet(path)
 
 
+def identity_component_profiles_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each component's merged profile beside the latest stored snapshots of its members, to see which components changed."""
+    components = stored(identity_components(spark, data_dir), "components")
+    merged = identity.merged_profiles(_tagged_all_ids(spark, data_dir), components)
+    return identity.component_changes(merged, components, read_table(spark, data_dir, "profile_snapshots"))
 
 
 def identity_daily_merges(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> DataFrame:

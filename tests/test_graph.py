@@ -172,6 +172,7 @@ GRAPH_CASES = [
     (jobs.identity_vertices, jobs.IDENTITY_VERTICES_SQL),
     (jobs.merged_identity_profiles, jobs.MERGED_IDENTITY_PROFILES_SQL),
     (jobs.identity_components_capped_hubs, jobs.IDENTITY_COMPONENTS_CAPPED_HUBS_SQL),
+    (jobs.identity_component_profiles_latest, jobs.IDENTITY_COMPONENT_PROFILES_LATEST_SQL),
 ]
 
 

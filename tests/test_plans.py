@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from adpulse.functions.geo import GEOHASH_ALPHABET, geohash
+from adpulse.operators import tagging as tagging_ops
 from adpulse.plans import geo, reports, tagging
 
 
@@ -14,14 +15,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _plans_with_stored(monkeypatch, job) -> str:
+    """The plan of ``job``'s result after those of the events that it stores."""
+    plans = []
+    store = tagging_ops.stored
+    with monkeypatch.context() as patch:
+        patch.setattr(tagging_ops, "stored", lambda df, label: (plans.append(_plan(df)), store(df, label))[1])
+        plans.append(_plan(job()))
+    return "\n".join(plans)
+
+
 def test_profiles_are_computed_once_without_python(spark, data_dir, monkeypatch):
     written = []
     monkeypatch.setattr(tagging.files, "write_text", lambda df, path: written.append(_plan(df)))
     result = _plan(tagging.daily_user_profiles(spark, data_dir))
     assert "ad_log.parquet" not in result and "ad_log.parquet" not in written[0]
-    plan = _plan(tagging.user_profiles_of(spark, data_dir))
-    # The events, and the distinct keyword texts that stop words are removed from.
-    assert plan.count("ad_log.parquet") == 2
+    plan = _plans_with_stored(monkeypatch, lambda: tagging.user_profiles_of(spark, data_dir))
+    assert plan.count("ad_log.parquet") == 1
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "title" not in plan and "bidprice" not in plan
 
@@ -74,3 +84,9 @@ def test_large_input_settings_scale_with_input():
     exact = large_input_settings(100 << 40, 100, shuffled_bytes=1 << 40)
     assert int(exact["spark.sql.shuffle.partitions"]) == 8192
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_tagging_reads_the_log_once(spark, small_dir, monkeypatch):
+    for job in (tagging.event_tags, tagging.event_tags_all_ids):
+        plan = _plans_with_stored(monkeypatch, lambda: job(spark, small_dir))
+        assert plan.count("ad_log.parquet") == 1 and "title" not in plan
