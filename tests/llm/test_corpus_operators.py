@@ -193,6 +193,28 @@ def test_long_tokens_are_redacted_whole(spark):
     assert [clean[i]["text"] for i in (20, 21, 22)] == ['token = "[identifier]" end', f'{label} = "[identifier]" end', 'token = "[identifier]" end']
 
 
+def test_contexts_of_words_reveal_identifiers(spark):
+    """All people, numbers and keys here are made up for the test."""
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [f"Her passport no. {key(i)} was lost" for i in range(30)] + [f"In version {i}.2 of the tool" for i in range(30)]
+    rows += ["his passport no. X1234567, and more", "in version 7.9 as before", "passport no. 12é", "no passport here"]
+    rows += [f'secret: "{key(i)}"' for i in range(30)] + ['secret: "swordfish"'] + [f"{label}: none" for label in ("secret", "notes", "colour", "extras")]
+    found = by_id(pii.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    named = lambda i: [rows[i][s["start"] : s["stop"]] for s in found[i]["spans"]]
+    assert [named(i) for i in range(60, 64)] == [["X1234567"], [], ["12é"], []]
+    assert named(94) == ["swordfish"] and [named(i) for i in range(95, 99)] == [[]] * 4
+
+
+def test_a_text_with_very_many_matches(spark):
+    """Offsets and redaction of one text with 32,000 made-up addresses, against Python's own."""
+    text = "".join(f"é{'x' * (i % 7)} user{i}@mail.example, " for i in range(32_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    row = docs.select(pii.base_spans(F.col("text")).alias("spans"), pii.redact(F.col("text"), pii.base_spans(F.col("text"))).alias("clean")).first()
+    assert [(s["start"], s["stop"]) for s in row["spans"]] == [m.span() for m in pattern.finditer(text)]
+    assert row["clean"] == pattern.sub("[email]", text)
+
+
 def test_benchmark_leaks(spark, docs, texts, empty):
     items = {1: texts[61], 2: "far too short", 3: None, 4: "Ein Satz, den kein Dokument der Sammlung enthält, auch nicht fast"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
