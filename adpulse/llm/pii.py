@@ -127,6 +127,11 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["stop"])), ",")
 
 
+def _refuted(value: Column) -> Column:
+    """True for a value in the form of an address, card or phone. Where it is none by that kind's own rule, no context makes it one."""
+    return value.rlike("|".join(f"^(?:{FORMATS[kind]})$" for kind in ("ip", "card", "phone")))
+
+
 def trusted_mentions(mentions: DataFrame, rounds: int, least: float, support: int) -> DataFrame:
     """The pairs of ``mentions`` (pattern, value, seed) that are trusted after some ``rounds`` over the graph.
 
@@ -138,11 +143,11 @@ def trusted_mentions(mentions: DataFrame, rounds: int, least: float, support: in
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         patterns = stored(scored.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.count(F.lit(1)).alias("values")), "pattern-trust")
-        values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.max("trust"), F.max(F.col("seed").cast("double"))).alias("score"), F.avg("trust").alias("usual"))
+        values = edges.join(patterns, "pattern").groupBy("value").agg(F.greatest(F.when(~_refuted(F.col("value")), F.max("trust")), F.max(F.col("seed").cast("double"))).alias("score"), F.avg("trust").alias("usual"))
         values = stored(values, "value-scores")
         scored = edges.join(values, "value").select("pattern", "value", "score", "usual")
     trusted = patterns.where((F.col("trust") >= least) & (F.col("values") >= support)).select("pattern")
-    return scored.where(F.col("value").rlike("[0-9]") | (F.col("usual") >= least)).join(trusted, "pattern").select("pattern", "value")
+    return scored.where(~_refuted(F.col("value")) & (F.col("value").rlike("[0-9]") | (F.col("usual") >= least))).join(trusted, "pattern").select("pattern", "value")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 3, least: float = 0.7, support: int = 5) -> DataFrame:

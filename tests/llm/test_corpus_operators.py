@@ -197,12 +197,12 @@ def test_contexts_of_words_reveal_identifiers(spark):
     """All people, numbers and keys here are made up for the test."""
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
     rows = [f"Her passport no. {key(i)} was lost" for i in range(30)] + [f"In version {i}.2 of the tool" for i in range(30)]
-    rows += ["his passport no. X1234567, and more", "in version 7.9 as before", "passport no. 12é", "no passport here"]
+    rows += ["his passport no. X1234567, and more", "in version 7.9 as before", "passport no. 12é", "no passport here", "her passport no. 4111111111111112 was lost"]
     rows += [f'secret: "{key(i)}"' for i in range(30)] + ['secret: "swordfish"'] + [f"{label}: none" for label in ("secret", "notes", "colour", "extras")]
     found = by_id(pii.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
     named = lambda i: [rows[i][s["start"] : s["stop"]] for s in found[i]["spans"]]
-    assert [named(i) for i in range(60, 64)] == [["X1234567"], [], ["12é"], []]
-    assert named(94) == ["swordfish"] and [named(i) for i in range(95, 99)] == [[]] * 4
+    assert [named(i) for i in range(60, 65)] == [["X1234567"], [], ["12é"], [], []]
+    assert named(95) == ["swordfish"] and [named(i) for i in range(96, 100)] == [[]] * 4
 
 
 def test_a_text_with_very_many_matches(spark):
