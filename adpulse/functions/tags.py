@@ -71,16 +71,23 @@ def carrier() -> Column:
     return F.array(_lookup(F.col("ispname"), CARRIER_TAGS, CARRIER_OTHER))
 
 
+def keyword_length(word: Column) -> Column:
+    """True for a word of 3 to 8 code points."""
+    return F.length(word).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
+
+
 def keyword_pieces() -> Column:
     """The '|'-separated pieces of ``keywords`` with 3 to 8 code points, in order, untrimmed."""
-    pieces = F.split(_text("keywords"), "[|]", -1)
-    return F.filter(pieces, lambda w: F.length(w).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH))
+    return F.filter(F.split(_text("keywords"), "[|]", -1), keyword_length)
 
 
-def keywords(stopwords: Sequence[str]) -> Column:
-    """'K' + each keyword piece of the right length that is not a stop word."""
-    stop = list(stopwords)
-    kept = F.filter(keyword_pieces(), lambda w: ~w.isin(*stop)) if stop else keyword_pieces()
+def keywords(stopwords: Sequence[str] | Column) -> Column:
+    """'K' + each keyword piece of the right length that is not a stop word (a list, or an array column that may be NULL)."""
+    if isinstance(stopwords, Column):
+        kept = F.filter(keyword_pieces(), lambda w: ~F.coalesce(F.array_contains(stopwords, w), F.lit(False)))
+    else:
+        stop = list(stopwords)
+        kept = F.filter(keyword_pieces(), lambda w: ~w.isin(*stop)) if stop else keyword_pieces()
     return F.transform(kept, lambda w: F.concat(F.lit("K"), w))
 
 

@@ -56,16 +56,20 @@ def lookalikes(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
     ``score`` is the cosine between the user's weights and the mean of the seeds' weights, each user's brought to
     length 1 first; NULL if no seed has a profile.
     """
-    seeds = seeds.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("is_seed", F.lit(True))
-    lengths = profiles.groupBy("user_id").agg(F.sqrt(F.sum(F.col("weight").cast("double") ** 2)).alias("length"))
-    lengths = stored(lengths.join(seeds, "user_id", "left"), "profile_lengths")
-    by_length = profiles.join(lengths, "user_id").withColumn("part", F.col("weight") / F.col("length"))
+    seeds = stored(seeds.select("user_id").where(F.col("user_id").isNotNull()).distinct(), "seed_users")
+    square = F.sum(F.col("weight").cast("double") ** 2)
+    known = stored(profiles.join(seeds, "user_id", "left_semi"), "seed_profiles")
+    lengths = known.groupBy("user_id").agg(F.sqrt(square).alias("length"))
     # The seeds' sum points where their mean does. It has one row for each tag.
-    centre = stored(by_length.where("is_seed").groupBy("tag").agg(F.sum("part").alias("pull")), "seed_centre")
+    pull = F.sum(F.col("weight") / F.col("length")).alias("pull")
+    centre = stored(known.join(lengths, "user_id").groupBy("tag").agg(pull), "seed_centre")
     size = centre.agg(F.sqrt(F.sum(F.col("pull") ** 2))).first()[0]
-    others = by_length.where(F.col("is_seed").isNull()).join(centre, "tag", "left").groupBy("user_id")
-    cosine = F.least(F.sum(F.col("part") * F.coalesce("pull", F.lit(0.0))) / F.lit(size), F.lit(1.0))
-    return others.agg((cosine if size else F.lit(None).cast("double")).alias("score"))
+    # A user's length and likeness are summed up together, so that only one row for each user moves.
+    product = F.sum(F.col("weight") * F.coalesce("pull", F.lit(0.0)))
+    users = profiles.join(centre, "tag", "left").groupBy("user_id").agg(product.alias("product"), F.sqrt(square).alias("length"))
+    cosine = F.least(F.col("product") / (F.col("length") * F.lit(size)), F.lit(1.0))
+    others = users.join(seeds, "user_id", "left_anti")
+    return others.select("user_id", (cosine if size else F.lit(None).cast("double")).alias("score"))
 
 
 def reach_and_frequency(log: DataFrame, people: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ broadcasts a dictionary when its measured size is small and otherwise
 sort-merge joins it, splitting hot keys (one app can hold a tenth of all
 events).
 
-Stop words are removed once for each distinct keyword text, by an anti-join on
-its pieces, and the result is joined back on the text. The events are stored
-first with the few columns that this needs, so that the log is read once.
+Stop words stand in the keyword rule itself, so that tagging reads the log once
+and moves no event for them. Only a stop list too long for that is joined.
 """
 
 from __future__ import annotations
@@ -30,7 +29,8 @@ from adpulse.functions.geo import geohash_of_text, in_box, spread_null_key
 from adpulse.schema import DEVICE_ID_COLUMNS as _ID_COLUMNS
 from adpulse.session import stored
 
-KEYWORD_COPIES = 8
+# Up to this many stop words of a keyword's length stand in the keyword rule; a longer list is joined.
+INLINE_STOPWORDS = 1000
 
 # Columns the tag rules read.
 TAG_INPUTS = [
@@ -111,32 +111,28 @@ def remove_stopwords(words: DataFrame, stopwords: DataFrame, column: str = "word
     return words.join(stop, column, "left_anti")
 
 
-def with_keyword_tags(events: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Add ``_kw_tags``: 'K' and each usable keyword that is no stop word, in keyword order.
+def short_stopword_list(stopwords: DataFrame) -> list[str] | None:
+    """The distinct stop words that a keyword can equal, or None when there are more than ``INLINE_STOPWORDS``."""
+    fitting = stopwords.select("word").where(rules.keyword_length(F.col("word"))).distinct()
+    rows = fitting.limit(INLINE_STOPWORDS + 1).collect()
+    return sorted(r["word"] for r in rows) if len(rows) <= INLINE_STOPWORDS else None
 
-    The tags depend only on the ``keywords`` text, so they are found once for each distinct text and joined back
-    on it. Every text has ``KEYWORD_COPIES`` copies that events choose from by hash, so that the
-    events of a very common text spread over several tasks. Events without a usable keyword match nothing.
+
+def with_found_stopwords(events: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Add ``_stop``: the words of the event's ``keywords`` that are on a long stop list, NULL if none is.
+
+    They depend only on the text, so they are looked up once for each distinct text. Only texts with a stop word are
+    joined back. The events are stored first, as both steps read them.
     """
+    events = stored(events, "keyword_events")
+    texts = events.select("keywords").where(F.col("keywords").isNotNull()).distinct()
+    words = texts.select("keywords", F.explode(F.array_distinct(rules.keyword_pieces())).alias("word"))
+    found = words.join(stopwords.select("word").distinct(), "word", "left_semi")
+    found = found.groupBy(F.col("keywords").alias("_text")).agg(F.collect_list("word").alias("_stop"))
     usable = F.size(rules.keyword_pieces()) > 0
-    texts = events.where(usable).select("keywords").distinct()
-    kept = remove_stopwords(texts.select("keywords", F.posexplode(rules.keyword_pieces()).alias("_pos", "word")), stopwords)
-    words = kept.groupBy("keywords").agg(F.array_sort(F.collect_list(F.struct("_pos", "word"))).alias("_words"))
-    tags = words.select(
-        F.col("keywords").alias("_text"),
-        F.transform("_words", lambda w: F.concat(F.lit("K"), w["word"])).alias("_found"),
-        F.explode(F.sequence(F.lit(0), F.lit(KEYWORD_COPIES - 1))).alias("_of"),
-    )
     spread_by = [F.col(c) for c in ("sessionid", "user_id", "ids") if c in events.columns]
-    keyed = events.withColumn("_text", spread_null_key(F.when(usable, F.col("keywords")), *spread_by)).withColumn(
-        "_of", F.pmod(F.xxhash64(*spread_by), F.lit(KEYWORD_COPIES)).cast("int")
-    )
-    found = F.when(usable, F.col("_found"))
-    return (
-        keyed.join(tags, ["_text", "_of"], "left")
-        .withColumn("_kw_tags", F.coalesce(found, F.array().cast("array<string>")))
-        .drop("_text", "_of", "_found")
-    )
+    keyed = events.withColumn("_usable", usable).withColumn("_text", spread_null_key(F.when(usable, F.col("keywords")), *spread_by))
+    return keyed.join(found, "_text", "left").withColumn("_stop", F.when(F.col("_usable"), F.col("_stop"))).drop("_text", "_usable")
 
 
 def family_tags(family: str, keyword_tags: Column | None = None) -> Column:
@@ -181,27 +177,27 @@ def with_tags(
         df = attach_business(df, areas)
     kw_col = None
     if "keywords" in families:
-        if stopwords is None:
-            kw_col = rules.keywords([])
+        words = [] if stopwords is None else short_stopword_list(stopwords)
+        if words is None:
+            df = with_found_stopwords(df, stopwords)
+            kw_col = rules.keywords(F.col("_stop"))
         else:
-            df = with_keyword_tags(df, stopwords)
-            kw_col = F.col("_kw_tags")
+            kw_col = rules.keywords(words)
     arrays = [family_tags(f, kw_col) for f in families]
-    out = df.withColumn("tags", F.concat(*arrays) if len(arrays) > 1 else arrays[0])
-    return out.drop("_kw_tags") if "_kw_tags" in out.columns else out
+    return df.withColumn("tags", F.concat(*arrays) if len(arrays) > 1 else arrays[0]).drop("_stop")
 
 
 def event_tags(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per identified event: sessionid, user_id and its weighted tag list."""
     events = identified_events(log.select(*TAG_INPUTS, "long", "lat", *_ID_COLUMNS), "user_id").drop(*_ID_COLUMNS)
-    tagged = with_tags(stored(events, "identified_events"), app_dict, stopwords, areas)
+    tagged = with_tags(events, app_dict, stopwords, areas)
     return tagged.select("sessionid", "user_id", rules.weighted(F.col("tags")).alias("tags"))
 
 
 def event_tags_all_ids(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame) -> DataFrame:
     """One row per event with ids: sessionid, ids and its weighted tags (no business areas)."""
     events = identified_events(log.select(*TAG_INPUTS, *_ID_COLUMNS), "ids").drop(*_ID_COLUMNS)
-    tagged = with_tags(stored(events, "identified_events"), app_dict, stopwords, None, [f for f in FAMILIES if f != "business"])
+    tagged = with_tags(events, app_dict, stopwords, None, [f for f in FAMILIES if f != "business"])
     return tagged.select("sessionid", "ids", rules.weighted(F.col("tags")).alias("tags"))
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.geo import GEOHASH_ALPHABET, geohash
 from adpulse.operators import tagging as tagging_ops
-from adpulse.plans import geo, reports, tagging
+from adpulse.plans import audience, geo, reports, tagging
 
 
 def _plan(df) -> str:
@@ -90,3 +91,15 @@ def test_tagging_reads_the_log_once(spark, small_dir, monkeypatch):
     for job in (tagging.event_tags, tagging.event_tags_all_ids):
         plan = _plans_with_stored(monkeypatch, lambda: job(spark, small_dir))
         assert plan.count("ad_log.parquet") == 1 and "title" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    audience.lookalike_audience,
+], ids=lambda job: job.__name__)
+def test_stop_words_need_no_copy_of_the_events(spark, small_dir, monkeypatch, job):
+    """Tags come straight from the log: no event is stored, and none joined on its keywords."""
+    monkeypatch.setattr(tagging_ops, "stored", lambda df, label: pytest.fail(f"{label} stored"))
+    tagged, summed = [], tagging_ops.with_tags
+    monkeypatch.setattr(tagging_ops, "with_tags", lambda *args: tagged.append(summed(*args)) or tagged[-1])
+    job(spark, small_dir)
+    assert tagged and all(_plan(df).count("ad_log.parquet") == 1 for df in tagged)
