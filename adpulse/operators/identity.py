@@ -98,13 +98,15 @@ def leader_profiles(tagged: DataFrame) -> DataFrame:
 
 
 def identity_vertices(tagged: DataFrame) -> DataFrame:
-    """One row per id with the summed tags of the events it leads (sorted by tag)."""
-    ids = tagged.select(F.explode("ids").alias("id")).distinct()
-    lists = leader_profiles(tagged).groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("tag", "weight"))).alias("tags")
-    )
-    empty = F.array().cast("array<struct<tag:string,weight:bigint>>")
-    return ids.join(lists, "id", "left").select("id", F.coalesce(F.col("tags"), empty).alias("tags"))
+    """One row per id with the summed tags of the events it leads (sorted by tag).
+
+    Every id also gets a row without a weight, so that ids which lead no event come from the same pass and need no join.
+    """
+    led = F.transform("tags", lambda t: F.struct(F.col("ids")[0].alias("id"), t["tag"].alias("tag"), t["weight"].alias("weight")))
+    seen = F.transform("ids", lambda i: F.struct(i.alias("id"), F.lit(None).cast("string").alias("tag"), F.lit(None).cast("bigint").alias("weight")))
+    summed = tagged.select(F.inline(F.concat(led, seen))).groupBy("id", "tag").agg(F.sum("weight").alias("weight"))
+    pair = F.when(F.col("weight").isNotNull(), F.struct("tag", "weight"))
+    return summed.groupBy("id").agg(F.array_sort(F.collect_list(pair)).alias("tags"))
 
 
 def merged_profiles(tagged: DataFrame, components: DataFrame) -> DataFrame:

@@ -182,3 +182,11 @@ def test_graph_jobs_match_recursive_sql(spark, data_dir, odd_dir):
     for job, sql in GRAPH_CASES:
         for d in (data_dir, odd_dir):
             assert assert_same_rows(job(spark, d), d, sql) > 0
+
+
+def test_vertices_come_from_one_pass_over_the_events(spark):
+    """Ids (made up) that lead no event have no tags, and no join brings them in."""
+    tagged = spark.createDataFrame([(["a", "b"], [("x", 1), ("x", 1)]), (["a"], [("w", 1)])], "ids array<string>, tags array<struct<tag:string,weight:bigint>>")
+    vertices = identity.identity_vertices(tagged)
+    assert {r["id"]: [tuple(t) for t in r["tags"]] for r in vertices.collect()} == {"a": [("w", 1), ("x", 2)], "b": []}
+    assert "Join" not in vertices._jdf.queryExecution().optimizedPlan().toString()
