@@ -129,20 +129,20 @@ def add_links(labels: DataFrame | None, id_lists_df: DataFrame) -> tuple[DataFra
     Only labels that the new links touch form a graph, so earlier links are not needed. As a label is the smallest id
     of its component, so is the smallest of the labels that are joined.
     """
-    links = star_links(id_lists_df).distinct()
     if labels is None:
-        labels = links.select(F.col("src").alias("id"), F.col("dst").alias("component")).limit(0)
-    touched = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    touched = stored(touched.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("label"), F.col("component").isNull().alias("is_new")), "touched_ids")
+        first = identity_components(id_lists_df)
+        return first, first.select(F.col("id").alias("old_component"), "component", F.lit(0).cast("long").alias("ids")).limit(0)
+    ids = id_lists_df.select(F.explode("ids").alias("id")).distinct()
+    touched = stored(ids.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("label"), F.col("component").isNull().alias("is_new")), "touched_ids")
     end = lambda name: touched.select(F.col("id").alias(name), F.col("label").alias(f"{name}_label"))
-    joined = graph.connected_components(None, links.join(end("src"), "src").join(end("dst"), "dst"), "src_label", "dst_label")
-    joined = stored(joined.select(F.col("id").alias("label"), F.col("component").alias("joined")), "joined_labels")
-    moved = joined.where(F.col("label") != F.col("joined"))
-    before = labels.groupBy(F.col("component").alias("label")).agg(F.count(F.lit(1)).alias("ids"))
-    changes = before.join(moved, "label").select(F.col("label").alias("old_component"), F.col("joined").alias("component"), "ids")
-    kept = labels.withColumnRenamed("component", "label").join(moved, "label", "left").select("id", F.coalesce("joined", "label").alias("component"))
-    new = touched.where("is_new").join(joined, "label").select("id", F.col("joined").alias("component"))
-    return kept.unionByName(new), changes
+    links = star_links(id_lists_df).where(F.col("src") != F.col("dst")).distinct().join(end("src"), "src").join(end("dst"), "dst")
+    # Every label that is joined to a smaller one, once. The others stay, so they need no row.
+    stars = graph.star_edges(graph.canonical_edges(links, "src_label", "dst_label"))
+    moved = stored(stars.select(F.col("big").alias("label"), F.col("small").alias("joined")), "joined_labels")
+    before = labels.withColumnRenamed("component", "label")
+    changes = before.join(moved, "label").groupBy(F.col("label").alias("old_component"), F.col("joined").alias("component")).agg(F.count(F.lit(1)).alias("ids"))
+    ids_now = before.unionByName(touched.where("is_new").select("id", "label"))
+    return ids_now.join(moved, "label", "left").select("id", F.coalesce("joined", "label").alias("component")), changes
 
 
 def component_changes(merged: DataFrame, components: DataFrame, store: DataFrame) -> DataFrame:

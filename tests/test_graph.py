@@ -184,6 +184,18 @@ def test_graph_jobs_match_recursive_sql(spark, data_dir, odd_dir):
             assert assert_same_rows(job(spark, d), d, sql) > 0
 
 
+def test_a_day_of_links_is_joined_with_labels_once(spark, monkeypatch):
+    """The links of a day (made-up ids) are read once for the labels they touch, and not again for the labels they join."""
+    plans, store = [], identity.stored
+    monkeypatch.setattr(identity, "stored", lambda df, label: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), store(df, label))[1])
+    labels = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c"), ("e", "e")], "id string, component string")
+    lists = spark.createDataFrame([(["b", "c"],), (["d", "c"],), (["f"],)], "ids array<string>")
+    after, changes = identity.add_links(labels, lists)
+    assert {tuple(r) for r in after.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "a"), ("e", "e"), ("f", "f")}
+    assert [tuple(r) for r in changes.collect()] == [("c", "a", 1)]
+    assert sum(plan.count("explode(ids") for plan in plans) == 1
+
+
 def test_vertices_come_from_one_pass_over_the_events(spark):
     """Ids (made up) that lead no event have no tags, and no join brings them in."""
     tagged = spark.createDataFrame([(["a", "b"], [("x", 1), ("x", 1)]), (["a"], [("w", 1)])], "ids array<string>, tags array<struct<tag:string,weight:bigint>>")
