@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.geo import GEOHASH_ALPHABET, geohash
 from adpulse.operators import tagging as tagging_ops
-from adpulse.plans import audience, geo, reports, tagging
+from adpulse.plans import audience, geo, graph, ml, profiles, reports, tagging
+from adpulse.streaming import jobs as streaming
 
 
 def _plan(df) -> str:
@@ -95,11 +96,12 @@ def test_tagging_reads_the_log_once(spark, small_dir, monkeypatch):
 
 @pytest.mark.parametrize("job", [
     audience.lookalike_audience,
+    tagging.event_tags,
 ], ids=lambda job: job.__name__)
 def test_stop_words_need_no_copy_of_the_events(spark, small_dir, monkeypatch, job):
     """Tags come straight from the log: no event is stored, and none joined on its keywords."""
     monkeypatch.setattr(tagging_ops, "stored", lambda df, label: pytest.fail(f"{label} stored"))
-    tagged, summed = [], tagging_ops.with_tags
-    monkeypatch.setattr(tagging_ops, "with_tags", lambda *args: tagged.append(summed(*args)) or tagged[-1])
+    plans, with_tags = [], tagging_ops.with_tags
+    monkeypatch.setattr(tagging_ops, "with_tags", lambda *args: (df := with_tags(*args), plans.append(_plan(df)))[0])
     job(spark, small_dir)
-    assert tagged and all(_plan(df).count("ad_log.parquet") == 1 for df in tagged)
+    assert plans and all("Generate" not in plan for plan in plans)
