@@ -97,6 +97,7 @@ def test_tagging_reads_the_log_once(spark, small_dir, monkeypatch):
 @pytest.mark.parametrize("job", [
     audience.lookalike_audience,
     tagging.event_tags,
+    graph.merged_identity_profiles,
 ], ids=lambda job: job.__name__)
 def test_stop_words_need_no_copy_of_the_events(spark, small_dir, monkeypatch, job):
     """Tags come straight from the log: no event is stored, and none joined on its keywords."""
