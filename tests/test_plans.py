@@ -105,6 +105,7 @@ def test_tagging_reads_the_log_once(spark, small_dir, monkeypatch):
     tagging.daily_user_profiles,
     profiles.profile_daily_delta,
     ml.audience_segments,
+    tagging.format_profiles,
 ], ids=lambda job: job.__name__)
 def test_stop_words_need_no_copy_of_the_events(spark, small_dir, monkeypatch, job):
     """Tags come straight from the log: no event is stored, and none joined on its keywords."""
