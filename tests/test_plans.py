@@ -107,6 +107,7 @@ def test_tagging_reads_the_log_once(spark, small_dir, monkeypatch):
     ml.audience_segments,
     tagging.format_profiles,
     tagging.top_tags_per_user,
+    profiles.area_refresh_user_profiles,
 ], ids=lambda job: job.__name__)
 def test_stop_words_need_no_copy_of_the_events(spark, small_dir, monkeypatch, job):
     """Tags come straight from the log: no event is stored, and none joined on its keywords."""
