@@ -9,6 +9,7 @@ that merge is skipped for good. So a rerun repeats its result, while every occur
 from __future__ import annotations
 
 import heapq
+import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -46,15 +47,18 @@ class PieceModel:
             if len(p) == 1:
                 self.letters[ord(p)] = i
         # 0 is the best score.
-        self.rank = np.empty(size, np.int64)
-        self.rank[np.argsort([-model.get_score(i) for i in range(size)], kind="stable")] = np.arange(size)
+        self.by_rank = np.argsort([-model.get_score(i) for i in range(size)], kind="stable").astype(np.int32)
+        self.rank = np.empty(size, np.int32)
+        self.rank[self.by_rank] = np.arange(size)
         merges = {ids[p[:k]] << 20 | ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int32)
         self.merges = merges
-        # The first two letters of the hash of a pair say at once that most pairs don't merge.
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self._slot(self.pairs)] = True
+        # The hash of a pair says at once that most pairs don't merge, and where the others stand unless they share it.
+        slot = self._slot(self.pairs)
+        self.maybe, self.place = np.zeros(1 << 22, bool), np.zeros(1 << 22, np.int32)
+        self.maybe[slot], self.place[slot] = True, np.arange(len(slot))
+        self.place[slot[np.bincount(slot, minlength=1 << 22)[slot] > 1]] = -1
         self.output = [b""] * size
         for p, i in ids.items():
             self.output[i] = p.replace(chr(SPACE), " ").encode()
@@ -70,8 +74,11 @@ class PieceModel:
         pairs = left.astype(np.int64) << 20 | right
         out = np.full(len(pairs), -1, np.int32)
         near = np.flatnonzero(self.maybe[self._slot(pairs)])
-        at = np.minimum(np.searchsorted(self.pairs, pairs[near]), len(self.pairs) - 1)
-        hit = self.pairs[at] == pairs[near]
+        pairs = pairs[near]
+        at = self.place[self._slot(pairs)]
+        several = np.flatnonzero(at < 0)
+        at[several] = np.minimum(np.searchsorted(self.pairs, pairs[several]), len(self.pairs) - 1)
+        hit = self.pairs[at] == pairs
         out[near[hit]] = self.merged[at[hit]]
         return out
 
@@ -81,10 +88,14 @@ def load_model(data: str) -> PieceModel:
     return PieceModel(data)
 
 
-def _skipped(unit: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the merge of [start, middle) and [middle, end) of a unit is dropped; ``unit`` carries the seed."""
-    place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-    return (mix(unit ^ mix(place)) >> np.uint64(11)).astype(np.float64) * 2.0**-53 < dropout
+def _span(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the merge of [start, middle) and [middle, end) of a unit."""
+    return mix((start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64))
+
+
+def _skipped(unit: np.ndarray, span: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the merge ``span`` of a unit is dropped; ``unit`` carries the seed."""
+    return mix(unit ^ span) >> np.uint64(11) < np.uint64(math.ceil(dropout * 2.0**53))
 
 
 def merge_by_agenda(model: PieceModel, letters: np.ndarray, unit: int, dropout: float) -> list[int]:
@@ -100,7 +111,7 @@ def merge_by_agenda(model: PieceModel, letters: np.ndarray, unit: int, dropout:
         if left < 0 or right >= n:
             return
         merged = model.merges.get(piece[left] << 20 | piece[right])
-        if merged is not None and not (dropout and _skipped(key, np.array([left]), np.array([right]), np.array([end[right]]), dropout)[0]):
+        if merged is not None and not (dropout and _skipped(key, _span(np.array([left]), np.array([right]), np.array([end[right]])), dropout)[0]):
             heapq.heappush(agenda, (int(model.rank[merged]), left, right, end[right]))
 
     for i in range(n - 1):
@@ -123,57 +134,61 @@ def merge_together(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Merge many units side by side, in each round the best candidate of each: pieces and their number by unit.
 
-    ``offered`` takes all candidates that come up, as (place of the unit, start, middle, end).
+    ``offered`` takes all candidates that come up, as (place of the unit, hash of the merge).
     """
-    unit = np.repeat(np.arange(len(sizes)), sizes)
-    start = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    piece, end = letters.copy(), start + 1
-    # What each piece merges to with the next one, and the rank of that; _NONE where it doesn't.
-    merged, rank = np.full(len(piece), -1, np.int32), np.full(len(piece), _NONE)
+    unit = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    start = (np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
+    piece, end = letters.copy(), start + np.int32(1)
+    # The rank of what each piece merges to with the next one; _NONE where it doesn't.
+    rank = np.full(len(piece), _NONE, np.int32)
     at = np.flatnonzero(unit[1:] == unit[:-1])
     done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     while len(piece):
         found = model.join(piece[at], piece[at + 1])
-        merged[at], rank[at] = found, _NONE
-        at, found = at[found >= 0], found[found >= 0]
+        hit = np.flatnonzero(found >= 0)
+        at, found = at[hit], found[hit]
+        if dropout or offered is not None:
+            span = _span(start[at], end[at], end[at + 1])
         if offered is not None:
-            offered.append((unit[at], start[at], end[at], end[at + 1]))
+            offered.append((unit[at], span))
         if dropout:
-            stay = ~_skipped(units[unit[at]], start[at], end[at], end[at + 1], dropout)
+            stay = np.flatnonzero(~_skipped(units[unit[at]], span, dropout))
             at, found = at[stay], found[stay]
         rank[at] = model.rank[found]
         heads = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
-        best = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), heads)
+        best = np.minimum.reduceat(rank.astype(np.int64) << 32 | np.arange(len(rank)), heads)
         going = best >> 32 != _NONE
         left = best[going] & 0xFFFFFFFF
-        piece[left], end[left] = merged[left], end[left + 1]
+        piece[left], end[left] = model.by_rank[rank[left]], end[left + 1]
         keep = np.repeat(going, np.diff(np.append(heads, len(unit))))
-        ended = ~keep
+        ended = np.flatnonzero(~keep)
         done.append((unit[ended], start[ended], piece[ended]))
         keep[left + 1] = False
-        place = np.cumsum(keep) - 1
-        unit, start, end, piece, merged, rank = (x[keep] for x in (unit, start, end, piece, merged, rank))
+        kept = np.flatnonzero(keep)
+        unit, start, end, piece, rank = (x[kept] for x in (unit, start, end, piece, rank))
         # Only pairs that hold a new piece are looked up again.
-        left = place[left]
-        rank[left] = _NONE
+        left = np.searchsorted(kept, left)
         changed = np.zeros(len(unit), bool)
         changed[left] = changed[left[left > 0] - 1] = True
+        rank[changed] = _NONE
         at = np.flatnonzero(changed[:-1])
         at = at[unit[at] == unit[at + 1]]
     unit, start, piece = (np.concatenate(x) for x in zip(*done)) if done else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
-    order = np.argsort(unit << 32 | start)
+    order = np.argsort(unit.astype(np.int64) << 32 | start)
     return piece[order], np.bincount(unit, minlength=len(sizes))
 
 
 def _any_skipped(offered: list[tuple[np.ndarray, ...]], which: np.ndarray, n: int, units: np.ndarray, dropout: float) -> np.ndarray:
     """Whether each of ``units`` skips any of the merges ``offered`` to the one of ``n`` contents that ``which`` names."""
-    content, *spans = (np.concatenate(x) for x in zip(*offered)) if offered else (np.zeros(0, np.int64),) * 4
+    content, span = (np.concatenate(x) for x in zip(*offered)) if offered else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
     order = np.argsort(content, kind="stable")
-    begin = np.searchsorted(content[order], np.arange(n + 1))
+    begin = np.append(0, np.cumsum(np.bincount(content, minlength=n)))
     times = np.diff(begin)[which]
-    at = order[np.arange(int(times.sum())) + np.repeat(begin[which] - np.cumsum(times) + times, times)]
+    at = np.arange(int(times.sum())) + np.repeat(begin[which] - np.cumsum(times) + times, times)
     owner = np.repeat(np.arange(len(which)), times)
-    return np.bincount(owner[_skipped(units[owner], *(x[at] for x in spans), dropout)], minlength=len(which)) > 0
+    skips = np.zeros(len(which), bool)
+    skips[owner[_skipped(np.repeat(units, times), span[order][at], dropout)]] = True
+    return skips
 
 
 def encode_texts(model: PieceModel, texts: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:

@@ -268,6 +268,15 @@ def test_encoded_documents_give_their_texts_back(spark, small_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, texts.collect()))
 
 
+def test_every_merge_of_the_model_is_found_among_other_pairs():
+    """Pairs that share a place in the lookup table are told apart, and strangers are not taken for them."""
+    model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+    assert (model.place[model._slot(model.pairs)] < 0).any()
+    pairs = np.concatenate([model.pairs, np.random.default_rng(3).permutation(model.pairs) ^ 1])
+    found = model.join((pairs >> 20).astype(np.int32), (pairs & 0xFFFFF).astype(np.int32))
+    assert found.tolist() == [model.merges.get(pair, -1) for pair in pairs.tolist()]
+
+
 def test_every_occurrence_of_a_word_has_its_own_dropout():
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     ids, counts = pieces.encode_texts(model, [" ".join(["international"] * 400)] * 2, np.array([1, 2], np.uint64), 0.1)
