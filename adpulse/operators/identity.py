@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import graph
 from adpulse.operators.profiles import latest_snapshot, snapshot_tags
-from adpulse.operators.tagging import identified_events
+from adpulse.operators.tagging import identified_events, user_profiles
 from adpulse.schema import ALL_IDS_ORDER, DEVICE_ID_COLUMNS, PRIMARY_ID_PRIORITY
 from adpulse.session import stored
 
@@ -88,15 +88,6 @@ def component_size_histogram(components: DataFrame) -> DataFrame:
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("components"))
 
 
-def leader_profiles(tagged: DataFrame) -> DataFrame:
-    """``(id, tag, weight)``: tag weights of the events each id leads (is first in)."""
-    return (
-        tagged.select(F.col("ids")[0].alias("id"), F.explode("tags").alias("t"))
-        .groupBy("id", F.col("t.tag").alias("tag"))
-        .agg(F.sum("t.weight").alias("weight"))
-    )
-
-
 def identity_vertices(tagged: DataFrame) -> DataFrame:
     """One row per id with the summed tags of the events it leads (sorted by tag).
 
@@ -109,18 +100,21 @@ def identity_vertices(tagged: DataFrame) -> DataFrame:
     return summed.groupBy("id").agg(F.array_sort(F.collect_list(pair)).alias("tags"))
 
 
-def merged_profiles(tagged: DataFrame, components: DataFrame) -> DataFrame:
+def with_component(events: DataFrame, components: DataFrame) -> DataFrame:
+    """``events`` with the component of their first id in place of ``ids``.
+
+    Best joined before events are tagged, as their tags take more room than they do. AQE splits the events of an id
+    that leads very many.
+    """
+    return events.withColumn("id", F.col("ids")[0]).drop("ids").join(components.select("id", "component"), "id").drop("id")
+
+
+def merged_profiles(tagged: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """``(component, tag, weight)``: tag weights summed over each component.
 
-    Weights are first summed per leading id (partial aggregation), so the
-    join with the component labels carries one row per (id, tag).
+    ``tagged`` events have their component already (see ``with_component``), or ``ids`` to find it in ``components``.
     """
-    per_leader = leader_profiles(tagged)
-    return (
-        per_leader.join(components, "id")
-        .groupBy("component", "tag")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    return user_profiles(tagged if components is None else with_component(tagged, components), "component")
 
 
 def add_links(labels: DataFrame | None, id_lists_df: DataFrame) -> tuple[DataFrame, DataFrame]:

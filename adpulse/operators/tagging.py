@@ -194,11 +194,20 @@ def event_tags(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, areas:
     return tagged.select("sessionid", "user_id", rules.weighted(F.col("tags")).alias("tags"))
 
 
+def events_with_ids(log: DataFrame) -> DataFrame:
+    """What tagging reads of each event with ids, and the list of them as ``ids``."""
+    return identified_events(log.select(*TAG_INPUTS, *_ID_COLUMNS), "ids").drop(*_ID_COLUMNS)
+
+
+def with_tags_but_areas(events: DataFrame, app_dict: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Add ``tags``, the weighted tags of each event without business areas."""
+    tagged = with_tags(events, app_dict, stopwords, None, [f for f in FAMILIES if f != "business"])
+    return tagged.withColumn("tags", rules.weighted(F.col("tags")))
+
+
 def event_tags_all_ids(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame) -> DataFrame:
     """One row per event with ids: sessionid, ids and its weighted tags (no business areas)."""
-    events = identified_events(log.select(*TAG_INPUTS, *_ID_COLUMNS), "ids").drop(*_ID_COLUMNS)
-    tagged = with_tags(events, app_dict, stopwords, None, [f for f in FAMILIES if f != "business"])
-    return tagged.select("sessionid", "ids", rules.weighted(F.col("tags")).alias("tags"))
+    return with_tags_but_areas(events_with_ids(log), app_dict, stopwords).select("sessionid", "ids", "tags")
 
 
 def family_tag_rows(

@@ -167,10 +167,15 @@ def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_vertices(_tagged_all_ids(spark, data_dir))
 
 
+def _merged_profiles(spark: SparkSession, data_dir: str, components: DataFrame) -> DataFrame:
+    events = identity.with_component(tagging.events_with_ids(ad_log(spark, data_dir)), components)
+    return identity.merged_profiles(tagging.with_tags_but_areas(events, app_dict(spark, data_dir), stopwords(spark, data_dir)))
+
+
 def merged_identity_profiles(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Tag weights summed per identity component, stored as Parquet at ``output_path``
     (default: a new folder under the checkpoint root) and read back from there."""
-    merged = identity.merged_profiles(_tagged_all_ids(spark, data_dir), identity_components(spark, data_dir))
+    merged = _merged_profiles(spark, data_dir, stored(identity_components(spark, data_dir), "components"))
     path = output_or_scratch(spark, output_path, "merged_profiles")
     merged.write.parquet(path)
     return spark.read.parquet(path)
@@ -179,7 +184,7 @@ def merged_identity_profiles(spark: SparkSession, data_dir: str, output_path: st
 def identity_component_profiles_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's merged profile beside the latest stored snapshots of its members, to see which components changed."""
     components = stored(identity_components(spark, data_dir), "components")
-    merged = identity.merged_profiles(_tagged_all_ids(spark, data_dir), components)
+    merged = _merged_profiles(spark, data_dir, components)
     return identity.component_changes(merged, components, read_table(spark, data_dir, "profile_snapshots"))
 
 
