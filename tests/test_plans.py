@@ -118,10 +118,11 @@ def test_stop_words_need_no_copy_of_the_events(spark, small_dir, monkeypatch, jo
     assert plans and all("Generate" not in plan for plan in plans)
 
 
-def test_merged_profiles_move_each_event_before_it_is_tagged(spark, small_dir, monkeypatch):
+@pytest.mark.parametrize("job", [graph.merged_identity_profiles, graph.identity_component_profiles_latest], ids=lambda job: job.__name__)
+def test_merged_profiles_move_each_event_before_it_is_tagged(spark, small_dir, monkeypatch, job):
     """Components are joined to the events, not to their many tags, and id lists move with neither."""
     plans, merge = [], graph.identity.merged_profiles
     monkeypatch.setattr(graph.identity, "merged_profiles", lambda *args: (df := merge(*args), plans.append(_plan(df)))[0])
-    graph.merged_identity_profiles(spark, small_dir)
+    job(spark, small_dir)
     joined_later = plans[0].split("Generate")[0]
     assert "Join" not in joined_later and "Join" in plans[0]
