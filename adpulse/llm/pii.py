op5_personal_data: search texts for personal data with a third of the CPU time

Symptom: Nearly all CPU time went into one step, the search of every text for formats, labels and numbers: 663 CPU seconds for each GB of input.
Evidence: The pattern for words with a digit took two thirds of it. Its character classes held \s, which Java's matcher tests apart for every character; the same classes with white space spelled out are searched ten times as fast.
Fix: Spell out white space in that pattern, look for a digit before anything else of an address or card number, and pass over texts without "@" for emails and without ":" or "=" for labels. The matches stay the same.
Effect: at 0.6 GB of input CPU 984 -> 365 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 69 -> 17 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 7089 -> 1357 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.92 GB, longest task 156 -> 26 s, peak JVM execution memory of a task 113 -> 115 MB; with hot keys, at 0.6 GB of input CPU 390 -> 231 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -11,6 +11,8 @@ All steps are column expressions, joins and aggregates.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +20,24 @@ from pyspark.sql import functions as F
 from adpulse.session import stored
 
 _LOCAL = "[A-Za-z0-9._%+-]"
-#: Patterns by kind. Possessive repeats and the look-behinds only spare the matcher work: they change no match. The card pattern
+#: Patterns by kind. Possessive repeats, the look-behinds and the look-aheads for a digit only spare the matcher work: they change no match. The card pattern
 #: finds whole runs of 14 to 19 digits that single spaces or hyphens may part.
 FORMATS = {
     "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])",
+    "ip": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"(?=[0-9])(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 FOUND = "identifier"
 KINDS = [*FORMATS, FOUND]
 #: A label and its value, which runs to its delimiter. Possessive repeats keep this linear without a bound on either.
 MENTION = r"""(?<![\w-])([A-Za-z][\w-]++\s{0,2}[:=]\s{0,2}["']?)([^\s"',;<>()]++)"""
+#: What parts words. White space is spelled out: the matcher looks up single characters in one table, but tests \s apart, which took ten times as long.
+_BREAK = r""" \t\n\x0B\f\r"',;<>()=:"""
 #: A word with a digit, without the punctuation around it: what running text may introduce.
-NUMBERED = r"""(?<![^\s"',;<>()=:])[^\s"',;<>()=:0-9]*+[0-9](?:[^\s"',;<>()=:]*[\p{L}\p{N}])?"""
+NUMBERED = rf"(?<![^{_BREAK}])[^{_BREAK}0-9]*+[0-9](?:[^{_BREAK}]*[\p{{L}}\p{{N}}])?"
+#: Every match of these patterns has one of these characters. Texts without them need no matcher.
+SIGNS = {FORMATS["email"]: "@", MENTION: ":="}
 #: Words of a context, and how far from the value they are looked for, in characters.
 CONTEXT_WORD, CONTEXT_WORDS, CONTEXT_REACH = r"\p{L}[\p{L}_-]*+", 3, 100
 #: A value of 20 or more letters and digits with both in it has the form of a key or a hash.
@@ -68,6 +74,12 @@ def _running(items: Column, step: Callable[[Column, Column], tuple[Column, Colum
     return F.flatten(F.aggregate(blocks, start, block, lambda end: end["done"]))
 
 
+def _has(text: Column, pattern: str) -> Column:
+    """True if ``pattern`` matches anywhere in ``text``."""
+    signs = [text.contains(sign) for sign in SIGNS.get(pattern, "")]
+    return reduce(or_, signs) & text.rlike(pattern) if signs else text.rlike(pattern)
+
+
 def _pieces(text: Column, pattern: str) -> Column:
     """Each match of ``pattern`` as (start, stop, value, left, right), then the end of the text with a null value; empty without a match.
 
@@ -83,7 +95,7 @@ def _pieces(text: Column, pattern: str) -> Column:
         return stop, F.struct(start.alias("start"), stop.alias("stop"), piece["value"].alias("value"), left.alias("left"), right.alias("right"))
 
     placed = _running(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value")), place, kind)
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(f"array<{kind}>"))
+    return F.when(_has(text, pattern), placed).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -215,7 +227,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where("size(spans) > size(base)")
     found = found.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_key"])
     found = stored(found, "spans-to-redact")
-    mentioned = F.coalesce(docs["text"].rlike(MENTION) | docs["text"].rlike(NUMBERED), F.lit(False))
+    mentioned = F.coalesce(_has(docs["text"], MENTION) | _has(docs["text"], NUMBERED), F.lit(False))
     some, others = docs.where(mentioned), docs.where(~mentioned)
     own = (F.coalesce(some["doc_id"].cast("long"), F.lit(-1)) == found["_id"]) & (F.xxhash64(some["text"]) == found["_key"])
     clean = lambda frame, spans: [redact(frame["text"], spans).alias(c) if c == "text" else frame[c] for c in frame.columns]

@@ -205,6 +205,25 @@ def test_contexts_of_words_reveal_identifiers(spark):
     assert named(95) == ["swordfish"] and [named(i) for i in range(96, 100)] == [[]] * 4
 
 
+def test_quick_patterns_match_what_plain_ones_do(spark):
+    """Random made-up texts with every kind of white space, and with letters and digits beyond ASCII."""
+    rng = random.Random(7)
+    signs = "aZé१𝟙𐐷_1234567890.-+@:=\"',;<>() \t\n\x0b\f\r\x1c\x85\u00a0\u2003"
+    parts = [*signs, *["10.2.3.4", "a.b@c-d.ef", "key: x1"] * 3]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(3000)] + ["no sign", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    plain = {
+        pii.NUMBERED: r"""(?<![^\s"',;<>()=:])[^\s"',;<>()=:0-9]*[0-9](?:[^\s"',;<>()=:]*[\p{L}\p{N}])?""",
+        pii.FORMATS["ip"]: r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+        pii.FORMATS["email"]: pii.FORMATS["email"],
+        pii.MENTION: pii.MENTION,
+    }
+    for quick, slow in plain.items():
+        found = docs.select(F.transform(pii.matches(F.col("text"), quick), lambda m: m["value"]).alias("found"), F.regexp_extract_all("text", F.lit(slow), F.lit(0)).alias("all"))
+        assert found.where("all is not null and found != all").count() == 0 < found.where("size(all) > 0").count()
+    assert r"\s" not in pii.NUMBERED  # the matcher tests it for every character, far slower than single ones
+
+
 def test_a_text_with_very_many_matches(spark):
     """Offsets and redaction of one text with 32,000 made-up addresses, against Python's own."""
     text = "".join(f"é{'x' * (i % 7)} user{i}@mail.example, " for i in range(32_000))
