@@ -76,19 +76,22 @@ def keyword_length(word: Column) -> Column:
     return F.length(word).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
 
 
-def keyword_pieces() -> Column:
-    """The '|'-separated pieces of ``keywords`` with 3 to 8 code points, in order, untrimmed."""
-    return F.filter(F.split(_text("keywords"), "[|]", -1), keyword_length)
+def keyword_pieces(column: str = "keywords") -> Column:
+    """The '|'-separated pieces of ``column`` with 3 to 8 code points, in order, untrimmed."""
+    return F.filter(F.split(_text(column), "[|]", -1), keyword_length)
 
 
-def keywords(stopwords: Sequence[str] | Column) -> Column:
-    """'K' + each keyword piece of the right length that is not a stop word (a list, or an array column that may be NULL)."""
+def kept_keywords(stopwords: Sequence[str] | Column) -> Column:
+    """Each keyword piece of the right length that is not a stop word (a list, or an array column that may be NULL)."""
     if isinstance(stopwords, Column):
-        kept = F.filter(keyword_pieces(), lambda w: ~F.coalesce(F.array_contains(stopwords, w), F.lit(False)))
-    else:
-        stop = list(stopwords)
-        kept = F.filter(keyword_pieces(), lambda w: ~w.isin(*stop)) if stop else keyword_pieces()
-    return F.transform(kept, lambda w: F.concat(F.lit("K"), w))
+        return F.filter(keyword_pieces(), lambda w: ~F.coalesce(F.array_contains(stopwords, w), F.lit(False)))
+    stop = list(stopwords)
+    return F.filter(keyword_pieces(), lambda w: ~w.isin(*stop)) if stop else keyword_pieces()
+
+
+def keywords(column: str = "keywords") -> Column:
+    """'K' + each keyword piece of ``column``."""
+    return F.transform(keyword_pieces(column), lambda w: F.concat(F.lit("K"), w))
 
 
 def _named(prefix: str, name: str) -> Column:

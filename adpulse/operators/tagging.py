@@ -90,12 +90,21 @@ def resolve_app_names(events: DataFrame, app_dict: DataFrame) -> DataFrame:
     )
 
 
-def attach_business(events: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add ``business``: the area names of the event's cell when it is located, else NULL."""
+def with_cell_key(events: DataFrame) -> DataFrame:
+    """Add what ``attach_business`` joins by: ``_cell`` and whether the event is ``_located``.
+
+    Added before another join, it spares that join the coordinates and the columns that spread the other rows.
+    """
     cell = F.when(in_box(F.col("long"), F.col("lat")), geohash_of_text(F.col("long"), F.col("lat")))
     spread_by = [c for c in ("sessionid", "user_id", "ids", "long", "lat") if c in events.columns]
     key = spread_null_key(cell, *[F.col(c) for c in spread_by])
-    joined = events.withColumn("_located", cell.isNotNull()).withColumn("_cell", key).join(
+    return events.withColumn("_located", cell.isNotNull()).withColumn("_cell", key)
+
+
+def attach_business(events: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add ``business``: the area names of the event's cell when it is located, else NULL."""
+    keyed = events if "_cell" in events.columns else with_cell_key(events)
+    joined = keyed.join(
         areas.select(F.col("geohash").alias("_cell"), "business"), "_cell", "left"
     )
     return joined.withColumn("business", F.when(F.col("_located"), F.col("business"))).drop("_cell", "_located")
@@ -169,22 +178,25 @@ def with_tags(
     areas: DataFrame | None,
     families: list[str] = FAMILIES,
 ) -> DataFrame:
-    """Add ``tags`` (array of tag strings, in family order) to identified events."""
+    """Add ``tags`` (array of tag strings, in family order) to identified events.
+
+    Cells are found and unusable keywords dropped first, so that the dictionary joins move less of each event.
+    """
     df = events
-    if "app" in families:
-        df = resolve_app_names(df, app_dict)
-    if "business" in families:
-        df = attach_business(df, areas)
-    kw_col = None
     if "keywords" in families:
         words = [] if stopwords is None else short_stopword_list(stopwords)
         if words is None:
             df = with_found_stopwords(df, stopwords)
-            kw_col = rules.keywords(F.col("_stop"))
-        else:
-            kw_col = rules.keywords(words)
-    arrays = [family_tags(f, kw_col) for f in families]
-    return df.withColumn("tags", F.concat(*arrays) if len(arrays) > 1 else arrays[0]).drop("_stop")
+        kept = rules.kept_keywords(F.col("_stop") if words is None else words)
+        df = df.withColumn("_keywords", F.array_join(kept, "|")).drop("_stop")
+    if "business" in families:
+        df = with_cell_key(df)
+    if "app" in families:
+        df = resolve_app_names(df, app_dict)
+    if "business" in families:
+        df = attach_business(df, areas)
+    arrays = [family_tags(f, rules.keywords("_keywords")) for f in families]
+    return df.withColumn("tags", F.concat(*arrays) if len(arrays) > 1 else arrays[0]).drop("_keywords")
 
 
 def event_tags(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, areas: DataFrame) -> DataFrame:
