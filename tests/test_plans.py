@@ -118,7 +118,7 @@ def test_stop_words_need_no_copy_of_the_events(spark, small_dir, monkeypatch, jo
     assert plans and all("Generate" not in plan for plan in plans)
 
 
-@pytest.mark.parametrize("job", [tagging.top_tags_per_user], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [tagging.top_tags_per_user, tagging.format_profiles], ids=lambda job: job.__name__)
 def test_dictionary_joins_move_little_of_each_event(spark, small_dir, job):
     """Coordinates and session ids stay behind, and of the keywords only usable ones move."""
 
